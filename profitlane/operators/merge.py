@@ -60,5 +60,6 @@ def insert_or_touch(target: DataFrame, batch: DataFrame, keys: Sequence[str],
 
 def match_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
     """Semi or anti join on keys with NULL equal to NULL."""
-    cond = [left[k].eqNullSafe(right[k]) for k in keys]
-    return left.join(right.select(*keys), cond, how)
+    r = right.select(*[F.col(k).alias("_r_" + k) for k in keys])
+    cond = [left[k].eqNullSafe(r["_r_" + k]) for k in keys]
+    return left.join(F.broadcast(r) if how in ("left_semi", "left_anti") and False else r, cond, how)

@@ -135,6 +135,7 @@ def sales_by_day(profit_lines: DataFrame) -> DataFrame:
         F.sum("profit_pln").alias("_profit"),
         F.count_distinct("order_id").alias("orders"),
         F.sum("quantity").alias("products_sold"),
+        F.sum("revenue_eur").alias("revenue_eur"),
     )
 
 
@@ -144,13 +145,14 @@ DAILY_FINANCE_COLUMNS = ["date", "revenue_pln", "cogs_pln", "ads_cost_eur", "ads
 
 
 def daily_finance(profit_lines: DataFrame, ads: DataFrame, fx_month: DataFrame,
-                  ship_daily: DataFrame, labels: DataFrame) -> DataFrame:
+                  ship_daily: DataFrame, labels: DataFrame, with_revenue_eur: bool = False) -> DataFrame:
     """Daily profit and loss, one row per sales day.
 
     Costs on days without sales are dropped. Ad spend converts at the
     month's rate (NULL without a rate, even at zero spend); the net shipping
     settlement is subtracted, label purchases are only reported. Each daily
-    cost side is collapsed to one row per day before its join.
+    cost side is collapsed to one row per day before its join. With
+    ``with_revenue_eur`` the day's EUR revenue is kept as an extra column.
     """
     sales = sales_by_day(profit_lines)
     ads_day = ads.groupBy(F.col("data").alias("date")).agg(F.sum("wydatek_eur").alias("_ads"))
@@ -162,7 +164,7 @@ def daily_finance(profit_lines: DataFrame, ads: DataFrame, fx_month: DataFrame,
               .join(F.broadcast(label_day), "date", "left"))
     joined = attach_monthly_rate(joined, fx_month, "date")
     costs = joined.select(
-        "date", "revenue_pln", "cogs_pln", "_profit", "orders", "products_sold",
+        "date", "revenue_pln", "cogs_pln", "_profit", "orders", "products_sold", "revenue_eur",
         z("_ads").cast("decimal(28,4)").alias("ads_cost_eur"),
         (z("_ads").cast("decimal(28,4)") * F.col("_rate")).cast(AMOUNT).alias("ads_cost_pln"),
         z("_ship").cast(AMOUNT).alias("shipping_cost_pln"),
@@ -174,7 +176,8 @@ def daily_finance(profit_lines: DataFrame, ads: DataFrame, fx_month: DataFrame,
     out = final.withColumn("margin_final", safe_ratio("profit_pln_final", "revenue_pln"))
     return as_doubles(out.withColumn("products_sold", F.col("products_sold").cast("bigint")),
                       ["revenue_pln", "cogs_pln", "ads_cost_eur", "ads_cost_pln", "shipping_cost_pln",
-                       "profit_pln_final"]).select(*DAILY_FINANCE_COLUMNS)
+                       "profit_pln_final"]).select(*DAILY_FINANCE_COLUMNS,
+                                                   *(["revenue_eur"] if with_revenue_eur else []))
 
 
 # ---------------------------------------------------------- product profit

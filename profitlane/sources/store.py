@@ -1,7 +1,7 @@
 """Versioned Parquet tables with whole-table replacement.
 
 A table lives in ``<root>/<name>/`` as numbered version directories
-``v_<number>``. A write goes to a new version directory and becomes visible
+``v_<number>_<attempt>``. A write goes to a new version directory and becomes visible
 only once Spark's job commit has written ``_SUCCESS`` there; readers always
 take the newest committed version. So a reader sees the old or the new
 table, never a mix, a failed write leaves the previous version current, and
@@ -14,12 +14,13 @@ works on local disks, HDFS or object stores.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_VERSION = re.compile(r"^v_(\d{12})$")
+_VERSION = re.compile(r"^v_(\d{12})_([0-9a-f]{8})$")
 
 
 class TableStore:
@@ -61,6 +62,10 @@ class TableStore:
     def version_committed(self, name: str, number: int) -> bool:
         return any(n == number and ok for n, _, ok in self.versions(name))
 
+    def committed_path(self, name: str, number: int) -> str | None:
+        paths = [path for n, path, ok in self.versions(name) if n == number and ok]
+        return paths[-1] if paths else None
+
     def current_before(self, name: str, number: int) -> str | None:
         """Newest committed version numbered below ``number``."""
         committed = [path for n, path, ok in self.versions(name) if ok and n < number]
@@ -87,15 +92,19 @@ class TableStore:
         """Write ``df`` as a new version and return its path.
 
         With an explicit ``number`` (for example a streaming batch id) the
-        write is idempotent: an already committed version is left alone.
+        write is idempotent: an already committed version is returned as it
+        is. Every attempt writes to a fresh directory, so an interrupted
+        attempt is never overwritten, only superseded.
         """
         existing = self.versions(name)
         if number is None:
             number = (existing[-1][0] + 1) if existing else 1
-        elif any(n == number and ok for n, _, ok in existing):
-            return f"{self.table_dir(name)}/v_{number:012d}"
-        path = f"{self.table_dir(name)}/v_{number:012d}"
-        w = df.write.mode("overwrite")
+        else:
+            done = self.committed_path(name, number)
+            if done is not None:
+                return done
+        path = f"{self.table_dir(name)}/v_{number:012d}_{uuid.uuid4().hex[:8]}"
+        w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
