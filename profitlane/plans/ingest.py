@@ -98,10 +98,11 @@ def ingest_sales(exports: DataFrame, target: DataFrame | None = None) -> DataFra
     rows = sales_batch_rows(exports)
     latest = latest_per_key(rows, list(SALES_KEY), [*ARRIVAL, "row_no"],
                             values=list(SALES_PAYLOAD) + ["exported_at"])
-    batch = latest.withColumnRenamed("exported_at", "ingested_at").select(*SALES_RAW_COLUMNS, "ingested_at")
+    batch = latest.withColumnRenamed("exported_at", "ingested_at").select(*SALES_RAW_SCHEMA.fieldNames())
     if target is None:
         return batch
-    return upsert_latest(add_missing_columns(target, SALES_RAW_SCHEMA), batch, list(SALES_KEY))
+    merged = upsert_latest(add_missing_columns(target, SALES_RAW_SCHEMA), batch, list(SALES_KEY))
+    return merged.select(*SALES_RAW_SCHEMA.fieldNames())
 
 
 def add_missing_columns(df: DataFrame, schema: StructType) -> DataFrame:

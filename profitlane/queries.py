@@ -2,47 +2,353 @@
 
 Each function takes a session and the folder holding the input Parquet
 tables (``sales_export``, ``ads_export``, ``shipping_export``,
-``product_sheet``, ``fx_sheet``) and returns a lazy DataFrame.
+``product_sheet``, ``fx_sheet``) and returns a DataFrame. Read-only
+queries return lazy plans; jobs that write tables (ingests, refreshes,
+publishing) run their writes under a fresh folder below the session's
+``spark.checkpoint.dir`` and return what they report.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from profitlane.operators.calendar import month_start
+from profitlane.plans import approx, audit, checks, clean, ingest, jobs, marts, reports
 from profitlane.plans.warehouse import Warehouse
-from profitlane.session import configure
+from profitlane.session import configure, work_dir
+from profitlane.sources.exports import read_table
+from profitlane.sources.store import TableStore
+
+
+def warehouse(spark: SparkSession, tables_dir: str, revenue_rate: Decimal = marts.DEFAULT_REVENUE_RATE) -> Warehouse:
+    """The lazily built warehouse over the input tables in ``tables_dir``."""
+    return Warehouse.from_tables(configure(spark), tables_dir, revenue_rate=revenue_rate)
+
+
+def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return read_table(configure(spark), tables_dir, name)
+
+
+def _store(spark: SparkSession, label: str) -> TableStore:
+    return TableStore(spark, work_dir(spark, label))
+
+
+# ------------------------------------------------------------ raw tables
+
+def ingest_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sales export merged, in arrival order, into the raw order-line table."""
+    store = _store(spark, "ingest_sales")
+    res = jobs.run_ingest_sales(store, _table(spark, tables_dir, "sales_export"))
+    return spark.read.parquet(res.path)
+
+
+def ingest_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ads export merged into the raw ads table (first values win)."""
+    store = _store(spark, "ingest_ads")
+    res = jobs.run_ingest_ads(store, _table(spark, tables_dir, "ads_export"))
+    return spark.read.parquet(res.path)
+
+
+def ingest_shipping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ledger export merged into the typed raw ledger, one row per fingerprint."""
+    store = _store(spark, "ingest_shipping")
+    res = jobs.run_ingest_shipping(store, _table(spark, tables_dir, "shipping_export"))
+    return spark.read.parquet(res.path)
+
+
+# ---------------------------------------------------------- clean tables
 
+def fx_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse(spark, tables_dir).fx_monthly
+
+
+def fx_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse(spark, tables_dir).fx_daily
+
+
+def products_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse(spark, tables_dir).products
+
+
+def ads_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse(spark, tables_dir).ads_clean
 
-def _wh(spark: SparkSession, tables_dir: str) -> Warehouse:
-    return Warehouse.from_tables(configure(spark), tables_dir)
 
+def shipping_by_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse(spark, tables_dir).shipping_by_order
+
+
+def refresh_clean_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the raw tables, then rebuild the five clean tables; row count per table."""
+    spark = configure(spark)
+    store = _store(spark, "refresh_clean_tables")
+    jobs.run_ingest_sales(store, _table(spark, tables_dir, "sales_export"))
+    jobs.run_ingest_ads(store, _table(spark, tables_dir, "ads_export"))
+    jobs.run_ingest_shipping(store, _table(spark, tables_dir, "shipping_export"))
+    return jobs.refresh_clean_tables(spark, store, _table(spark, tables_dir, "product_sheet"),
+                                     _table(spark, tables_dir, "fx_sheet"))
+
+
+# ----------------------------------------------------------------- marts
 
 def sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed order lines with line revenue in EUR."""
-    return _wh(spark, tables_dir).sales_lines
+    return warehouse(spark, tables_dir).sales_lines
 
 
 def line_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, cost of goods, profit and margin per order line in PLN."""
-    return _wh(spark, tables_dir).line_profit
+    return warehouse(spark, tables_dir).line_profit
+
+
+def shipping_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse(spark, tables_dir).shipping_daily
+
+
+def labels_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse(spark, tables_dir).labels_daily
 
 
 def daily_finance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily profit and loss per sales day."""
-    return _wh(spark, tables_dir).daily_finance
+    return warehouse(spark, tables_dir).daily_finance
 
 
-def shipping_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _wh(spark, tables_dir).shipping_daily
+def product_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse(spark, tables_dir).product_profit
 
 
-def labels_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _wh(spark, tables_dir).labels_daily
+def product_profit_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse(spark, tables_dir).product_profit_daily
 
 
-def ads_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _wh(spark, tables_dir).ads_clean
+def latest_sales_month(wh: Warehouse) -> dt.date:
+    """First day of the month of the newest order date (one aggregate row)."""
+    return wh.lines_typed.agg(F.max(month_start("order_date"))).collect()[0][0]
 
 
-def fx_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _wh(spark, tables_dir).fx_monthly
+def daily_finance_for_month(spark: SparkSession, tables_dir: str, month: dt.date | None = None) -> DataFrame:
+    """Restate one month of a stored daily P&L; the month defaults to the latest one with sales.
+
+    The full table is first stored partitioned by month (as a scheduled full
+    run leaves it); the month is then recomputed from the same inputs and
+    only its partition is rewritten. Returns the stored rows of that month.
+    """
+    wh = warehouse(spark, tables_dir)
+    month = month or latest_sales_month(wh)
+    path = work_dir(spark, "daily_finance_for_month") + "/daily_finance"
+    wh.daily_finance.withColumn("month", month_start("date")).write.partitionBy("month").parquet(path)
+    jobs.replace_month(path, jobs.daily_finance_for_month(wh, month))
+    stored = spark.read.parquet(path)
+    return stored.filter(F.col("month") == F.lit(month)).select(*marts.DAILY_FINANCE_COLUMNS)
+
+
+def daily_sales_as_of(spark: SparkSession, tables_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
+    """Daily sales from the exports received up to ``cutoff`` (default: all of them)."""
+    spark = configure(spark)
+    exports = _table(spark, tables_dir, "sales_export")
+    if cutoff is not None:
+        exports = exports.filter(F.col("exported_at") <= F.lit(cutoff))
+    products = clean.products_clean(_table(spark, tables_dir, "product_sheet"))
+    raw = ingest.ingest_sales(exports)
+    return marts.daily_sales(marts.typed_line_profit(marts.typed_sales_lines(raw), products))
+
+
+def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole warehouse from exports to published marts and checks; returns the daily P&L."""
+    spark = configure(spark)
+    store = _store(spark, "full_refresh")
+    t = {n: _table(spark, tables_dir, n) for n in
+         ("sales_export", "ads_export", "shipping_export", "product_sheet", "fx_sheet")}
+    return jobs.full_refresh(spark, store, t["sales_export"], t["ads_export"], t["shipping_export"],
+                             t["product_sheet"], t["fx_sheet"])
+
+
+def publish_reporting_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the typed lines and marts as session views; row count per view."""
+    return jobs.publish_reporting_views(spark, warehouse(spark, tables_dir))
+
+
+# --------------------------------------------------------------- reports
+
+def order_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return reports.order_profit(wh.line_profit_typed, wh.shipping_by_order, wh.fx_monthly)
+
+
+def shipping_paid_vs_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return reports.shipping_paid_vs_labels(wh.lines_typed, wh.shipping_by_order)
+
+
+def status_revenue_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.status_revenue_daily(warehouse(spark, tables_dir).lines_typed)
+
+
+def cancellation_rate_by_sku(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.cancellation_rate_by_sku(warehouse(spark, tables_dir).lines_typed)
+
+
+def return_label_cost_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.return_label_cost_by_month(warehouse(spark, tables_dir).shipping_raw)
+
+
+def ads_efficiency_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    fin = marts.daily_finance(wh.line_profit_typed, wh.ads_clean, wh.fx_monthly, wh.shipping_daily_typed,
+                              wh.labels_daily, with_revenue_eur=True)
+    return reports.ads_efficiency_daily(fin)
+
+
+def ads_reported_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return reports.ads_reported_vs_actual(wh.ads_clean, wh.line_profit_typed)
+
+
+def product_lifetime_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.product_lifetime_profit(warehouse(spark, tables_dir).product_profit)
+
+
+def loss_making_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pp = warehouse(spark, tables_dir).product_profit
+    return reports.loss_making_products(reports.product_lifetime_profit(pp))
+
+
+def abc_product_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.abc_product_classes(warehouse(spark, tables_dir).line_profit_typed)
+
+
+def revenue_fx_basis_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return reports.revenue_fx_basis_gap(wh.line_profit_typed, wh.fx_monthly)
+
+
+def order_settlement_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return reports.order_settlement_reconciliation(wh.line_profit_typed, wh.shipping_raw)
+
+
+def sales_by_ship_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.sales_by_ship_state(warehouse(spark, tables_dir).shipping_raw)
+
+
+def label_cost_per_shipment_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return reports.label_cost_per_shipment_monthly(wh.shipping_by_order, wh.labels_daily)
+
+
+def monthly_finance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.monthly_finance(warehouse(spark, tables_dir).daily_finance)
+
+
+def top_products_daily(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return reports.top_products_daily(warehouse(spark, tables_dir).product_profit, k)
+
+
+def top_products_overall(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    return reports.top_products_overall(warehouse(spark, tables_dir).product_profit, k)
+
+
+# ---------------------------------------------------------------- audits
+
+def validate_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    spark = configure(spark)
+    return audit.validate_exports(_table(spark, tables_dir, "sales_export"), _table(spark, tables_dir, "ads_export"),
+                                  _table(spark, tables_dir, "shipping_export"))
+
+
+def sales_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.sales_status_history(_table(spark, tables_dir, "sales_export"))
+
+
+def late_line_arrivals(spark: SparkSession, tables_dir: str, lag_days: int = audit.DEFAULT_LATE_LAG_DAYS) -> DataFrame:
+    return audit.late_line_arrivals(_table(spark, tables_dir, "sales_export"), lag_days)
+
+
+def sales_merge_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.sales_merge_audit(_table(spark, tables_dir, "sales_export"))
+
+
+def shipping_merge_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.shipping_merge_audit(_table(spark, tables_dir, "shipping_export"))
+
+
+# ---------------------------------------------------------------- checks
+
+def qa_cogs_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return checks.qa_cogs_completeness(wh.lines_typed, wh.products)
+
+
+def qa_fx_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.qa_fx_coverage(warehouse(spark, tables_dir).shipping_daily)
+
+
+def qa_ads_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.qa_ads_profile(warehouse(spark, tables_dir).ads_clean)
+
+
+def qa_sales_fx_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return checks.qa_sales_fx_coverage(wh.line_profit_typed, wh.fx_monthly)
+
+
+def qa_master_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.qa_master_duplicates(_table(spark, tables_dir, "product_sheet"),
+                                       _table(spark, tables_dir, "fx_sheet"))
+
+
+def qa_invalid_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.qa_invalid_quantities(warehouse(spark, tables_dir).sales_raw)
+
+
+def qa_unparsed_ledger_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.qa_unparsed_ledger_values(_table(spark, tables_dir, "shipping_export"))
+
+
+def qa_label_amount_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.qa_label_amount_bands(warehouse(spark, tables_dir).shipping_raw)
+
+
+def qa_orders_without_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return checks.qa_orders_without_labels(wh.lines_typed, wh.shipping_by_order)
+
+
+def qa_ledger_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.qa_ledger_edits(warehouse(spark, tables_dir).shipping_raw)
+
+
+def qa_sku_case_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return checks.qa_sku_case_mismatch(wh.lines_typed, wh.products)
+
+
+def qa_sku_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.qa_sku_name_variants(warehouse(spark, tables_dir).lines_typed)
+
+
+def qa_ads_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.qa_ads_restatements(_table(spark, tables_dir, "ads_export"))
+
+
+# ----------------------------------------------------------- approximate
+
+def approx_daily_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_daily_orders(warehouse(spark, tables_dir).lines_typed)
+
+
+def approx_sku_revenue_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_sku_revenue_quantiles(warehouse(spark, tables_dir).line_profit_typed)
+
+
+def approx_top_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_skus(warehouse(spark, tables_dir).lines_typed)
+
+
+def approx_ledger_distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_ledger_distinct_rows(_table(spark, tables_dir, "shipping_export"))

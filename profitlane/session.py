@@ -8,6 +8,7 @@ joins and shuffle partitions at runtime from the actual sizes.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -68,8 +69,15 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 
 def work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder for one run's tables, under the shared checkpoint folder."""
+    """A fresh folder for one run's tables, under the shared checkpoint folder.
+
+    A cluster names that folder in ``spark.checkpoint.dir``. Only a local
+    session without the setting (a test or a laptop run) gets a new
+    scratch folder of its own.
+    """
     root = checkpoint_root(spark)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="run-"))
     return f"{root.rstrip('/')}/profitlane/{label}-{uuid.uuid4().hex[:12]}"
