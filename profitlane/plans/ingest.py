@@ -219,3 +219,76 @@ def ingest_shipping(exports: DataFrame, target: DataFrame | None = None) -> Data
         return batch
     return insert_or_touch(target.select(*LEDGER_RAW_SCHEMA.fieldNames()), batch, ["row_hash"],
                            stamp="ingested_at")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB SQL stating the same three merges over the export tables, used by
+# the tests as an independent statement of the results. Each ``*_CTE`` is a
+# named common table expression that later SQL (clean tables, marts) reuses.
+
+# White space trimmed from both ends of a cell (Unicode separators, the
+# vertical tab, NEL and the byte-order mark), as an RE2 pattern.
+SQL_EDGE_SPACE = r"^[\s\x{0B}\x{85}\pZ\x{FEFF}]+|[\s\x{0B}\x{85}\pZ\x{FEFF}]+$"
+
+
+def sql_clean(c: str) -> str:
+    """DuckDB expression: cell ``c`` trimmed, empty text as NULL, named ``c``."""
+    return "NULLIF(regexp_replace(" + c + ", '" + SQL_EDGE_SPACE + "', '', 'g'), '') AS " + c
+
+
+SALES_RAW_CTE = f"""
+sales_raw AS (
+  SELECT {", ".join(SALES_RAW_COLUMNS)}, CAST(exported_at AS TIMESTAMP) AS ingested_at
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id, sku_raw, purchase_datetime_raw
+                                 ORDER BY exported_at DESC, export_id DESC, row_no DESC) AS rn
+    FROM (SELECT {", ".join(sql_clean(c) for c in SALES_COLUMNS)}, export_id, exported_at, row_no
+          FROM sales_export) cleaned
+    WHERE order_id IS NOT NULL) ranked
+  WHERE rn = 1)"""
+
+INGEST_SALES_SQL = f"WITH {SALES_RAW_CTE}\nSELECT * FROM sales_raw"
+
+ADS_RAW_CTE = f"""
+ads_rows AS (
+  SELECT {", ".join(sql_clean(c) for c in ADS_COLUMNS)}, export_id, exported_at, row_no
+  FROM ads_export),
+ads_rejected AS (
+  SELECT DISTINCT export_id FROM ads_rows WHERE data IS NOT NULL
+  GROUP BY export_id, data HAVING count(*) > 1),
+ads_raw AS (
+  SELECT {", ".join(ADS_COLUMNS)}, ingested_at
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY data ORDER BY exported_at, export_id, row_no) AS rn,
+           CAST(max(exported_at) OVER (PARTITION BY data) AS TIMESTAMP) AS ingested_at
+    FROM ads_rows
+    WHERE data IS NOT NULL AND export_id NOT IN (SELECT export_id FROM ads_rejected)) ranked
+  WHERE rn = 1)"""
+
+INGEST_ADS_SQL = f"WITH {ADS_RAW_CTE}\nSELECT * FROM ads_raw"
+
+
+def _sql_ledger_typed(c: str) -> str:
+    if c == "date_time":
+        return ("CASE WHEN regexp_full_match(date_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+                "THEN TRY_STRPTIME(date_time, '%Y-%m-%d %H:%M:%S') END AS date_time")
+    if c in LEDGER_BIGINT_COLUMNS:
+        return f"CASE WHEN regexp_full_match({c}, '-?[0-9]+') THEN TRY_CAST({c} AS BIGINT) END AS {c}"
+    return c
+
+
+SHIPPING_RAW_CTE = f"""
+ledger_rows AS (
+  SELECT *, md5(concat_ws('|', {", ".join(f"coalesce({c}, '')" for c in LEDGER_COLUMNS)})) AS row_hash
+  FROM (SELECT {", ".join(sql_clean(c) for c in LEDGER_COLUMNS)}, export_id, exported_at, row_no
+        FROM shipping_export) cleaned
+  WHERE coalesce({", ".join(LEDGER_COLUMNS)}) IS NOT NULL),
+shipping_raw AS (
+  SELECT {", ".join(_sql_ledger_typed(c) for c in LEDGER_COLUMNS)}, ingested_at, row_hash
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY row_hash ORDER BY exported_at, export_id, row_no) AS rn,
+           CAST(max(exported_at) OVER (PARTITION BY row_hash) AS TIMESTAMP) AS ingested_at
+    FROM ledger_rows) ranked
+  WHERE rn = 1)"""
+
+INGEST_SHIPPING_SQL = f"WITH {SHIPPING_RAW_CTE}\nSELECT * FROM shipping_raw"
