@@ -41,11 +41,13 @@ def one_row_per_key(df: DataFrame, key: str, values: Sequence[str], what: str) -
     """Collapse exact copies per ``key``; fail the job on conflicting copies."""
     row = F.struct(*[F.col(c) for c in values])
     agg = df.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    guarded_key = F.when(
+    # The check is a filter, not a projected column: a filter stays in every
+    # plan (counts included), while an unused column would be pruned away.
+    consistent = F.when(
         ~F.col("_lo").eqNullSafe(F.col("_hi")),
         F.raise_error(F.concat(F.lit(f"conflicting {what} rows for "), F.col(key).cast("string"))),
-    ).otherwise(F.col(key))
-    return agg.select(guarded_key.alias(key), *[F.col("_lo." + c).alias(c) for c in values])
+    ).otherwise(F.lit(True))
+    return agg.filter(consistent).select(key, *[F.col("_lo." + c).alias(c) for c in values])
 
 
 def fx_monthly(fx_sheet: DataFrame) -> DataFrame:
