@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from profitlane.functions.cells import clean_cells, integer_or_null, is_digits_text
 from profitlane.functions.parsing import MONEY, RATE, parse_decimal_comma, parse_iso_date, parse_month_start
 from profitlane.operators.calendar import expand_months_to_days
+from profitlane.plans.ingest import SQL_EDGE_SPACE
 
 # Ledger transaction types that are shipping-label purchases, exactly as the
 # ledger writes them.
@@ -119,3 +120,80 @@ def shipping_by_order(ledger: DataFrame, channel: str = DEFAULT_CHANNEL, country
         F.sort_array(F.collect_set("transaction_type")).alias("transaction_types"),
         F.sort_array(F.collect_set("related_id")).alias("related_ids"),
     ).withColumns({"channel": F.lit(channel), "country": F.lit(country), "currency": F.lit(currency)}))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB SQL stating the clean tables over the raw tables of the ingest SQL
+# (``sales_raw``, ``ads_raw``, ``shipping_raw``) and the two master sheets,
+# used by the tests as an independent statement of the results. Conflicting
+# master rows are not checked here (the tests use consistent sheets).
+
+def _sql_trim(c: str) -> str:
+    return f"NULLIF(regexp_replace({c}, '{SQL_EDGE_SPACE}', '', 'g'), '')"
+
+
+def _sql_decimal_comma(c: str, dtype: str) -> str:
+    return f"TRY_CAST(replace({c}, ',', '.') AS {dtype})"
+
+
+FX_MONTHLY_CTE = f"""
+fx_cells AS (
+  SELECT DISTINCT {_sql_trim("month")} AS month, {_sql_trim("eur_pln_avg")} AS eur_pln_avg,
+         {_sql_trim("source")} AS source, {_sql_trim("notes")} AS notes
+  FROM fx_sheet),
+fx_monthly AS (
+  SELECT CAST(strptime(month || '-01', '%Y-%m-%d') AS DATE) AS month_start_date,
+         {_sql_decimal_comma("eur_pln_avg", "DECIMAL(38,9)")} AS eur_pln_avg, source, notes
+  FROM fx_cells WHERE month IS NOT NULL)"""
+
+FX_MONTHLY_SQL = f"WITH {FX_MONTHLY_CTE}\nSELECT * FROM fx_monthly"
+
+FX_DAILY_SQL = f"""WITH {FX_MONTHLY_CTE}
+SELECT CAST(d AS DATE) AS date, eur_pln_avg AS eur_pln
+FROM fx_monthly,
+     generate_series(month_start_date, last_day(month_start_date), INTERVAL 1 DAY) AS days(d)
+WHERE eur_pln_avg IS NOT NULL"""
+
+PRODUCTS_CLEAN_CTE = f"""
+products_cells AS (
+  SELECT DISTINCT {_sql_trim("sku_internal")} AS sku_internal, {_sql_trim("product_name")} AS product_name,
+         {_sql_trim("ean")} AS ean, {_sql_trim("cogs_pln")} AS cogs_pln
+  FROM product_sheet),
+products_clean AS (
+  SELECT sku_internal, product_name, ean, {_sql_decimal_comma("cogs_pln", "DECIMAL(18,4)")} AS cogs_pln
+  FROM products_cells WHERE sku_internal IS NOT NULL)"""
+
+PRODUCTS_CLEAN_SQL = f"WITH {PRODUCTS_CLEAN_CTE}\nSELECT * FROM products_clean"
+
+
+def _sql_digits(c: str, out: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, '[0-9]+') THEN TRY_CAST({c} AS BIGINT) END AS {out}"
+
+
+ADS_CLEAN_CTE = f"""
+ads_clean AS (
+  SELECT CASE WHEN regexp_full_match(data, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN TRY_CAST(data AS DATE) END AS data,
+         {_sql_decimal_comma("wydatek_eur", "DECIMAL(18,4)")} AS wydatek_eur,
+         {_sql_decimal_comma("sprzedaz_bazowa_eur", "DECIMAL(18,4)")} AS base_sales_eur,
+         {_sql_decimal_comma("roas", "DECIMAL(18,4)")} AS roas,
+         {_sql_decimal_comma("acos", "DECIMAL(18,4)")} AS acos,
+         {_sql_digits("zamowienia", "orders")}, {_sql_digits("produkty", "products")},
+         {_sql_digits("wyswietlenia", "impressions")}, {_sql_digits("klikniecia", "clicks")}
+  FROM ads_raw
+  WHERE regexp_full_match(data, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(data AS DATE) IS NOT NULL)"""
+
+SHIPPING_BY_ORDER_CTE = f"""
+label_rows AS (
+  SELECT *, CASE WHEN abs(total) >= {LOST_DECIMAL_LOW} AND abs(total) < {LOST_DECIMAL_HIGH}
+                 THEN CAST(total AS DECIMAL(38,9)) / 100 ELSE CAST(total AS DECIMAL(38,9)) END AS total_eur
+  FROM shipping_raw
+  WHERE transaction_type IN ({", ".join(f"'{t}'" for t in LABEL_TRANSACTION_TYPES)})
+    AND order_id IS NOT NULL AND total IS NOT NULL),
+shipping_by_order AS (
+  SELECT order_id, min(CAST(date_time AS DATE)) AS transaction_date,
+         CAST(sum(-total_eur) AS DECIMAL(38,9)) AS shipping_cost_eur,
+         list_sort(list_distinct(list(transaction_type))) AS transaction_types,
+         list_sort(list_distinct(list(related_id))) AS related_ids,
+         '{DEFAULT_CHANNEL}' AS channel, '{DEFAULT_COUNTRY}' AS country, '{DEFAULT_CURRENCY}' AS currency
+  FROM label_rows GROUP BY order_id)"""

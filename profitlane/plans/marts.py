@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profitlane.functions.cells import integer_or_null, is_signed_integer_text
-from profitlane.functions.parsing import parse_money, parse_polish_date, safe_ratio, z
+from profitlane.functions.parsing import POLISH_MONTH_TOKENS, parse_money, parse_polish_date, safe_ratio, z
 from profitlane.operators.allocation import allocate_pro_rata
 from profitlane.operators.calendar import attach_monthly_rate
 
@@ -228,3 +228,143 @@ def product_profit_daily(pp: DataFrame) -> DataFrame:
     """Report form of product profit: allocation renamed, margin dropped."""
     return pp.select("date", "sku", "product_name", "products_sold", "revenue_pln", "cogs_pln",
                      F.col("shipping_cost_allocated_pln").alias("shipping_cost_pln"), "profit_pln_final")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB SQL stating the marts over the clean-table SQL, used by the tests as
+# an independent statement of the results.
+
+# Polish month tokens of purchase timestamps, months 1 to 12, as a DuckDB list.
+_SQL_MONTH_TOKENS = "[" + ", ".join(f"'{t}'" for t in POLISH_MONTH_TOKENS) + "]"
+
+
+def _sql_money(c: str) -> str:
+    return f"TRY_CAST(replace(replace(replace({c}, '€', ''), ' ', ''), ',', '.') AS DECIMAL(18,4))"
+
+
+SALES_LINES_CTE = f"""
+sales_parts AS (
+  SELECT *, string_split(regexp_replace(trim(split_part(purchase_datetime_raw, ',', 1)), '\\s+', ' ', 'g'), ' ') AS _p
+  FROM sales_raw),
+lines_typed AS (
+  SELECT order_id, sku_raw AS sku, product_name_raw AS product_name, order_status_raw AS order_status,
+         CASE WHEN regexp_full_match(quantity_raw, '[+-]?[0-9]+') THEN TRY_CAST(quantity_raw AS BIGINT) END AS quantity,
+         {_sql_money("item_price_eur_raw")} AS item_price_eur,
+         {_sql_money("customer_shipping_eur_raw")} AS customer_shipping_eur,
+         CASE WHEN len(_p) = 3 AND list_position({_SQL_MONTH_TOKENS}, _p[2]) IS NOT NULL
+              THEN CAST(try_strptime(_p[1] || ' ' || list_position({_SQL_MONTH_TOKENS}, _p[2]) || ' ' || _p[3],
+                                     '%d %m %Y') AS DATE) END AS order_date
+  FROM sales_parts),
+sales_lines AS (
+  SELECT order_id, sku, product_name, order_status, quantity,
+         coalesce(item_price_eur, 0) + coalesce(customer_shipping_eur, 0) AS price,
+         (coalesce(item_price_eur, 0) + coalesce(customer_shipping_eur, 0)) * coalesce(quantity, 0) AS total_value,
+         order_date
+  FROM lines_typed)"""
+
+
+def line_profit_cte(rate: Decimal = DEFAULT_REVENUE_RATE) -> str:
+    return f"""
+line_profit AS (
+  SELECT order_date, order_id, sku, product_name, quantity, revenue_eur, revenue_pln, total_cost_pln,
+         revenue_pln - total_cost_pln AS profit_pln,
+         CASE WHEN revenue_pln <> 0 THEN CAST(revenue_pln - total_cost_pln AS DOUBLE) / CAST(revenue_pln AS DOUBLE) END
+           AS margin_percent
+  FROM (
+    SELECT l.order_date, l.order_id, l.sku, l.product_name, l.quantity, l.total_value AS revenue_eur,
+           l.total_value * {rate} AS revenue_pln, coalesce(p.cogs_pln, 0) * l.quantity AS total_cost_pln
+    FROM sales_lines l LEFT JOIN products_clean p ON l.sku = p.sku_internal))"""
+
+
+SHIPPING_DAILY_CTE = """
+shipping_daily AS (
+  SELECT s.date, s.shipping_cost_eur, s.shipping_cost_eur * f.eur_pln_avg AS shipping_cost_pln
+  FROM (SELECT CAST(date_time AS DATE) AS date, abs(sum(shipping - shipping_tax)) / 100 AS shipping_cost_eur
+        FROM shipping_raw WHERE currency = 'EUR' GROUP BY 1) s
+  LEFT JOIN fx_monthly f ON date_trunc('month', s.date) = f.month_start_date),
+labels_daily AS (
+  SELECT o.date, o.shipments, o.eur * f.eur_pln_avg AS label_cost_pln
+  FROM (SELECT transaction_date AS date, count(*) AS shipments, sum(shipping_cost_eur) AS eur
+        FROM shipping_by_order WHERE transaction_date IS NOT NULL GROUP BY 1) o
+  LEFT JOIN fx_monthly f ON date_trunc('month', o.date) = f.month_start_date)"""
+
+
+def warehouse_ctes(rate: Decimal = DEFAULT_REVENUE_RATE) -> str:
+    """Every raw, clean and mart CTE in dependency order."""
+    from profitlane.plans.clean import ADS_CLEAN_CTE, FX_MONTHLY_CTE, PRODUCTS_CLEAN_CTE, SHIPPING_BY_ORDER_CTE
+    from profitlane.plans.ingest import ADS_RAW_CTE, SALES_RAW_CTE, SHIPPING_RAW_CTE
+    return ",".join([SALES_RAW_CTE, ADS_RAW_CTE, SHIPPING_RAW_CTE, FX_MONTHLY_CTE, PRODUCTS_CLEAN_CTE,
+                     ADS_CLEAN_CTE, SHIPPING_BY_ORDER_CTE, SALES_LINES_CTE, line_profit_cte(rate),
+                     SHIPPING_DAILY_CTE])
+
+
+DAILY_FINANCE_SELECT = """
+SELECT s.date, s.revenue_pln, s.cogs_pln, coalesce(a.ads, 0) AS ads_cost_eur,
+       coalesce(a.ads, 0) * f.eur_pln_avg AS ads_cost_pln, coalesce(sd.ship, 0) AS shipping_cost_pln,
+       coalesce(ld.shipments, 0) AS shipments, coalesce(ld.labels, 0) AS shipping_labels_cost_pln,
+       s.orders, s.products_sold,
+       s.profit - coalesce(a.ads, 0) * f.eur_pln_avg - coalesce(sd.ship, 0) AS profit_pln_final,
+       CASE WHEN s.revenue_pln <> 0
+            THEN CAST(s.profit - coalesce(a.ads, 0) * f.eur_pln_avg - coalesce(sd.ship, 0) AS DOUBLE)
+                 / CAST(s.revenue_pln AS DOUBLE) END AS margin_final
+FROM (SELECT order_date AS date, sum(revenue_pln) AS revenue_pln, sum(total_cost_pln) AS cogs_pln,
+             sum(profit_pln) AS profit, count(DISTINCT order_id) AS orders, sum(quantity) AS products_sold
+      FROM line_profit GROUP BY 1) s
+LEFT JOIN (SELECT data AS date, sum(wydatek_eur) AS ads FROM ads_clean GROUP BY 1) a ON s.date = a.date
+LEFT JOIN (SELECT date, max(shipping_cost_pln) AS ship FROM shipping_daily GROUP BY 1) sd ON s.date = sd.date
+LEFT JOIN (SELECT date, max(shipments) AS shipments, max(label_cost_pln) AS labels
+           FROM labels_daily GROUP BY 1) ld ON s.date = ld.date
+LEFT JOIN fx_monthly f ON date_trunc('month', s.date) = f.month_start_date"""
+
+PRODUCT_PROFIT_SELECT = """
+SELECT g.date, g.sku, g.product_name, g.products_sold, g.revenue_pln, g.cogs_pln,
+       g.alloc AS shipping_cost_allocated_pln,
+       CAST(g.revenue_pln AS DOUBLE) - CAST(g.cogs_pln AS DOUBLE) - g.alloc AS profit_pln_final,
+       CASE WHEN g.revenue_pln <> 0
+            THEN (CAST(g.revenue_pln AS DOUBLE) - CAST(g.cogs_pln AS DOUBLE) - g.alloc) / CAST(g.revenue_pln AS DOUBLE)
+       END AS margin_final
+FROM (
+  SELECT p.*, CASE WHEN coalesce(d.day_revenue, 0) = 0 THEN 0.0
+                   ELSE coalesce(CAST(sd.ship AS DOUBLE), 0) * CAST(p.revenue_pln AS DOUBLE) / CAST(d.day_revenue AS DOUBLE)
+              END AS alloc
+  FROM (SELECT order_date AS date, sku, product_name, sum(quantity) AS products_sold,
+               sum(revenue_pln) AS revenue_pln, sum(total_cost_pln) AS cogs_pln
+        FROM line_profit GROUP BY ALL) p
+  LEFT JOIN (SELECT order_date AS date, sum(revenue_pln) AS day_revenue FROM line_profit GROUP BY 1) d
+    ON p.date IS NOT DISTINCT FROM d.date
+  LEFT JOIN (SELECT date, sum(shipping_cost_pln) AS ship FROM shipping_daily GROUP BY 1) sd
+    ON p.date IS NOT DISTINCT FROM sd.date) g"""
+
+
+def _with_all(select: str) -> str:
+    return f"WITH {warehouse_ctes()}\n{select}"
+
+
+def _published(table: str, cols: list[str], doubles: list[str], bigints: tuple[str, ...] = ()) -> str:
+    """SELECT of ``cols`` from ``table`` with the published types."""
+    def typed(c: str) -> str:
+        if c in doubles:
+            return f"CAST({c} AS DOUBLE) AS {c}"
+        if c in bigints:
+            return f"CAST({c} AS BIGINT) AS {c}"
+        return c
+    return "SELECT " + ", ".join(typed(c) for c in cols) + f" FROM {table}"
+
+
+SALES_LINES_SQL = _with_all(_published("sales_lines", SALES_LINES_COLUMNS, ["price", "total_value"]))
+LINE_PROFIT_SQL = _with_all(_published("line_profit", LINE_PROFIT_COLUMNS,
+                                       ["revenue_eur", "revenue_pln", "total_cost_pln", "profit_pln"]))
+ADS_CLEAN_SQL = _with_all("SELECT * FROM ads_clean")
+SHIPPING_BY_ORDER_SQL = _with_all("SELECT * FROM shipping_by_order")
+SHIPPING_DAILY_SQL = _with_all(_published("shipping_daily", ["date", "shipping_cost_eur", "shipping_cost_pln"],
+                                          ["shipping_cost_eur", "shipping_cost_pln"]))
+LABELS_DAILY_SQL = _with_all(_published("labels_daily", ["date", "shipments", "label_cost_pln"], ["label_cost_pln"]))
+DAILY_FINANCE_SQL = _with_all(_published(
+    f"({DAILY_FINANCE_SELECT}) daily", DAILY_FINANCE_COLUMNS,
+    ["revenue_pln", "cogs_pln", "ads_cost_eur", "ads_cost_pln", "shipping_cost_pln", "shipping_labels_cost_pln",
+     "profit_pln_final", "margin_final"],
+    ("shipments", "orders", "products_sold")))
+PRODUCT_PROFIT_SQL = _with_all(_published(
+    f"({PRODUCT_PROFIT_SELECT}) product_days", PRODUCT_PROFIT_COLUMNS,
+    ["revenue_pln", "cogs_pln", "shipping_cost_allocated_pln", "profit_pln_final", "margin_final"],
+    ("products_sold",)))
