@@ -12,9 +12,16 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Leading or trailing white space in the Unicode sense (no-break spaces
-# included) plus the byte-order mark that spreadsheets sometimes leave behind.
-_EDGE_SPACE = r"(?U)^[\s\x{FEFF}]+|[\s\x{FEFF}]+$"
+# White space trimmed from both ends of a cell: the Unicode White_Space
+# characters (tab to carriage return, space, NEL, no-break space, ogham space
+# mark, en quad to hair space, line and paragraph separators, narrow no-break
+# space, medium mathematical space, ideographic space) plus the byte-order
+# mark that spreadsheets sometimes leave behind.
+EDGE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000\ufeff"
+)
 
 
 def col_of(c: str | Column) -> Column:
@@ -23,7 +30,7 @@ def col_of(c: str | Column) -> Column:
 
 def clean_text(c: str | Column) -> Column:
     """Trim Unicode white space at both ends; empty text becomes NULL."""
-    trimmed = F.regexp_replace(col_of(c).cast("string"), _EDGE_SPACE, "")
+    trimmed = F.btrim(col_of(c).cast("string"), F.lit(EDGE_SPACE_CHARS))
     return F.nullif(trimmed, F.lit(""))
 
 

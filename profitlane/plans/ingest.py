@@ -210,10 +210,13 @@ def ingest_shipping(exports: DataFrame, target: DataFrame | None = None) -> Data
     ``exported_at`` of the latest export holding the hash.
     """
     rows = ledger_rows(exports).filter(~F.col("_blank"))
-    batch = (rows.groupBy("row_hash")
-             .agg(F.min_by(F.struct(*LEDGER_COLUMNS), F.struct(*ARRIVAL, "row_no")).alias("_v"),
-                  F.max("exported_at").alias("ingested_at"))
-             .select(*[F.col("_v." + c).alias(c) for c in LEDGER_COLUMNS], "ingested_at", "row_hash"))
+    # Rows sharing a fingerprint hold the same cleaned text, so grouping by
+    # the fingerprint together with the fields keeps one row per fingerprint
+    # while the aggregation stays a partial hash aggregation (a pick over a
+    # struct of strings would need a sort-based one).
+    batch = (rows.groupBy("row_hash", *LEDGER_COLUMNS)
+             .agg(F.max("exported_at").alias("ingested_at"))
+             .select(*LEDGER_COLUMNS, "ingested_at", "row_hash"))
     batch = type_ledger(batch)
     if target is None:
         return batch
