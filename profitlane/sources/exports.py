@@ -74,9 +74,31 @@ ADS_EXPORT_SCHEMA = export_schema(ADS_COLUMNS)
 LEDGER_EXPORT_SCHEMA = export_schema(LEDGER_COLUMNS)
 
 
+# Export tables whose rows get heavy per-row work (trimming, fingerprints,
+# locale parsing) before their first shuffle.
+EXPORT_TABLES = ("sales_export", "ads_export", "shipping_export")
+
+
+def spread_narrow_scan(df: DataFrame, by: tuple[str, ...] = ("export_id", "row_no")) -> DataFrame:
+    """Spread a scan that yields fewer input splits than the session has cores.
+
+    A Parquet file is split by row group, so a file written as one row group
+    is read by one task, and everything before the first shuffle would run on
+    one core. Such a scan is hash-partitioned on ``by`` (deterministic, so a
+    lost task recomputes the same rows); a large input already arrives in
+    many splits and is returned unchanged, so it gets no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    keys = [c for c in by if c in df.columns]
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """A Parquet table stored as ``<base>/<name>.parquet``."""
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    """A Parquet table stored as ``<base>/<name>.parquet`` (exports spread over the cores)."""
+    df = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    return spread_narrow_scan(df) if name in EXPORT_TABLES else df
 
 
 def with_schema(df: DataFrame, schema: StructType) -> DataFrame:
