@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from profitlane.functions.cells import clean_cells, is_signed_integer_text
 from profitlane.operators.calendar import attach_monthly_rate, month_start
 from profitlane.operators.ranking import order_by_impact
+from profitlane.plans import marts
 from profitlane.plans.clean import LABEL_TRANSACTION_TYPES, LOST_DECIMAL_HIGH, LOST_DECIMAL_LOW, label_rows
 from profitlane.plans.ingest import ARRIVAL, ads_batch_rows, ledger_rows, type_ledger
 from profitlane.functions.parsing import MONEY, parse_decimal_comma
@@ -178,3 +179,28 @@ def qa_ads_restatements(ads_export: DataFrame) -> DataFrame:
                          "exports_seen")
     out = out.filter(~F.col("stored_spend").eqNullSafe(F.col("latest_spend")))
     return out.withColumn("difference_eur", (F.col("latest_spend") - F.col("stored_spend")).cast(MONEY))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB SQL stating some checks over the warehouse SQL of the marts module,
+# used by the tests as an independent statement of the results.
+
+QA_COGS_COMPLETENESS_SQL = f"""WITH {marts.mart_ctes()}
+SELECT l.sku, l.product_name, count(DISTINCT l.order_id) AS orders_count, sum(l.quantity) AS total_quantity,
+       CAST(sum(l.total_value) AS DOUBLE) AS total_revenue_pln, p.cogs_pln
+FROM sales_lines l LEFT JOIN products_clean p ON l.sku = p.sku_internal
+WHERE p.sku_internal IS NULL OR p.cogs_pln IS NULL OR p.cogs_pln = 0
+GROUP BY l.sku, l.product_name, p.cogs_pln"""
+
+QA_FX_COVERAGE_SQL = f"""WITH {marts.mart_ctes()}
+SELECT date, CAST(shipping_cost_eur AS DOUBLE) AS shipping_cost_eur, CAST(shipping_cost_pln AS DOUBLE) AS shipping_cost_pln
+FROM shipping_daily WHERE shipping_cost_eur IS NOT NULL AND shipping_cost_pln IS NULL"""
+
+QA_ADS_PROFILE_SQL = f"""WITH {marts.mart_ctes()}
+SELECT count(*) AS row_count, min(data) AS min_date, max(data) AS max_date,
+       CAST(round(sum(wydatek_eur), 2) AS DECIMAL(38,2)) AS spend_eur
+FROM ads_clean"""
+
+QA_INVALID_QUANTITIES_SQL = f"""WITH {marts.mart_ctes()}
+SELECT order_id, sku_raw, purchase_datetime_raw, quantity_raw
+FROM sales_raw WHERE quantity_raw IS NULL OR NOT regexp_full_match(quantity_raw, '[+-]?[0-9]+')"""

@@ -359,12 +359,20 @@ SHIPPING_BY_ORDER_SQL = _with_all("SELECT * FROM shipping_by_order")
 SHIPPING_DAILY_SQL = _with_all(_published("shipping_daily", ["date", "shipping_cost_eur", "shipping_cost_pln"],
                                           ["shipping_cost_eur", "shipping_cost_pln"]))
 LABELS_DAILY_SQL = _with_all(_published("labels_daily", ["date", "shipments", "label_cost_pln"], ["label_cost_pln"]))
-DAILY_FINANCE_SQL = _with_all(_published(
+DAILY_FINANCE_PUBLISHED = _published(
     f"({DAILY_FINANCE_SELECT}) daily", DAILY_FINANCE_COLUMNS,
     ["revenue_pln", "cogs_pln", "ads_cost_eur", "ads_cost_pln", "shipping_cost_pln", "shipping_labels_cost_pln",
      "profit_pln_final", "margin_final"],
-    ("shipments", "orders", "products_sold")))
-PRODUCT_PROFIT_SQL = _with_all(_published(
+    ("shipments", "orders", "products_sold"))
+PRODUCT_PROFIT_PUBLISHED = _published(
     f"({PRODUCT_PROFIT_SELECT}) product_days", PRODUCT_PROFIT_COLUMNS,
     ["revenue_pln", "cogs_pln", "shipping_cost_allocated_pln", "profit_pln_final", "margin_final"],
-    ("products_sold",)))
+    ("products_sold",))
+DAILY_FINANCE_SQL = _with_all(DAILY_FINANCE_PUBLISHED)
+PRODUCT_PROFIT_SQL = _with_all(PRODUCT_PROFIT_PUBLISHED)
+
+
+def mart_ctes(rate: Decimal = DEFAULT_REVENUE_RATE) -> str:
+    """:func:`warehouse_ctes` plus the published ``daily_finance`` and ``product_profit``."""
+    return (f"{warehouse_ctes(rate)},\ndaily_finance AS ({DAILY_FINANCE_PUBLISHED}),"
+            f"\nproduct_profit AS ({PRODUCT_PROFIT_PUBLISHED})")

@@ -11,6 +11,7 @@ from profitlane.functions.parsing import safe_ratio, z
 from profitlane.operators.calendar import attach_monthly_rate, month_start
 from profitlane.operators.ranking import top_k, top_k_per_group
 from profitlane.plans.clean import LOST_DECIMAL_HIGH, LOST_DECIMAL_LOW, RATE, repair_lost_decimals
+from profitlane.plans import marts
 from profitlane.plans.marts import AMOUNT, DAILY_FINANCE_COLUMNS
 
 RETURN_LABEL_TYPE = "Shipping label for return purchase"
@@ -270,3 +271,40 @@ def top_products_overall(pp: DataFrame, k: int = 20) -> DataFrame:
 
 def daily_finance_columns(df: DataFrame) -> DataFrame:
     return df.select(*DAILY_FINANCE_COLUMNS)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB SQL stating some reports over the warehouse SQL of the marts module,
+# used by the tests as an independent statement of the results.
+
+STATUS_REVENUE_DAILY_SQL = f"""WITH {marts.mart_ctes()}
+SELECT order_date, order_status, count(*) AS lines, count(DISTINCT order_id) AS orders,
+       CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(total_value) AS DOUBLE) AS revenue_eur
+FROM sales_lines GROUP BY order_date, order_status"""
+
+CANCELLATION_RATE_BY_SKU_SQL = f"""WITH {marts.mart_ctes()}
+SELECT sku, count(*) AS lines,
+       count(*) FILTER (WHERE order_status = 'Canceled') AS canceled_lines,
+       count(*) FILTER (WHERE order_status = 'Returned') AS returned_lines,
+       CAST(count(*) FILTER (WHERE order_status = 'Canceled') AS DOUBLE) / count(*) AS cancel_rate,
+       CAST(count(*) FILTER (WHERE order_status = 'Returned') AS DOUBLE) / count(*) AS return_rate
+FROM sales_lines GROUP BY sku"""
+
+PRODUCT_LIFETIME_PROFIT_SQL = f"""WITH {marts.mart_ctes()}
+SELECT sku, CAST(sum(products_sold) AS BIGINT) AS products_sold, sum(revenue_pln) AS revenue_pln,
+       sum(cogs_pln) AS cogs_pln, sum(shipping_cost_allocated_pln) AS shipping_cost_allocated_pln,
+       sum(profit_pln_final) AS profit_pln_final, count(DISTINCT date) AS days_sold,
+       CASE WHEN sum(revenue_pln) <> 0 THEN sum(profit_pln_final) / sum(revenue_pln) END AS margin_final
+FROM product_profit GROUP BY sku"""
+
+MONTHLY_FINANCE_SQL = f"""WITH {marts.mart_ctes()}
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, sum(revenue_pln) AS revenue_pln, sum(cogs_pln) AS cogs_pln,
+       sum(ads_cost_eur) AS ads_cost_eur, sum(ads_cost_pln) AS ads_cost_pln,
+       sum(shipping_cost_pln) AS shipping_cost_pln, sum(shipping_labels_cost_pln) AS shipping_labels_cost_pln,
+       CAST(sum(orders) AS BIGINT) AS orders, CAST(sum(products_sold) AS BIGINT) AS products_sold,
+       sum(profit_pln_final) AS profit_pln_final,
+       count(*) FILTER (WHERE profit_pln_final IS NULL) AS days_without_profit,
+       CASE WHEN sum(revenue_pln) FILTER (WHERE profit_pln_final IS NOT NULL) <> 0
+            THEN sum(profit_pln_final) / sum(revenue_pln) FILTER (WHERE profit_pln_final IS NOT NULL) END
+         AS margin_final
+FROM daily_finance GROUP BY 1"""

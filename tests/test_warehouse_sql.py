@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import profitlane.queries as q
-from profitlane.plans import clean, marts
+from profitlane.plans import checks, clean, marts, reports
 from tests.conftest import assert_same_rows, duck
 
 CASES = {
@@ -18,6 +18,17 @@ CASES = {
     "labels_daily": (q.labels_daily, marts.LABELS_DAILY_SQL, ["date"]),
     "daily_finance": (q.daily_finance, marts.DAILY_FINANCE_SQL, ["date"]),
     "product_profit": (q.product_profit, marts.PRODUCT_PROFIT_SQL, ["date", "sku", "product_name"]),
+    "qa_cogs_completeness": (q.qa_cogs_completeness, checks.QA_COGS_COMPLETENESS_SQL,
+                             ["sku", "product_name", "cogs_pln"]),
+    "qa_fx_coverage": (q.qa_fx_coverage, checks.QA_FX_COVERAGE_SQL, ["date"]),
+    "qa_ads_profile": (q.qa_ads_profile, checks.QA_ADS_PROFILE_SQL, ["row_count"]),
+    "qa_invalid_quantities": (q.qa_invalid_quantities, checks.QA_INVALID_QUANTITIES_SQL,
+                              ["order_id", "sku_raw", "purchase_datetime_raw"]),
+    "status_revenue_daily": (q.status_revenue_daily, reports.STATUS_REVENUE_DAILY_SQL,
+                             ["order_date", "order_status"]),
+    "cancellation_rate_by_sku": (q.cancellation_rate_by_sku, reports.CANCELLATION_RATE_BY_SKU_SQL, ["sku"]),
+    "product_lifetime_profit": (q.product_lifetime_profit, reports.PRODUCT_LIFETIME_PROFIT_SQL, ["sku"]),
+    "monthly_finance": (q.monthly_finance, reports.MONTHLY_FINANCE_SQL, ["month"]),
 }
 
 
