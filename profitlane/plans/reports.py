@@ -230,8 +230,22 @@ def label_cost_per_shipment_monthly(by_order: DataFrame, labels: DataFrame) -> D
 
 def monthly_finance(daily: DataFrame) -> DataFrame:
     """The daily P&L rolled up to calendar months."""
+    return finance_rollup(daily, month_start("date"), "month")
+
+
+def weekly_finance(daily: DataFrame) -> DataFrame:
+    """The daily P&L rolled up to ISO weeks (Monday start) for the weekly review."""
+    return finance_rollup(daily, F.to_date(F.date_trunc("week", "date")), "week")
+
+
+def finance_rollup(daily: DataFrame, period: Column, name: str) -> DataFrame:
+    """Sum the daily P&L per period; the margin uses only days that have a profit.
+
+    Days are already one row each, so this is a small aggregation over a
+    calendar-sized table.
+    """
     has_profit = F.col("profit_pln_final").isNotNull()
-    out = daily.groupBy(month_start("date").alias("month")).agg(
+    out = daily.groupBy(period.alias(name)).agg(
         F.sum("revenue_pln").alias("revenue_pln"),
         F.sum("cogs_pln").alias("cogs_pln"),
         F.sum("ads_cost_eur").alias("ads_cost_eur"),
@@ -308,3 +322,6 @@ SELECT CAST(date_trunc('month', date) AS DATE) AS month, sum(revenue_pln) AS rev
             THEN sum(profit_pln_final) / sum(revenue_pln) FILTER (WHERE profit_pln_final IS NOT NULL) END
          AS margin_final
 FROM daily_finance GROUP BY 1"""
+
+WEEKLY_FINANCE_SQL = MONTHLY_FINANCE_SQL.replace(
+    "CAST(date_trunc('month', date) AS DATE) AS month", "CAST(date_trunc('week', date) AS DATE) AS week")

@@ -245,6 +245,11 @@ def monthly_finance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_finance(warehouse(spark, tables_dir).daily_finance)
 
 
+def weekly_finance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily profit and loss rolled up to ISO weeks starting on Monday."""
+    return reports.weekly_finance(warehouse(spark, tables_dir).daily_finance)
+
+
 def top_products_daily(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return reports.top_products_daily(warehouse(spark, tables_dir).product_profit, k)
 

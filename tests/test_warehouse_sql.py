@@ -29,6 +29,7 @@ CASES = {
     "cancellation_rate_by_sku": (q.cancellation_rate_by_sku, reports.CANCELLATION_RATE_BY_SKU_SQL, ["sku"]),
     "product_lifetime_profit": (q.product_lifetime_profit, reports.PRODUCT_LIFETIME_PROFIT_SQL, ["sku"]),
     "monthly_finance": (q.monthly_finance, reports.MONTHLY_FINANCE_SQL, ["month"]),
+    "weekly_finance": (q.weekly_finance, reports.WEEKLY_FINANCE_SQL, ["week"]),
 }
 
 
