@@ -261,6 +261,24 @@ def finance_rollup(daily: DataFrame, period: Column, name: str) -> DataFrame:
     return out.withColumn("margin_final", safe_ratio("profit_pln_final", "_rev_with_profit")).drop("_rev_with_profit")
 
 
+def product_margin_trend(pp: DataFrame) -> DataFrame:
+    """Per SKU and month: totals, margin and the margin's change against the SKU's previous month.
+
+    Product-days are first summed to SKU-months, so the window that finds the
+    previous month sees at most one row per month for each SKU, however many
+    lines a bestselling SKU carries. NULL SKUs form their own group.
+    """
+    monthly = pp.groupBy("sku", month_start("date").alias("month")).agg(
+        F.sum("products_sold").alias("products_sold"),
+        F.sum("revenue_pln").alias("revenue_pln"),
+        F.sum("cogs_pln").alias("cogs_pln"),
+        F.sum("shipping_cost_allocated_pln").alias("shipping_cost_allocated_pln"),
+        F.sum("profit_pln_final").alias("profit_pln_final"),
+    ).withColumn("margin_final", safe_ratio("profit_pln_final", "revenue_pln"))
+    previous = F.lag("margin_final").over(Window.partitionBy("sku").orderBy("month"))
+    return monthly.withColumn("margin_change", F.col("margin_final") - previous)
+
+
 def top_products_daily(pp: DataFrame, k: int = 10) -> DataFrame:
     """The k most profitable products of each day."""
     ranked = top_k_per_group(
@@ -325,3 +343,11 @@ FROM daily_finance GROUP BY 1"""
 
 WEEKLY_FINANCE_SQL = MONTHLY_FINANCE_SQL.replace(
     "CAST(date_trunc('month', date) AS DATE) AS month", "CAST(date_trunc('week', date) AS DATE) AS week")
+
+PRODUCT_MARGIN_TREND_SQL = f"""WITH {marts.mart_ctes()}
+SELECT *, margin_final - lag(margin_final) OVER (PARTITION BY sku ORDER BY month) AS margin_change
+FROM (SELECT sku, CAST(date_trunc('month', date) AS DATE) AS month, CAST(sum(products_sold) AS BIGINT) AS products_sold,
+             sum(revenue_pln) AS revenue_pln, sum(cogs_pln) AS cogs_pln,
+             sum(shipping_cost_allocated_pln) AS shipping_cost_allocated_pln, sum(profit_pln_final) AS profit_pln_final,
+             CASE WHEN sum(revenue_pln) <> 0 THEN sum(profit_pln_final) / sum(revenue_pln) END AS margin_final
+      FROM product_profit GROUP BY 1, 2)"""

@@ -245,6 +245,11 @@ def monthly_finance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_finance(warehouse(spark, tables_dir).daily_finance)
 
 
+def product_margin_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly margin per SKU and its change against the SKU's previous month."""
+    return reports.product_margin_trend(warehouse(spark, tables_dir).product_profit)
+
+
 def weekly_finance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily profit and loss rolled up to ISO weeks starting on Monday."""
     return reports.weekly_finance(warehouse(spark, tables_dir).daily_finance)

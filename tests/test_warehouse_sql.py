@@ -30,6 +30,7 @@ CASES = {
     "product_lifetime_profit": (q.product_lifetime_profit, reports.PRODUCT_LIFETIME_PROFIT_SQL, ["sku"]),
     "monthly_finance": (q.monthly_finance, reports.MONTHLY_FINANCE_SQL, ["month"]),
     "weekly_finance": (q.weekly_finance, reports.WEEKLY_FINANCE_SQL, ["week"]),
+    "product_margin_trend": (q.product_margin_trend, reports.PRODUCT_MARGIN_TREND_SQL, ["sku", "month"]),
 }
 
 
