@@ -181,7 +181,7 @@ def qa_ads_restatements(ads_export: DataFrame) -> DataFrame:
     return out.withColumn("difference_eur", (F.col("latest_spend") - F.col("stored_spend")).cast(MONEY))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ SQL statements for the tests
 # DuckDB SQL stating some checks over the warehouse SQL of the marts module,
 # used by the tests as an independent statement of the results.
 

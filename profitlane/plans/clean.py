@@ -122,7 +122,7 @@ def shipping_by_order(ledger: DataFrame, channel: str = DEFAULT_CHANNEL, country
     ).withColumns({"channel": F.lit(channel), "country": F.lit(country), "currency": F.lit(currency)}))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ SQL statements for the tests
 # DuckDB SQL stating the clean tables over the raw tables of the ingest SQL
 # (``sales_raw``, ``ads_raw``, ``shipping_raw``) and the two master sheets,
 # used by the tests as an independent statement of the results. Conflicting

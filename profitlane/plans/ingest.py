@@ -224,7 +224,7 @@ def ingest_shipping(exports: DataFrame, target: DataFrame | None = None) -> Data
                            stamp="ingested_at")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ SQL statements for the tests
 # DuckDB SQL stating the same three merges over the export tables, used by
 # the tests as an independent statement of the results. Each ``*_CTE`` is a
 # named common table expression that later SQL (clean tables, marts) reuses.

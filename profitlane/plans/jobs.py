@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -34,13 +34,14 @@ class IngestResult:
     skipped_exports: list[int]
 
 
-def _nonempty_exports(rows: DataFrame) -> set[int]:
-    """Export ids that kept at least one row (one small row per export)."""
-    return {r[0] for r in rows.select("export_id").distinct().collect()}
+def _skipped_exports(rows: DataFrame, kept: Column) -> set[int]:
+    """Export ids none of whose rows is kept.
 
-
-def _all_exports(exports: DataFrame) -> set[int]:
-    return {r[0] for r in exports.select("export_id").distinct().collect()}
+    One aggregation per export id; only the skipped ids reach the driver,
+    one small row per export file.
+    """
+    per_export = rows.groupBy("export_id").agg(F.max(kept.cast("int")).alias("_kept"))
+    return {r[0] for r in per_export.filter(F.col("_kept") == 0).select("export_id").collect()}
 
 
 def run_ingest_sales(store: TableStore, exports: DataFrame, table: str = "sales_raw") -> IngestResult:
@@ -53,7 +54,7 @@ def run_ingest_sales(store: TableStore, exports: DataFrame, table: str = "sales_
     store.ensure(table, ingest.SALES_RAW_SCHEMA)
     target = store.read(table)
     merged = ingest.ingest_sales(exports, target)
-    skipped = sorted(_all_exports(exports) - _nonempty_exports(ingest.sales_batch_rows(exports)))
+    skipped = sorted(_skipped_exports(ingest.sales_rows(exports), ~F.col("_dropped")))
     return IngestResult(table, store.write(table, merged), skipped)
 
 
@@ -61,9 +62,10 @@ def run_ingest_ads(store: TableStore, exports: DataFrame, table: str = "ads_raw"
     """Hourly ads entry point: insert unseen days, restamp known ones."""
     store.ensure(table, ingest.ADS_RAW_SCHEMA)
     merged = ingest.ingest_ads(exports, store.read(table))
-    rows = ingest.ads_batch_rows(exports)
-    kept = rows.join(ingest.ads_rejected_exports(rows), "export_id", "left_anti")
-    skipped = sorted(_all_exports(exports) - _nonempty_exports(kept))
+    rows = ingest.ads_rows(exports)
+    empty = _skipped_exports(rows, ~F.col("_blank") & F.col("data").isNotNull())
+    rejected = {r[0] for r in ingest.ads_rejected_exports(ingest.ads_batch_rows(exports)).collect()}
+    skipped = sorted(empty | rejected)
     return IngestResult(table, store.write(table, merged), skipped)
 
 
@@ -71,8 +73,7 @@ def run_ingest_shipping(store: TableStore, exports: DataFrame, table: str = "shi
     """Hourly ledger entry point: insert unseen fingerprints, restamp known ones."""
     store.ensure(table, ingest.LEDGER_RAW_SCHEMA)
     merged = ingest.ingest_shipping(exports, store.read(table))
-    kept = ingest.ledger_rows(exports).filter(~F.col("_blank"))
-    skipped = sorted(_all_exports(exports) - _nonempty_exports(kept))
+    skipped = sorted(_skipped_exports(ingest.ledger_rows(exports), ~F.col("_blank")))
     return IngestResult(table, store.write(table, merged), skipped)
 
 

@@ -230,7 +230,7 @@ def product_profit_daily(pp: DataFrame) -> DataFrame:
                      F.col("shipping_cost_allocated_pln").alias("shipping_cost_pln"), "profit_pln_final")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ SQL statements for the tests
 # DuckDB SQL stating the marts over the clean-table SQL, used by the tests as
 # an independent statement of the results.
 

@@ -305,7 +305,7 @@ def daily_finance_columns(df: DataFrame) -> DataFrame:
     return df.select(*DAILY_FINANCE_COLUMNS)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------ SQL statements for the tests
 # DuckDB SQL stating some reports over the warehouse SQL of the marts module,
 # used by the tests as an independent statement of the results.
 
