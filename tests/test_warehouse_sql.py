@@ -70,3 +70,17 @@ def test_product_allocation_sums_to_day_shipping(spark, small_dir):
     joined = per_day.join(sd, "date").filter("`sum(revenue_pln)` <> 0 AND shipping_cost_pln IS NOT NULL")
     for r in joined.collect():
         assert r["sum(shipping_cost_allocated_pln)"] == pytest.approx(r["shipping_cost_pln"], rel=1e-9, abs=1e-6)
+
+
+# Queries that read neither master sheet also run on the odd tables, whose
+# product and rate sheets hold conflicting copies on purpose.
+WITHOUT_MASTERS = ["ads_clean", "shipping_by_order", "qa_ads_profile", "qa_invalid_quantities",
+                   "status_revenue_daily", "cancellation_rate_by_sku"]
+
+
+@pytest.mark.parametrize("name", WITHOUT_MASTERS)
+def test_matches_sql_on_odd_tables(spark, name):
+    from tests.conftest import data_dir
+    odd = data_dir("odd")
+    query, sql, key = CASES[name]
+    assert_same_rows(query(spark, odd), duck(odd), sql, key)
