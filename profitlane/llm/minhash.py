@@ -7,8 +7,9 @@ the chosen miss probability, the pair is dropped. Survivors are verified on the
 
 Large groups are kept linear. Equal sets are one node. First each member of a bucket is
 compared with the bucket's hub only, which joins most of a group. Pairs inside one
-component can add nothing any more, so only pairs across components are compared then,
-in chunks of signatures; none is skipped.
+component can add nothing any more, so only pairs across components are compared then, in
+chunks of signatures: first each text's most similar partners are verified, which joins
+nearly all that can be joined, and then every pair that still spans two components.
 """
 
 from __future__ import annotations
@@ -149,14 +150,14 @@ def least_agreements(threshold: float, miss: float) -> tuple[int, ...]:
     return tuple(least)
 
 
-def _survive(one: np.ndarray, two: np.ndarray, left: np.ndarray, right: np.ndarray, least: tuple[int, ...]) -> np.ndarray:
-    """Indexes of the pairs (one[left], two[right]) that pass every batch."""
+def _survive(one: np.ndarray, two: np.ndarray, left: np.ndarray, right: np.ndarray, least: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes and equal values of the pairs (one[left], two[right]) that pass every batch."""
     alive, equal = np.arange(len(left)), np.zeros(len(left), int)
     for k, fewest in enumerate(least):
         part = slice(k * BATCH, (k + 1) * BATCH)
         equal = equal + (one[left[alive], part] == two[right[alive], part]).sum(1)
         alive, equal = alive[equal >= fewest], equal[equal >= fewest]
-    return alive
+    return alive, equal
 
 
 def _signs(column: pa.Array) -> np.ndarray:
@@ -172,22 +173,25 @@ def _pairs_that_survive(pairs: DataFrame, signs: DataFrame, least: tuple[int, ..
         for batch in batches:
             if batch.num_rows:
                 every = np.arange(batch.num_rows)
-                keep = _survive(_signs(batch.column(2)), _signs(batch.column(3)), every, every, least)
+                keep, _ = _survive(_signs(batch.column(2)), _signs(batch.column(3)), every, every, least)
                 yield batch.select([0, 1]).take(pa.array(keep))
 
     return map_batches(rows.select("a", "b", "left", "right"), work, "a long, b long")
 
 
-def _pairs_across(members: DataFrame, least: tuple[int, ...]) -> DataFrame:
-    """Surviving pairs of ``members`` (key, node, component, sign) of one bucket, but different components."""
+def _pairs_across(members: DataFrame, least: tuple[int, ...], nearest: bool) -> DataFrame:
+    """Surviving pairs of ``members`` (key, node, component, sign) of one bucket, but different components.
+
+    With ``nearest``, a node gets only its most similar partner of each component and chunk.
+    """
     hub = F.min_by("component", F.xxhash64("component", "key"))
     sides = stored(members.groupBy("key").agg(hub.alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low < high").select("key", "main"), "mixed-buckets")
     open_ = stored(members.join(sides, "key").withColumn("rest", F.col("component") != F.col("main")).drop("main"), "open-members")
     sizes = stored(open_.groupBy("key", "rest").agg(F.ceil(F.count("*") / F.lit(float(CHUNK))).alias("chunks")), "open-sizes")
     chunk = F.pmod(F.xxhash64("node"), F.col("chunks"))
-    chunks = (open_.join(sizes, ["key", "rest"]).groupBy("key", "rest", chunk.alias("chunk"))
-              .agg(F.collect_list(F.struct("node", "component", "sign")).alias("rows")))
+    chunks = (open_.join(sizes, ["key", "rest"]).withColumn("chunk", chunk).repartition("key", "rest", "chunk")
+              .groupBy("key", "rest", "chunk").agg(F.collect_list(F.struct("node", "component", "sign")).alias("rows")))
     chunks = stored(chunks, "open-chunks")
     one, two = chunks.where("rest").alias("one"), chunks.alias("two")
     pairs = one.join(two, F.expr("one.key = two.key and (not two.rest or one.chunk <= two.chunk)"))
@@ -201,7 +205,11 @@ def _pairs_across(members: DataFrame, least: tuple[int, ...]) -> DataFrame:
             for at in range(batch.num_rows):
                 (a, group_a, sign_a), (b, group_b, sign_b) = arrays(batch.column(0), at), arrays(batch.column(1), at)
                 left, right = np.nonzero(group_a[:, None] != group_b)
-                keep = _survive(sign_a, sign_b, left, right, least)
+                keep, equal = _survive(sign_a, sign_b, left, right, least)
+                if nearest and len(keep):
+                    keep = keep[np.lexsort((-equal, group_b[right[keep]], left[keep]))]
+                    groups = np.stack([left[keep], group_b[right[keep]]])
+                    keep = keep[np.r_[True, (groups[:, 1:] != groups[:, :-1]).any(0)]]
                 x, y = a[left[keep]], b[right[keep]]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], names=["a", "b"])
 
@@ -256,11 +264,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
 
     to_hub = members.where("node != hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
     links = stored(_verified(stored(_pairs_that_survive(to_hub, in_buckets, least), "hub-pairs"), sets, percent), "hub-links")
-    joined = stored(connected_components(links), "hub-components")
-    grouped = members.drop("hub").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    across = stored(_pairs_across(grouped.join(in_buckets.select("node", "sign"), "node"), least), "cross-pairs")
-    more = stored(_verified(across, sets, percent), "cross-links")
-    components = stored(connected_components(links.unionByName(more)), "components")
+    components = stored(connected_components(links), "components")
+    for nearest in (True, False):
+        grouped = members.drop("hub").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        across = stored(_pairs_across(grouped.join(in_buckets.select("node", "sign"), "node"), least, nearest), "cross-pairs")
+        links = links.unionByName(stored(_verified(across, sets, percent), "cross-links"))
+        components = stored(connected_components(links), "components")
 
     labelled = nodes.select("node", "doc_id", "one", "two").join(components, "node", "left")
     labelled = stored(labelled.withColumn("component", F.coalesce("component", "node")), "labelled-sets")
