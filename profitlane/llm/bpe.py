@@ -19,6 +19,7 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -62,6 +63,8 @@ class BytePairs:
             self.ranks[vocab[left], vocab[right]] = len(self.merged)
             self.merged.append(vocab[left + right])
         plain = [b for i, b in self.bytes_of.items() if i not in self.special.values()]
+        #: Bytes of each token, by id.
+        self.sizes = np.array([len(self.bytes_of.get(i, b"")) for i in range(max(self.bytes_of) + 1)])
         #: Bytes that decide where the next token border lies.
         self.lookahead = max(map(len, plain))
         self.id_of = {b: i for i, b in self.bytes_of.items() if i not in self.special.values()}
@@ -175,6 +178,10 @@ class BytePairs:
 
     def encode(self, text: str) -> Iterator[bytes]:
         """Packed ids of the text, a window at a time."""
+        return (ids for ids, _ in self.windows(text))
+
+    def windows(self, text: str) -> Iterator[tuple[bytes, int]]:
+        """Packed ids and number of characters of each window."""
         start, known = 0, self._known.get
         while start < len(text):
             end = start + WINDOW_CHARS
@@ -187,7 +194,7 @@ class BytePairs:
                 end = border
             head, *rest = PIECE.split(text[start:end])
             pieces = [head, *[" " + piece for piece in rest]]
-            yield b"".join([known(piece) or self._piece(piece) for piece in pieces])
+            yield b"".join([known(piece) or self._piece(piece) for piece in pieces]), min(end, len(text)) - start
             start = end
 
     def decode(self, chunks: Iterable[bytes]) -> Iterator[str]:

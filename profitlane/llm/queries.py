@@ -10,7 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import block_names, bpe, minhash, pivotal_mix, string_kernel
+from . import (
+    block_names,
+    bpe,
+    cover_tree,
+    factorization,
+    minhash,
+    page_text,
+    pivotal_mix,
+    string_kernel,
+    surrogates,
+    token_spans,
+)
 from .tables import id_remainder, read_table
 
 
@@ -52,3 +63,33 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of texts that share at least 80 % of their four-word shingles."""
     return minhash.near_duplicates(read_table(spark, folder, "documents"), words=4)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every text; a fifth of the ids is held out of the fit."""
+    held_out = id_remainder(F.col("doc_id"), 5) == 0
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    model = factorization.train_toxicity_model(docs, labels)
+    return factorization.score_toxicity(docs.withColumn("held_out", held_out), model).drop("text")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of one label with a cosine of at least 0.93."""
+    return cover_tree.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every line of every text, from one encoding of the whole text."""
+    return token_spans.count_section_tokens(read_table(spark, folder, "documents"), byte_bpe_model())
+
+
+def main_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, and its length in characters."""
+    return page_text.extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text with its personal data replaced. The key comes from SURROGATE_KEY, if set."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, os.environ.get("SURROGATE_KEY", "demo key"))
