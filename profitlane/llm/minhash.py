@@ -7,9 +7,8 @@ the chosen miss probability, the pair is dropped. Survivors are verified on the
 
 Large groups are kept linear. Equal sets are one node. First each member of a bucket is
 compared with the bucket's hub only, which joins most of a group. Pairs inside one
-component can add nothing any more, so only pairs across components are compared then, in
-chunks of signatures: first each text's most similar partners are verified, which joins
-nearly all that can be joined, and then every pair that still spans two components.
+component can add nothing any more, so only pairs across components are compared then,
+chunk by chunk; none is skipped, and a chunk returns one link per text, not its pairs.
 """
 
 from __future__ import annotations
@@ -29,8 +28,8 @@ BANDS, ROWS = 25, 5
 HASHES = BANDS * ROWS
 #: Signature values looked at before each decision.
 BATCH = 25
-#: Members of a bucket that are compared as one block.
-CHUNK = 64
+#: Members of a bucket, and their shingles, that are compared as one block.
+CHUNK, CHUNK_SHINGLES = 64, 100_000
 #: Bytes of text that a worker turns into shingles at once (a longer text on its own).
 SLICE_BYTES = 1 << 20
 
@@ -179,43 +178,66 @@ def _pairs_that_survive(pairs: DataFrame, signs: DataFrame, least: tuple[int, ..
     return map_batches(rows.select("a", "b", "left", "right"), work, "a long, b long")
 
 
-def _pairs_across(members: DataFrame, least: tuple[int, ...], nearest: bool) -> DataFrame:
-    """Surviving pairs of ``members`` (key, node, component, sign) of one bucket, but different components.
+def _links_across(members: DataFrame, least: tuple[int, ...], percent: int) -> DataFrame:
+    """Links between ``members`` (key, node, component, sign, shingles) of one bucket, but different components.
 
-    With ``nearest``, a node gets only its most similar partner of each component and chunk.
+    Links inside a pair of chunks are reduced to one per node, towards the smallest node
+    that they reach.
     """
     hub = F.min_by("component", F.xxhash64("component", "key"))
-    sides = stored(members.groupBy("key").agg(hub.alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
-                   .where("low < high").select("key", "main"), "mixed-buckets")
-    open_ = stored(members.join(sides, "key").withColumn("rest", F.col("component") != F.col("main")).drop("main"), "open-members")
-    sizes = stored(open_.groupBy("key", "rest").agg(F.ceil(F.count("*") / F.lit(float(CHUNK))).alias("chunks")), "open-sizes")
-    chunk = F.pmod(F.xxhash64("node"), F.col("chunks"))
-    chunks = (open_.join(sizes, ["key", "rest"]).withColumn("chunk", chunk).repartition("key", "rest", "chunk")
-              .groupBy("key", "rest", "chunk").agg(F.collect_list(F.struct("node", "component", "sign")).alias("rows")))
-    chunks = stored(chunks, "open-chunks")
-    one, two = chunks.where("rest").alias("one"), chunks.alias("two")
-    pairs = one.join(two, F.expr("one.key = two.key and (not two.rest or one.chunk <= two.chunk)"))
-
-    def arrays(column: pa.ListArray, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        rows = column[at].values
-        return rows.field("node").to_numpy(), rows.field("component").to_numpy(), _signs(rows.field("sign"))
+    counts = members.withColumn("n", F.size("shingles")).groupBy("key", "component").agg(F.count("*").alias("nodes"), F.sum("n").alias("n"))
+    buckets = counts.groupBy("key").agg(hub.alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
+    buckets = stored(buckets.where("low < high").select("key", "main"), "mixed-buckets")
+    rest = F.col("component") != F.col("main")
+    chunks = F.ceil(F.greatest(F.sum("nodes") / F.lit(float(CHUNK)), F.sum("n") / F.lit(float(CHUNK_SHINGLES))))
+    sizes = stored(counts.join(buckets, "key").groupBy("key", "main", rest.alias("rest")).agg(chunks.alias("chunks")), "chunk-counts")
+    dealt = (members.join(sizes.select("key", "main", "rest", "chunks").alias("s"), "key").where(rest == F.col("rest"))
+             .withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks"))).repartition("key", "rest", "chunk"))
+    dealt = stored(dealt.groupBy("key", "rest", "chunk").agg(F.collect_list(F.struct("node", "component", "sign", "shingles")).alias("rows")), "chunks")
+    pairs = dealt.where("rest").alias("one").join(dealt.alias("two"), F.expr("one.key = two.key and (not two.rest or one.chunk <= two.chunk)"))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
-                (a, group_a, sign_a), (b, group_b, sign_b) = arrays(batch.column(0), at), arrays(batch.column(1), at)
-                left, right = np.nonzero(group_a[:, None] != group_b)
-                keep, equal = _survive(sign_a, sign_b, left, right, least)
-                if nearest and len(keep):
-                    keep = keep[np.lexsort((-equal, group_b[right[keep]], left[keep]))]
-                    groups = np.stack([left[keep], group_b[right[keep]]])
-                    keep = keep[np.r_[True, (groups[:, 1:] != groups[:, :-1]).any(0)]]
-                x, y = a[left[keep]], b[right[keep]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], names=["a", "b"])
+                yield _chunk_links(batch.column(0)[at].values, batch.column(1)[at].values, least, percent)
 
     return map_batches(pairs.select(F.col("one.rows").alias("one"), F.col("two.rows").alias("two")), work, "a long, b long").distinct()
 
 
+def _presence(rows: pa.StructArray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``wanted`` shingles each set holds, and the size of each set."""
+    sets = rows.field("shingles")
+    sizes, values = np.diff(sets.offsets.to_numpy()), sets.flatten().to_numpy()
+    at = np.minimum(np.searchsorted(wanted, values), max(0, len(wanted) - 1))
+    held = wanted[at] == values if len(wanted) else np.zeros(len(values), bool)
+    table = np.zeros((len(rows), len(wanted)), np.float32)
+    table[np.repeat(np.arange(len(rows)), sizes)[held], at[held]] = 1
+    return table, sizes
+
+
+def _chunk_links(one: pa.StructArray, two: pa.StructArray, least: tuple[int, ...], percent: int) -> pa.RecordBatch:
+    """Verified links between two chunks, reduced to (node, smallest node reached)."""
+    a, b = one.field("node").to_numpy(), two.field("node").to_numpy()
+    left, right = np.nonzero(one.field("component").to_numpy()[:, None] != two.field("component").to_numpy())
+    keep, _ = _survive(_signs(one.field("sign")), _signs(two.field("sign")), left, right, least)
+    left, right = left[keep], right[keep]
+    if len(left):
+        both = np.intersect1d(one.field("shingles").flatten().to_numpy(), two.field("shingles").flatten().to_numpy())
+        (held_a, size_a), (held_b, size_b) = _presence(one, both), _presence(two, both)
+        shared = np.rint(held_a @ held_b.T)[left, right].astype(int)
+        linked = 100 * shared >= percent * (size_a[left] + size_b[right] - shared)
+        left, right = left[linked], right[linked]
+    nodes, root = np.unique(np.r_[a[left], b[right]]), None
+    left, right, root = np.searchsorted(nodes, a[left]), np.searchsorted(nodes, b[right]), nodes.copy()
+    while True:
+        before = root.copy()
+        np.minimum.at(root, left, before[right])
+        np.minimum.at(root, right, before[left])
+        if (root == before).all():
+            break
+    return pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(root)], names=["a", "b"])
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Of the pairs (a, b), those whose full shingle sets reach the threshold."""
     side = lambda name, to: sets.select(F.col("node").alias(name), F.col("shingles").alias(to))
@@ -265,11 +287,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
     to_hub = members.where("node != hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
     links = stored(_verified(stored(_pairs_that_survive(to_hub, in_buckets, least), "hub-pairs"), sets, percent), "hub-links")
     components = stored(connected_components(links), "components")
-    for nearest in (True, False):
-        grouped = members.drop("hub").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        across = stored(_pairs_across(grouped.join(in_buckets.select("node", "sign"), "node"), least, nearest), "cross-pairs")
-        links = links.unionByName(stored(_verified(across, sets, percent), "cross-links"))
-        components = stored(connected_components(links), "components")
+    grouped = members.drop("hub").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = grouped.join(in_buckets.select("node", "sign"), "node").join(sets, "node")
+    links = links.unionByName(stored(_links_across(grouped, least, percent), "cross-links"))
+    components = stored(connected_components(links), "components")
 
     labelled = nodes.select("node", "doc_id", "one", "two").join(components, "node", "left")
     labelled = stored(labelled.withColumn("component", F.coalesce("component", "node")), "labelled-sets")
