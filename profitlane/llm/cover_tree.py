@@ -35,6 +35,7 @@ class CoverTree:
         self.unit, self.centre, self.radius, self.rows, self.children = unit, [], [], [], []
         if len(unit):
             self._ball(np.arange(len(unit)), 0, 2.0)
+        self.centres, self.radii = np.array(self.centre, int), np.array(self.radius)
 
     def _ball(self, rows: np.ndarray, centre: int, reach: float) -> int:
         away = np.linalg.norm(self.unit[rows] - self.unit[centre], axis=1)
@@ -55,19 +56,22 @@ class CoverTree:
         return at
 
     def close_to(self, other: CoverTree, distance: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Row sets of the two trees that may hold pairs within ``distance``."""
+        """Row sets of the two trees that may hold pairs within ``distance``.
+
+        The children of two open balls are tested against each other in one matrix product.
+        """
         open_ = [(0, 0)] if self.centre and other.centre else []
         while open_:
             a, b = open_.pop()
-            apart = np.linalg.norm(self.unit[self.centre[a]] - other.unit[other.centre[b]])
-            if apart > self.radius[a] + other.radius[b] + distance:
-                continue
-            if self.children[a] and (self.radius[a] >= other.radius[b] or not other.children[b]):
-                open_ += [(child, b) for child in self.children[a]]
-            elif other.children[b]:
-                open_ += [(a, child) for child in other.children[b]]
-            else:
-                yield self.rows[a], other.rows[b]
+            ours, theirs = self.children[a] or [a], other.children[b] or [b]
+            cosine = self.unit[self.centres[ours]] @ other.unit[other.centres[theirs]].T
+            reach = self.radii[ours][:, None] + other.radii[theirs] + distance
+            for i, j in zip(*np.nonzero(np.sqrt(np.maximum(0, 2 - 2 * cosine)) <= reach)):
+                x, y = ours[i], theirs[j]
+                if self.children[x] or other.children[y]:
+                    open_.append((x, y))
+                else:
+                    yield self.rows[x], other.rows[y]
 
 
 def _links(one: np.ndarray, two: np.ndarray, same: bool, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +80,7 @@ def _links(one: np.ndarray, two: np.ndarray, same: bool, threshold: float) -> tu
     first = CoverTree(one / size_one[:, None])
     second = first if same else CoverTree(two / size_two[:, None])
     left, right = [np.zeros(0, int)], [np.zeros(0, int)]
-    for a, b in first.close_to(second, np.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-9):
+    for a, b in first.close_to(second, np.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-6):
         i, j = np.nonzero(one[a] @ two[b].T / (size_one[a][:, None] * size_two[b]) >= threshold)
         left.append(a[i])
         right.append(b[j])
