@@ -305,7 +305,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: float = 1e-5) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, with its own columns.
 
-    Documents without doc_id stay unless their group has a document with one.
+    Rows without doc_id stay, as nothing can name them; rows that repeat a doc_id share
+    its fate.
     """
     gone = stored(near_duplicates(docs, words, percent, miss).where("not kept").select(F.col("doc_id").alias("__id")).distinct(), "near-copies")
-    return docs.join(gone, docs["doc_id"].cast("long").eqNullSafe(F.col("__id")), "left_anti")
+    return docs.join(gone, docs["doc_id"].cast("long") == F.col("__id"), "left_anti")
