@@ -158,8 +158,7 @@ def qa_sku_name_variants(lines: DataFrame) -> DataFrame:
     out = per_name.groupBy("sku").agg(
         F.count(F.when(named, 1)).alias("names"),
         F.sum("_n").alias("lines"),
-        F.min_by(F.when(named, F.col("product_name")),
-                 F.struct(F.when(named, -F.col("_n")), F.col("product_name"))).alias("top_name"),
+        F.min_by("product_name", F.when(named, F.struct(-F.col("_n"), F.col("product_name")))).alias("top_name"),
     )
     return out.filter(F.col("names") >= 2).select("sku", "names", F.col("lines").cast("bigint"), "top_name")
 

@@ -210,14 +210,13 @@ def ingest_shipping(exports: DataFrame, target: DataFrame | None = None) -> Data
     ``exported_at`` of the latest export holding the hash.
     """
     rows = ledger_rows(exports).filter(~F.col("_blank"))
-    # Rows sharing a fingerprint hold the same cleaned text, so grouping by
-    # the fingerprint together with the fields keeps one row per fingerprint
-    # while the aggregation stays a partial hash aggregation (a pick over a
-    # struct of strings would need a sort-based one).
-    batch = (rows.groupBy("row_hash", *LEDGER_COLUMNS)
-             .agg(F.max("exported_at").alias("ingested_at"))
+    # Cells that hold the fingerprint's separator can give two different rows one
+    # fingerprint; all fields then come from the row that arrived first. Each field is
+    # picked on its own, so a reader's unused columns never reach the shuffle.
+    arrival = F.shiftleft(F.col("export_id"), 31) + F.col("row_no")
+    batch = (type_ledger(rows).withColumn("_arrival", arrival).groupBy("row_hash")
+             .agg(*[F.min_by(c, "_arrival").alias(c) for c in LEDGER_COLUMNS], F.max("exported_at").alias("ingested_at"))
              .select(*LEDGER_COLUMNS, "ingested_at", "row_hash"))
-    batch = type_ledger(batch)
     if target is None:
         return batch
     return insert_or_touch(target.select(*LEDGER_RAW_SCHEMA.fieldNames()), batch, ["row_hash"],

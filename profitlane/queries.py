@@ -37,6 +37,14 @@ def _store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, work_dir(spark, label))
 
 
+def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write a table in full, publish it under its name, and return the stored rows."""
+    store = _store(spark, name)
+    path = store.write(name, df)
+    store.publish(name)
+    return spark.read.parquet(path)
+
+
 # ------------------------------------------------------------ raw tables
 
 def ingest_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,23 +71,28 @@ def ingest_shipping(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------- clean tables
 
 def fx_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warehouse(spark, tables_dir).fx_monthly
+    """One row per month with its EUR to PLN rate, as a stored table."""
+    return _written(spark, "fx_monthly", warehouse(spark, tables_dir).fx_monthly)
 
 
 def fx_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warehouse(spark, tables_dir).fx_daily
+    """Each month's usable rate for every day of it, as a stored table."""
+    return _written(spark, "fx_daily", warehouse(spark, tables_dir).fx_daily)
 
 
 def products_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warehouse(spark, tables_dir).products
+    """One row per SKU with its unit cost, as a stored table."""
+    return _written(spark, "products_clean", warehouse(spark, tables_dir).products)
 
 
 def ads_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warehouse(spark, tables_dir).ads_clean
+    """One typed row per ad day, as a stored table."""
+    return _written(spark, "ads_clean", warehouse(spark, tables_dir).ads_clean)
 
 
 def shipping_by_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warehouse(spark, tables_dir).shipping_by_order
+    """Label spend per order, as a stored table."""
+    return _written(spark, "shipping_by_order", warehouse(spark, tables_dir).shipping_by_order)
 
 
 def refresh_clean_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,8 +127,8 @@ def labels_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_finance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily profit and loss per sales day."""
-    return warehouse(spark, tables_dir).daily_finance
+    """Daily profit and loss per sales day, published as ``daily_finance``."""
+    return _written(spark, "daily_finance", warehouse(spark, tables_dir).daily_finance)
 
 
 def product_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +136,8 @@ def product_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_profit_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warehouse(spark, tables_dir).product_profit_daily
+    """Profit per product and day, published as ``product_profit_daily``."""
+    return _written(spark, "product_profit_daily", warehouse(spark, tables_dir).product_profit_daily)
 
 
 def latest_sales_month(wh: Warehouse) -> dt.date:

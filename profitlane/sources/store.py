@@ -1,7 +1,7 @@
 """Versioned Parquet tables with whole-table replacement.
 
 A table lives in ``<root>/<name>/`` as numbered version directories
-``v_<number>_<attempt>``. A write goes to a new version directory and becomes visible
+``v_<number>_<attempt>``, with ``_<key>`` added if the writer names one. A write goes to a new version directory and becomes visible
 only once Spark's job commit has written ``_SUCCESS`` there; readers always
 take the newest committed version. So a reader sees the old or the new
 table, never a mix, a failed write leaves the previous version current, and
@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_VERSION = re.compile(r"^v_(\d{12})_([0-9a-f]{8})$")
+_VERSION = re.compile(r"^v_(\d{12})_([0-9a-f]{8})(?:_([0-9a-f]{16}))?$")
 
 
 class TableStore:
@@ -59,17 +59,16 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
 
-    def version_committed(self, name: str, number: int) -> bool:
-        return any(n == number and ok for n, _, ok in self.versions(name))
-
-    def committed_path(self, name: str, number: int) -> str | None:
-        paths = [path for n, path, ok in self.versions(name) if n == number and ok]
+    def written_for(self, name: str, key: str) -> str | None:
+        """The committed version that an earlier write with ``key`` made, if any."""
+        paths = [path for _, path, ok in self.versions(name) if ok and path.endswith(f"_{key}")]
         return paths[-1] if paths else None
 
-    def current_before(self, name: str, number: int) -> str | None:
-        """Newest committed version numbered below ``number``."""
-        committed = [path for n, path, ok in self.versions(name) if ok and n < number]
-        return committed[-1] if committed else None
+    def previous(self, name: str, path: str) -> str | None:
+        """The committed version that was current before the one at ``path``."""
+        committed = [p for _, p, ok in self.versions(name) if ok]
+        at = committed.index(path)
+        return committed[at - 1] if at else None
 
     def read(self, name: str, schema: StructType | None = None, path: str | None = None) -> DataFrame | None:
         """The current version; an empty frame of ``schema`` if there is none."""
@@ -87,23 +86,20 @@ class TableStore:
             return cur
         return self.write(name, self.spark.createDataFrame([], schema))
 
-    def write(self, name: str, df: DataFrame, number: int | None = None,
-              partition_by: Sequence[str] = ()) -> str:
+    def write(self, name: str, df: DataFrame, key: str | None = None, partition_by: Sequence[str] = ()) -> str:
         """Write ``df`` as a new version and return its path.
 
-        With an explicit ``number`` (for example a streaming batch id) the
-        write is idempotent: an already committed version is returned as it
-        is. Every attempt writes to a fresh directory, so an interrupted
+        A write with a ``key`` (16 hexadecimal digits that name one piece of work, such as a
+        batch of one stream) happens once: a version already committed for the key is
+        returned as it is. Every attempt writes to a fresh directory, so an interrupted
         attempt is never overwritten, only superseded.
         """
+        done = self.written_for(name, key) if key else None
+        if done is not None:
+            return done
         existing = self.versions(name)
-        if number is None:
-            number = (existing[-1][0] + 1) if existing else 1
-        else:
-            done = self.committed_path(name, number)
-            if done is not None:
-                return done
-        path = f"{self.table_dir(name)}/v_{number:012d}_{uuid.uuid4().hex[:8]}"
+        number = (existing[-1][0] + 1) if existing else 1
+        path = f"{self.table_dir(name)}/v_{number:012d}_{uuid.uuid4().hex[:8]}{f'_{key}' if key else ''}"
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
