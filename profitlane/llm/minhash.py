@@ -149,14 +149,14 @@ def least_agreements(threshold: float, miss: float) -> tuple[int, ...]:
     return tuple(least)
 
 
-def _survive(one: np.ndarray, two: np.ndarray, left: np.ndarray, right: np.ndarray, least: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Indexes and equal values of the pairs (one[left], two[right]) that pass every batch."""
+def _survive(one: np.ndarray, two: np.ndarray, left: np.ndarray, right: np.ndarray, least: tuple[int, ...]) -> np.ndarray:
+    """Indexes of the pairs (one[left], two[right]) that pass every batch."""
     alive, equal = np.arange(len(left)), np.zeros(len(left), int)
     for k, fewest in enumerate(least):
         part = slice(k * BATCH, (k + 1) * BATCH)
         equal = equal + (one[left[alive], part] == two[right[alive], part]).sum(1)
         alive, equal = alive[equal >= fewest], equal[equal >= fewest]
-    return alive, equal
+    return alive
 
 
 def _signs(column: pa.Array) -> np.ndarray:
@@ -172,36 +172,69 @@ def _pairs_that_survive(pairs: DataFrame, signs: DataFrame, least: tuple[int, ..
         for batch in batches:
             if batch.num_rows:
                 every = np.arange(batch.num_rows)
-                keep, _ = _survive(_signs(batch.column(2)), _signs(batch.column(3)), every, every, least)
+                keep = _survive(_signs(batch.column(2)), _signs(batch.column(3)), every, every, least)
                 yield batch.select([0, 1]).take(pa.array(keep))
 
     return map_batches(rows.select("a", "b", "left", "right"), work, "a long, b long")
 
 
-def _links_across(members: DataFrame, least: tuple[int, ...], percent: int) -> DataFrame:
-    """Links between ``members`` (key, node, component, sign, shingles) of one bucket, but different components.
+def _chunk_pairs(members: DataFrame, sets: DataFrame | None = None) -> DataFrame:
+    """Pairs of chunks (key, one, two) that cover all pairs of ``members`` across components.
 
-    Links inside a pair of chunks are reduced to one per node, towards the smallest node
-    that they reach.
+    ``members`` (key, node, component, sign, n) of a bucket are split into its main component
+    and the rest, and both into chunks; two chunks of the main component need no comparison.
+    ``sets`` adds the full shingle sets to the members.
     """
-    hub = F.min_by("component", F.xxhash64("component", "key"))
-    counts = members.withColumn("n", F.size("shingles")).groupBy("key", "component").agg(F.count("*").alias("nodes"), F.sum("n").alias("n"))
-    buckets = counts.groupBy("key").agg(hub.alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
+    counts = members.groupBy("key", "component").agg(F.count("*").alias("nodes"), F.sum("n").alias("n"))
+    buckets = counts.groupBy("key").agg(F.min_by("component", F.xxhash64("component", "key")).alias("main"),
+                                        F.min("component").alias("low"), F.max("component").alias("high"))
     buckets = stored(buckets.where("low < high").select("key", "main"), "mixed-buckets")
     rest = F.col("component") != F.col("main")
     chunks = F.ceil(F.greatest(F.sum("nodes") / F.lit(float(CHUNK)), F.sum("n") / F.lit(float(CHUNK_SHINGLES))))
     sizes = stored(counts.join(buckets, "key").groupBy("key", "main", rest.alias("rest")).agg(chunks.alias("chunks")), "chunk-counts")
-    dealt = (members.join(sizes.select("key", "main", "rest", "chunks").alias("s"), "key").where(rest == F.col("rest"))
-             .withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks"))).repartition("key", "rest", "chunk"))
-    dealt = stored(dealt.groupBy("key", "rest", "chunk").agg(F.collect_list(F.struct("node", "component", "sign", "shingles")).alias("rows")), "chunks")
-    pairs = dealt.where("rest").alias("one").join(dealt.alias("two"), F.expr("one.key = two.key and (not two.rest or one.chunk <= two.chunk)"))
+    dealt = (members.join(sizes, "key").where(rest == F.col("rest"))
+             .select("key", "rest", F.pmod(F.xxhash64("node"), F.col("chunks")).alias("chunk"), "node", "component", "sign"))
+    fields = ["node", "component", "sign"]
+    if sets is not None:
+        dealt, fields = dealt.join(sets, "node"), [*fields, "shingles"]
+    dealt = dealt.repartition("key", "rest", "chunk").groupBy("key", "rest", "chunk").agg(F.collect_list(F.struct(*fields)).alias("rows"))
+    dealt = stored(dealt, "chunks")
+    # Few bytes, but much work for each: a fixed number of partitions keeps all cores busy.
+    spread = dealt.repartition(int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key")
+    pairs = spread.where("rest").alias("one").join(spread.alias("two"), F.expr("one.key = two.key and (not two.rest or one.chunk <= two.chunk)"))
+    return pairs.select("one.key", F.col("one.rows").alias("one"), F.col("two.rows").alias("two"))
+
+
+def _links_across(members: DataFrame, sets: DataFrame, least: tuple[int, ...], percent: int) -> DataFrame:
+    """Links (a, b) between ``members`` (key, node, component, sign, n) of one bucket, but different components.
+
+    A first pass over the signatures finds the members with any surviving pair; only for
+    those are full sets brought together and pairs verified.
+    """
+    def survivors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                one, two = batch.column(1)[at].values, batch.column(2)[at].values
+                left, right = _surviving(one, two, least)
+                nodes = np.union1d(one.field("node").to_numpy()[left], two.field("node").to_numpy()[right])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(nodes), batch.column(0)[at].as_py(), np.int64)), pa.array(nodes)], names=["key", "node"])
+
+    open_ = stored(map_batches(_chunk_pairs(members), survivors, "key long, node long").distinct(), "open-members")
+    pairs = _chunk_pairs(stored(members.join(open_, ["key", "node"]), "survivors"), sets)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
                 yield _chunk_links(batch.column(0)[at].values, batch.column(1)[at].values, least, percent)
 
-    return map_batches(pairs.select(F.col("one.rows").alias("one"), F.col("two.rows").alias("two")), work, "a long, b long").distinct()
+    return map_batches(pairs.select("one", "two"), work, "a long, b long").distinct()
+
+
+def _surviving(one: pa.StructArray, two: pa.StructArray, least: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of the pairs of different components that the signatures don't rule out."""
+    left, right = np.nonzero(one.field("component").to_numpy()[:, None] != two.field("component").to_numpy())
+    keep = _survive(_signs(one.field("sign")), _signs(two.field("sign")), left, right, least)
+    return left[keep], right[keep]
 
 
 def _presence(rows: pa.StructArray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -218,9 +251,7 @@ def _presence(rows: pa.StructArray, wanted: np.ndarray) -> tuple[np.ndarray, np.
 def _chunk_links(one: pa.StructArray, two: pa.StructArray, least: tuple[int, ...], percent: int) -> pa.RecordBatch:
     """Verified links between two chunks, reduced to (node, smallest node reached)."""
     a, b = one.field("node").to_numpy(), two.field("node").to_numpy()
-    left, right = np.nonzero(one.field("component").to_numpy()[:, None] != two.field("component").to_numpy())
-    keep, _ = _survive(_signs(one.field("sign")), _signs(two.field("sign")), left, right, least)
-    left, right = left[keep], right[keep]
+    left, right = _surviving(one, two, least)
     if len(left):
         both = np.intersect1d(one.field("shingles").flatten().to_numpy(), two.field("shingles").flatten().to_numpy())
         (held_a, size_a), (held_b, size_b) = _presence(one, both), _presence(two, both)
@@ -276,7 +307,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
     least = least_agreements(percent / 100, miss)
     rows = stored(_sketches(docs, words), "sketches")
     same_set = rows.where("n_shingles > 0").groupBy("one", "two").agg(
-        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("sign").alias("sign"))
+        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("sign").alias("sign"),
+        F.first("n_shingles").alias("n"))
     nodes = stored(same_set.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
     keyed = nodes.select("node", F.explode("bands").alias("key"))
     hubs = keyed.groupBy("key").agg(F.min_by("node", F.xxhash64("node", "key")).alias("hub"), F.count("*").alias("n"))
@@ -288,8 +320,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
     links = stored(_verified(stored(_pairs_that_survive(to_hub, in_buckets, least), "hub-pairs"), sets, percent), "hub-links")
     components = stored(connected_components(links), "components")
     grouped = members.drop("hub").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    grouped = grouped.join(in_buckets.select("node", "sign"), "node").join(sets, "node")
-    links = links.unionByName(stored(_links_across(grouped, least, percent), "cross-links"))
+    grouped = stored(grouped.join(in_buckets.select("node", "sign", "n"), "node"), "grouped-members")
+    links = links.unionByName(stored(_links_across(grouped, sets, least, percent), "cross-links"))
     components = stored(connected_components(links), "components")
 
     labelled = nodes.select("node", "doc_id", "one", "two").join(components, "node", "left")
