@@ -76,13 +76,18 @@ class BytePairs:
     def _merge(self, word: bytes) -> list[int]:
         """Tokens of a whole word: join the earliest merge of the list until none applies."""
         ids, rank, none = [self.byte_ids[b] for b in word], self.ranks.get, len(self.merged)
-        while len(ids) > 1:
-            found = [rank(pair, none) for pair in zip(ids, ids[1:])]
+        found = [rank(pair, none) for pair in zip(ids, ids[1:])]
+        while found:
             first = min(found)
             if first == none:
                 break
             at = found.index(first)
             ids[at:at + 2] = [self.merged[first]]
+            del found[at]
+            if at:
+                found[at - 1] = rank((ids[at - 1], ids[at]), none)
+            if at < len(found):
+                found[at] = rank((ids[at], ids[at + 1]), none)
         return ids
 
     def _adjacent(self, left: int, right: int) -> bool:
