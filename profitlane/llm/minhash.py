@@ -8,7 +8,9 @@ the chosen miss probability, the pair is dropped. Survivors are verified on the
 Large groups are kept linear. Equal sets are one node. First each member of a bucket is
 compared with the bucket's hub only, which joins most of a group. Pairs inside one
 component can add nothing any more, so only pairs across components are compared then,
-in chunks of signatures; none is skipped.
+in chunks; none is skipped. There, many pairs lie just below the threshold, so they are
+compared by a long sketch that keeps a single bit of each of its hash functions: it tells
+such pairs apart far better than a signature of the same size.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ BANDS, ROWS = 25, 5
 HASHES = BANDS * ROWS
 #: Signature values looked at before each decision.
 BATCH = 25
+#: Hash functions of the long sketch, one bit each, and those looked at before each decision.
+BITS, BIT_BATCH = 2048, 256
 #: Members of a bucket that are compared as one block.
 CHUNK = 64
 #: Bytes of text that a worker turns into shingles at once (a longer text on its own).
@@ -41,6 +45,8 @@ _BACK = pow(_BASE, -1, 2**64)
 _TIMES = _random.integers(0, 2**32, HASHES, np.uint32) | np.uint32(1)
 _PLUS = _random.integers(0, 2**32, HASHES, np.uint32)
 _POSITIONS = _random.integers(0, 2**64, 64, np.uint64) | np.uint64(1)
+_BIT_TIMES = _random.integers(0, 2**32, BITS, np.uint32) | np.uint32(1)
+_BIT_PLUS = _random.integers(0, 2**32, BITS, np.uint32)
 
 
 @lru_cache(maxsize=2)
@@ -96,14 +102,21 @@ def _slice_sets(raw: list[bytes], words: int) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
-def _signature(shingles: np.ndarray) -> np.ndarray:
+def _signature(shingles: np.ndarray, times: np.ndarray, plus: np.ndarray) -> np.ndarray:
     """Smallest value of each hash function over the set."""
-    low, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(HASHES, 0xFFFFFFFF, np.uint32)
-    for at in range(0, len(low), 1024):
-        np.minimum(least, (low[at:at + 1024, None] * _TIMES + _PLUS).min(0), out=least)
+    low, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(len(times), 0xFFFFFFFF, np.uint32)
+    step = (1 << 17) // len(times)
+    for at in range(0, len(low), step):
+        np.minimum(least, (low[at:at + step, None] * times + plus).min(0), out=least)
     return least
 
 
+def _bit_sketch(shingles: np.ndarray) -> bytes:
+    """One bit of the smallest value of each of ``BITS`` hash functions."""
+    values = _signature(shingles, _BIT_TIMES, _BIT_PLUS)
+    return np.packbits((values * np.uint32(0x85EBCA77)) >> np.uint32(31)).tobytes()
+
+
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
     """Per row: doc_id, n_shingles, the set's 128-bit identity (one, two), band keys and signature."""
 
@@ -114,7 +127,7 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
                 sizes.append(len(shingles))
                 ones.append(shingles.sum(dtype=np.uint64))
                 twos.append(_mix(shingles ^ np.uint64(_BASE)).sum(dtype=np.uint64))
-                values = _signature(shingles)
+                values = _signature(shingles, _TIMES, _PLUS)
                 wide = values.astype(np.uint64).reshape(BANDS, ROWS)
                 bands.append(_mix((wide * _POSITIONS[:ROWS]).sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64) * np.uint64(_BASE)))
                 signs.append(((values * np.uint32(0x85EBCA77)) >> np.uint32(24)).astype(np.uint8).tobytes())
@@ -129,17 +142,16 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
 
 
 @lru_cache(maxsize=8)
-def least_agreements(threshold: float, miss: float) -> tuple[int, ...]:
+def least_agreements(threshold: float, miss: float, values: int = HASHES, batch: int = BATCH, chance: float = 1 / 256) -> tuple[int, ...]:
     """Fewest equal values after each batch with which a pair goes on.
 
-    With a uniform prior, the posterior of the agreement rate after k of n equal values is
-    a beta distribution; a pair ends once the rate of a pair at the threshold, or a higher
-    one, has a probability below ``miss``. Signatures keep one byte per value, so unequal
-    values agree once in 256.
+    The prior of the similarity is uniform, and the values of a pair agree at the rate of
+    its similarity, or by ``chance`` (once in 256 for the bytes of a signature). A pair
+    ends once a similarity at or above the threshold has a posterior below ``miss``.
     """
-    rate = np.linspace(0, 1, 20_001)[1:-1]
-    high, least = rate >= threshold + (1 - threshold) / 256, []
-    for n in range(BATCH, HASHES + 1, BATCH):
+    similarity = np.linspace(0, 1, 20_001)[1:-1]
+    rate, high, least = similarity + (1 - similarity) * chance, similarity >= threshold, []
+    for n in range(batch, values + 1, batch):
         for k in range(n + 1):
             chance = k * np.log(rate) + (n - k) * np.log1p(-rate)
             chance = np.exp(chance - chance.max())
@@ -149,18 +161,29 @@ def least_agreements(threshold: float, miss: float) -> tuple[int, ...]:
     return tuple(least)
 
 
-def _survive(one: np.ndarray, two: np.ndarray, left: np.ndarray, right: np.ndarray, least: tuple[int, ...]) -> np.ndarray:
-    """Indexes of the pairs (one[left], two[right]) that pass every batch."""
-    alive, equal = np.arange(len(left)), np.zeros(len(left), int)
+def _survive(one: np.ndarray, two: np.ndarray, least: tuple[int, ...]) -> np.ndarray:
+    """Indexes of the rows whose signatures pass every batch."""
+    alive, equal = np.arange(len(one)), np.zeros(len(one), int)
     for k, fewest in enumerate(least):
         part = slice(k * BATCH, (k + 1) * BATCH)
-        equal = equal + (one[left[alive], part] == two[right[alive], part]).sum(1)
+        equal = equal + (one[alive, part] == two[alive, part]).sum(1)
         alive, equal = alive[equal >= fewest], equal[equal >= fewest]
     return alive
 
 
-def _signs(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, HASHES)
+def _bits_survive(one: np.ndarray, two: np.ndarray, left: np.ndarray, right: np.ndarray, least: tuple[int, ...]) -> np.ndarray:
+    """Indexes of the pairs (one[left], two[right]) of long sketches that pass every batch."""
+    alive, equal, width = np.arange(len(left)), np.zeros(len(left), int), BIT_BATCH // 64
+    for k, fewest in enumerate(least):
+        part = slice(k * width, (k + 1) * width)
+        unequal = np.bitwise_count(one[:, part][left[alive]] ^ two[:, part][right[alive]]).sum(1, dtype=int)
+        equal = equal + BIT_BATCH - unequal
+        alive, equal = alive[equal >= fewest], equal[equal >= fewest]
+    return alive
+
+
+def _matrix(column: pa.Array, kind: type, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(-1, width)
 
 
 def _pairs_that_survive(pairs: DataFrame, signs: DataFrame, least: tuple[int, ...]) -> DataFrame:
@@ -171,15 +194,17 @@ def _pairs_that_survive(pairs: DataFrame, signs: DataFrame, least: tuple[int, ..
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                every = np.arange(batch.num_rows)
-                keep = _survive(_signs(batch.column(2)), _signs(batch.column(3)), every, every, least)
+                keep = _survive(*(_matrix(batch.column(at), np.uint8, HASHES) for at in (2, 3)), least)
                 yield batch.select([0, 1]).take(pa.array(keep))
 
     return map_batches(rows.select("a", "b", "left", "right"), work, "a long, b long")
 
 
 def _pairs_across(members: DataFrame, least: tuple[int, ...]) -> DataFrame:
-    """Surviving pairs of ``members`` (key, node, component, sign) of one bucket, but different components."""
+    """Surviving pairs of ``members`` (key, node, component, bands, bits) of one bucket, but different components.
+
+    A pair that shares several buckets comes out of the first of them only.
+    """
     hub = F.min_by("component", F.xxhash64("component", "key"))
     sides = stored(members.groupBy("key").agg(hub.alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low < high").select("key", "main"), "mixed-buckets")
@@ -187,25 +212,30 @@ def _pairs_across(members: DataFrame, least: tuple[int, ...]) -> DataFrame:
     sizes = stored(open_.groupBy("key", "rest").agg(F.ceil(F.count("*") / F.lit(float(CHUNK))).alias("chunks")), "open-sizes")
     chunk = F.pmod(F.xxhash64("node"), F.col("chunks"))
     chunks = (open_.join(sizes, ["key", "rest"]).withColumn("chunk", chunk).repartition("key", "rest", "chunk")
-              .groupBy("key", "rest", "chunk").agg(F.collect_list(F.struct("node", "component", "sign")).alias("rows")))
+              .groupBy("key", "rest", "chunk").agg(F.collect_list(F.struct("node", "component", "bands", "bits")).alias("rows")))
     chunks = stored(chunks, "open-chunks")
     one, two = chunks.where("rest").alias("one"), chunks.alias("two")
     pairs = one.join(two, F.expr("one.key = two.key and (not two.rest or one.chunk <= two.chunk)"))
 
-    def arrays(column: pa.ListArray, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def arrays(column: pa.ListArray, at: int) -> tuple[np.ndarray, ...]:
         rows = column[at].values
-        return rows.field("node").to_numpy(), rows.field("component").to_numpy(), _signs(rows.field("sign"))
+        bands = rows.field("bands").flatten().to_numpy().reshape(-1, BANDS)
+        return rows.field("node").to_numpy(), rows.field("component").to_numpy(), bands, _matrix(rows.field("bits"), np.uint64, BITS // 64)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
-                (a, group_a, sign_a), (b, group_b, sign_b) = arrays(batch.column(0), at), arrays(batch.column(1), at)
-                left, right = np.nonzero(group_a[:, None] != group_b)
-                keep = _survive(sign_a, sign_b, left, right, least)
-                x, y = a[left[keep]], b[right[keep]]
+                (a, group_a, bands_a, bits_a), (b, group_b, bands_b, bits_b) = arrays(batch.column(1), at), arrays(batch.column(2), at)
+                differ = group_a[:, None] != group_b
+                left, right = np.nonzero(np.triu(differ) if np.array_equal(a, b) else differ)
+                keep = _bits_survive(bits_a, bits_b, left, right, least)
+                left, right = left[keep], right[keep]
+                shared = (bands_a[left] == bands_b[right]).argmax(1)
+                here = bands_a[left, shared] == batch.column(0)[at].as_py()
+                x, y = a[left[here]], b[right[here]]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], names=["a", "b"])
 
-    return map_batches(pairs.select(F.col("one.rows").alias("one"), F.col("two.rows").alias("two")), work, "a long, b long").distinct()
+    return map_batches(pairs.select("one.key", F.col("one.rows").alias("one"), F.col("two.rows").alias("two")), work, "a long, b long")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -217,7 +247,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """(node, shingles) of ``nodes``, computed from the text of one of their documents."""
+    """(node, shingles, bits) of ``nodes``, computed from the text of one of their documents."""
     wanted = nodes.select(F.col("doc_id").alias("id"), "node", "one", "two")
     rows = docs.join(wanted, docs["doc_id"].cast("long").eqNullSafe(F.col("id"))).select("node", "text", "one", "two")
 
@@ -228,9 +258,10 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
             ends = np.cumsum([0, *map(len, sets)])
             values = pa.array(np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64))
             made = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
-            yield pa.RecordBatch.from_arrays([batch.column(0), made], names=["node", "shingles"]).filter(pa.array(same, pa.bool_()))
+            bits = pa.array([_bit_sketch(x) for x in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), made, bits], names=["node", "shingles", "bits"]).filter(pa.array(same, pa.bool_()))
 
-    return map_batches(rows, work, "node long, shingles array<long>")
+    return map_batches(rows, work, "node long, shingles array<long>, bits binary")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: float = 1e-5) -> DataFrame:
@@ -251,14 +282,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
     keyed = nodes.select("node", F.explode("bands").alias("key"))
     hubs = keyed.groupBy("key").agg(F.min_by("node", F.xxhash64("node", "key")).alias("hub"), F.count("*").alias("n"))
     members = stored(keyed.join(stored(hubs.where("n > 1").select("key", "hub"), "buckets"), "key"), "bucket-members")
-    in_buckets = stored(nodes.drop("bands").join(members.select("node").distinct(), "node"), "candidates")
+    in_buckets = stored(nodes.join(members.select("node").distinct(), "node"), "candidates")
     sets = stored(_full_sets(docs, in_buckets, words).dropDuplicates(["node"]), "candidate-sets")
 
     to_hub = members.where("node != hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
     links = stored(_verified(stored(_pairs_that_survive(to_hub, in_buckets, least), "hub-pairs"), sets, percent), "hub-links")
     joined = stored(connected_components(links), "hub-components")
     grouped = members.drop("hub").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    across = stored(_pairs_across(grouped.join(in_buckets.select("node", "sign"), "node"), least), "cross-pairs")
+    least_bits = least_agreements(percent / 100, miss, BITS, BIT_BATCH, 1 / 2)
+    across = stored(_pairs_across(grouped.join(in_buckets.select("node", "bands"), "node").join(sets.select("node", "bits"), "node"), least_bits), "cross-pairs")
     more = stored(_verified(across, sets, percent), "cross-links")
     components = stored(connected_components(links.unionByName(more)), "components")
 
