@@ -1,55 +1 @@
 """Column expressions: cell cleaning, locale parsing and fingerprints."""
-
-from profitlane.functions.cells import (
-    all_null,
-    canonical_name,
-    canonical_names,
-    canonicalize_columns,
-    clean_cells,
-    clean_text,
-    integer_or_null,
-    is_digits_text,
-    is_minus_integer_text,
-    is_signed_integer_text,
-    select_by_letters,
-)
-from profitlane.functions.fingerprint import row_fingerprint
-from profitlane.functions.parsing import (
-    MONEY,
-    POLISH_MONTH_TOKENS,
-    RATE,
-    parse_decimal_comma,
-    parse_iso_date,
-    parse_iso_timestamp,
-    parse_money,
-    parse_month_start,
-    parse_polish_date,
-    safe_ratio,
-    z,
-)
-
-__all__ = [
-    "MONEY",
-    "POLISH_MONTH_TOKENS",
-    "RATE",
-    "all_null",
-    "canonical_name",
-    "canonical_names",
-    "canonicalize_columns",
-    "clean_cells",
-    "clean_text",
-    "integer_or_null",
-    "is_digits_text",
-    "is_minus_integer_text",
-    "is_signed_integer_text",
-    "parse_decimal_comma",
-    "parse_iso_date",
-    "parse_iso_timestamp",
-    "parse_money",
-    "parse_month_start",
-    "parse_polish_date",
-    "row_fingerprint",
-    "safe_ratio",
-    "select_by_letters",
-    "z",
-]

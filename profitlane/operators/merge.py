@@ -62,4 +62,4 @@ def match_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     """Semi or anti join on keys with NULL equal to NULL."""
     r = right.select(*[F.col(k).alias("_r_" + k) for k in keys])
     cond = [left[k].eqNullSafe(r["_r_" + k]) for k in keys]
-    return left.join(F.broadcast(r) if how in ("left_semi", "left_anti") and False else r, cond, how)
+    return left.join(r, cond, how)

@@ -12,7 +12,7 @@ from profitlane.operators.calendar import attach_monthly_rate, month_start
 from profitlane.operators.ranking import top_k, top_k_per_group
 from profitlane.plans.clean import LOST_DECIMAL_HIGH, LOST_DECIMAL_LOW, RATE, repair_lost_decimals
 from profitlane.plans import marts
-from profitlane.plans.marts import AMOUNT, DAILY_FINANCE_COLUMNS
+from profitlane.plans.marts import AMOUNT
 
 RETURN_LABEL_TYPE = "Shipping label for return purchase"
 ORDER_PAYMENT_TYPE = "Order Payment"
@@ -301,10 +301,6 @@ def top_products_overall(pp: DataFrame, k: int = 20) -> DataFrame:
                          "products_sold")
 
 
-def daily_finance_columns(df: DataFrame) -> DataFrame:
-    return df.select(*DAILY_FINANCE_COLUMNS)
-
-
 # ------------------------------------------------------ SQL statements for the tests
 # DuckDB SQL stating some reports over the warehouse SQL of the marts module,
 # used by the tests as an independent statement of the results.

@@ -8,7 +8,6 @@ stamped with its ``exported_at`` (UTC) and each row with its 1-based
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from profitlane.functions.cells import select_by_letters
@@ -56,7 +55,6 @@ LEDGER_BIGINT_COLUMNS = (
     "service_fee_tax_incl", "platform_incentive", "subtotal", "shipping",
     "platform_incentive_shipping", "product_tax", "shipping_tax", "others", "total",
 )
-LEDGER_AMOUNT_COLUMNS = LEDGER_BIGINT_COLUMNS[2:]
 
 
 def export_schema(cells: tuple[str, ...]) -> StructType:
@@ -79,14 +77,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-def with_schema(df: DataFrame, schema: StructType) -> DataFrame:
-    """Bind an export to a fixed schema by position, casting each column."""
-    if len(df.columns) < len(schema.fields):
-        raise ValueError(f"export has {len(df.columns)} columns, schema needs {len(schema.fields)}")
-    return df.select(*[F.col(f"`{src}`").cast(f.dataType).alias(f.name)
-                       for src, f in zip(df.columns, schema.fields)])
-
-
 def sales_from_sheet(sheet: DataFrame) -> DataFrame:
     """The eight sales columns of a full sheet export, picked by letter.
 
