@@ -31,8 +31,8 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 #: A piece starts at each space before something visible; no match of SPLIT spans such a border.
 PIECE = re.compile(r" (?=\S)")
 WINDOW_CHARS = 1 << 16
-#: Strings whose tokens a worker remembers; the memory starts afresh when full.
-REMEMBERED = 1_000_000
+#: Strings whose tokens a worker remembers (about 500 bytes each); the memory starts afresh when full.
+REMEMBERED = 1 << 17
 
 
 def byte_letters() -> dict[str, int]:
