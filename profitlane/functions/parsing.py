@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from profitlane.functions.cells import col_of
 
 MONEY = "decimal(18,4)"
+PRICE = "decimal(20,6)"
 RATE = "decimal(38,9)"
 
 # Polish month abbreviations used in purchase timestamps, months 1 to 12
@@ -33,7 +34,7 @@ def strict_or_null(parsed: Column, source: Column, message: str, strict: bool) -
     ).otherwise(parsed)
 
 
-def parse_money(c: str | Column, strict: bool = True, dtype: str = MONEY) -> Column:
+def parse_money(c: str | Column, strict: bool = True, dtype: str = PRICE) -> Column:
     """Read ``12,34 €``, ``1 234,50 €`` or ``€12,34`` as a decimal.
 
     ``€`` and ASCII spaces are deleted and the comma is the decimal point.

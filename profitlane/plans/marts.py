@@ -48,7 +48,7 @@ def typed_sales_lines(sales_raw: DataFrame, strict: bool = True) -> DataFrame:
         parse_money("customer_shipping_eur_raw", strict).alias("customer_shipping_eur"),
         parse_polish_date("purchase_datetime_raw", strict).alias("order_date"),
     )
-    priced = parsed.withColumn("price", (z("item_price_eur") + z("customer_shipping_eur")).cast("decimal(19,4)"))
+    priced = parsed.withColumn("price", (z("item_price_eur") + z("customer_shipping_eur")).cast("decimal(21,6)"))
     return priced.withColumn("total_value", (F.col("price") * z("quantity")).cast(AMOUNT))
 
 
@@ -239,7 +239,7 @@ _SQL_MONTH_TOKENS = "[" + ", ".join(f"'{t}'" for t in POLISH_MONTH_TOKENS) + "]"
 
 
 def _sql_money(c: str) -> str:
-    return f"TRY_CAST(replace(replace(replace({c}, '€', ''), ' ', ''), ',', '.') AS DECIMAL(18,4))"
+    return f"TRY_CAST(replace(replace(replace({c}, '€', ''), ' ', ''), ',', '.') AS DECIMAL(20,6))"
 
 
 SALES_LINES_CTE = f"""

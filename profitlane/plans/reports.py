@@ -261,6 +261,54 @@ def finance_rollup(daily: DataFrame, period: Column, name: str) -> DataFrame:
     return out.withColumn("margin_final", safe_ratio("profit_pln_final", "_rev_with_profit")).drop("_rev_with_profit")
 
 
+def ads_spend_by_month(ads: DataFrame, lines: DataFrame, fx_month: DataFrame,
+                       rate: Decimal = marts.DEFAULT_REVENUE_RATE) -> DataFrame:
+    """Monthly ad spend in EUR and PLN next to revenue, with the ad share of revenue.
+
+    Ad days without sales count too. Spend converts at the month's rate and is NULL in
+    PLN without one; revenue converts at the fixed ``rate``. Lines without a date form
+    one row with a NULL month.
+    """
+    spend = ads.groupBy(month_start("data").alias("month")).agg(F.sum("wydatek_eur").alias("_ads"))
+    sales = lines.groupBy(month_start("order_date").alias("month")).agg(F.sum("total_value").alias("_sales"))
+    rated = attach_monthly_rate(spend.join(sales, "month", "full"), fx_month, "month")
+    amounts = rated.select(
+        "month", z("_ads").cast("decimal(28,4)").alias("ads_cost_eur"), "_rate", z("_sales").cast(AMOUNT).alias("revenue_eur"))
+    amounts = amounts.withColumns({"ads_cost_pln": (F.col("ads_cost_eur") * F.col("_rate")).cast(AMOUNT),
+                                   "revenue_pln": (F.col("revenue_eur") * F.lit(rate)).cast(AMOUNT)})
+    out = amounts.withColumn("ad_share", safe_ratio("ads_cost_pln", "revenue_pln"))
+    money = ["ads_cost_eur", "ads_cost_pln", "revenue_eur", "revenue_pln"]
+    return marts.as_doubles(out, money).select("month", *money, "ad_share")
+
+
+def payout_statement_monthly(ledger: DataFrame) -> DataFrame:
+    """What the platform charged and paid out per month, currency and transaction type.
+
+    Ledger rows that share type, reference, order and order item are versions of one
+    entry, of which the latest counts; a row without a reference is an entry of its own.
+    Amounts keep their sign and currency, and a missing amount adds nothing.
+    """
+    amounts = ["subtotal", "service_fee_tax_incl", "shipping", "product_tax", "shipping_tax", "total"]
+    own = F.when(F.col("related_id").isNull(), F.col("row_hash")).alias("_own")
+    latest = F.max_by(F.struct("date_time", "currency", *amounts), F.struct("ingested_at", "row_hash")).alias("_latest")
+    entries = (ledger.groupBy("transaction_type", "related_id", "order_id", "order_item_id", own).agg(latest)
+               .select("transaction_type", "_latest.*"))
+
+    def total(*cols: str) -> Column:
+        cents = sum((F.sum(z(c).cast("decimal(20,0)")) for c in cols[1:]), F.sum(z(cols[0]).cast("decimal(20,0)")))
+        return (cents * F.lit(Decimal("0.01"))).cast("decimal(38,2)")
+
+    return entries.groupBy(month_start(F.to_date("date_time")).alias("month"), "currency", "transaction_type").agg(
+        F.count(F.lit(1)).alias("entries"),
+        total("subtotal").alias("item_sales"),
+        total("service_fee_tax_incl").alias("fees"),
+        total("shipping").alias("shipping"),
+        total("product_tax", "shipping_tax").alias("taxes"),
+        total("total").alias("payout"),
+        F.count(F.when(F.col("total").isNull(), 1)).alias("entries_without_total"),
+    )
+
+
 def product_margin_trend(pp: DataFrame) -> DataFrame:
     """Per SKU and month: totals, margin and the margin's change against the SKU's previous month.
 
@@ -347,3 +395,26 @@ FROM (SELECT sku, CAST(date_trunc('month', date) AS DATE) AS month, CAST(sum(pro
              sum(shipping_cost_allocated_pln) AS shipping_cost_allocated_pln, sum(profit_pln_final) AS profit_pln_final,
              CASE WHEN sum(revenue_pln) <> 0 THEN sum(profit_pln_final) / sum(revenue_pln) END AS margin_final
       FROM product_profit GROUP BY 1, 2)"""
+
+ADS_SPEND_BY_MONTH_SQL = f"""WITH {marts.mart_ctes()}
+SELECT *, ads_cost_pln / NULLIF(revenue_pln, 0) AS ad_share
+FROM (SELECT CAST(coalesce(a.month, s.month) AS DATE) AS month, CAST(coalesce(ads, 0) AS DOUBLE) AS ads_cost_eur,
+             CAST(coalesce(ads, 0) AS DOUBLE) * CAST(eur_pln_avg AS DOUBLE) AS ads_cost_pln,
+             CAST(coalesce(sales, 0) AS DOUBLE) AS revenue_eur,
+             CAST(coalesce(sales, 0) AS DOUBLE) * {marts.DEFAULT_REVENUE_RATE} AS revenue_pln
+      FROM (SELECT date_trunc('month', data) AS month, sum(wydatek_eur) AS ads FROM ads_clean GROUP BY 1) a
+      FULL JOIN (SELECT date_trunc('month', order_date) AS month, sum(total_value) AS sales
+                 FROM sales_lines GROUP BY 1) s ON a.month = s.month
+      LEFT JOIN fx_monthly f ON f.month_start_date = coalesce(a.month, s.month))"""
+
+PAYOUT_STATEMENT_MONTHLY_SQL = f"""WITH {marts.mart_ctes()},
+versions AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_type, related_id, order_id, order_item_id
+                               ORDER BY ingested_at DESC, row_hash DESC) AS version
+  FROM shipping_raw)
+SELECT CAST(date_trunc('month', date_time) AS DATE) AS month, currency, transaction_type, count(*) AS entries,
+       sum(coalesce(subtotal, 0)) / 100 AS item_sales, sum(coalesce(service_fee_tax_incl, 0)) / 100 AS fees,
+       sum(coalesce(shipping, 0)) / 100 AS shipping,
+       sum(coalesce(product_tax, 0) + coalesce(shipping_tax, 0)) / 100 AS taxes,
+       sum(coalesce(total, 0)) / 100 AS payout, count(*) FILTER (WHERE total IS NULL) AS entries_without_total
+FROM versions WHERE related_id IS NULL OR version = 1 GROUP BY 1, 2, 3"""

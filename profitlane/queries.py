@@ -259,6 +259,17 @@ def monthly_finance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_finance(warehouse(spark, tables_dir).daily_finance)
 
 
+def ads_spend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly ad spend next to monthly revenue, with the ad share of revenue."""
+    wh = warehouse(spark, tables_dir)
+    return reports.ads_spend_by_month(wh.ads_clean, wh.lines_typed, wh.fx_monthly, wh.revenue_rate)
+
+
+def payout_statement_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly charges and payouts of the platform, fees and taxes included."""
+    return reports.payout_statement_monthly(warehouse(spark, tables_dir).shipping_raw)
+
+
 def product_margin_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly margin per SKU and its change against the SKU's previous month."""
     return reports.product_margin_trend(warehouse(spark, tables_dir).product_profit)

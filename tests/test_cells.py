@@ -35,10 +35,10 @@ def test_integer_or_null(spark):
 
 
 def test_parse_money_locale_forms(spark):
-    vals = ["12,34 €", "1 234,50 €", "€12,34", "0", "0,00 €", None]
+    vals = ["12,34 €", "1 234,50 €", "€12,34", "0", "0,00 €", "1,234567 €", None]
     got = one_col(spark, vals, lambda c: parse_money(c))
     assert got == [Decimal("12.34"), Decimal("1234.50"), Decimal("12.34"), Decimal("0"),
-                   Decimal("0"), None]
+                   Decimal("0"), Decimal("1.234567"), None]
 
 
 def test_parse_money_lenient_and_strict(spark):

@@ -31,6 +31,9 @@ CASES = {
     "monthly_finance": (q.monthly_finance, reports.MONTHLY_FINANCE_SQL, ["month"]),
     "weekly_finance": (q.weekly_finance, reports.WEEKLY_FINANCE_SQL, ["week"]),
     "product_margin_trend": (q.product_margin_trend, reports.PRODUCT_MARGIN_TREND_SQL, ["sku", "month"]),
+    "ads_spend_by_month": (q.ads_spend_by_month, reports.ADS_SPEND_BY_MONTH_SQL, ["month"]),
+    "payout_statement_monthly": (q.payout_statement_monthly, reports.PAYOUT_STATEMENT_MONTHLY_SQL,
+                                 ["month", "currency", "transaction_type"]),
 }
 
 
@@ -75,7 +78,7 @@ def test_product_allocation_sums_to_day_shipping(spark, small_dir):
 # Queries that read neither master sheet also run on the odd tables, whose
 # product and rate sheets hold conflicting copies on purpose.
 WITHOUT_MASTERS = ["ads_clean", "shipping_by_order", "qa_ads_profile", "qa_invalid_quantities",
-                   "status_revenue_daily", "cancellation_rate_by_sku"]
+                   "status_revenue_daily", "cancellation_rate_by_sku", "payout_statement_monthly"]
 
 
 @pytest.mark.parametrize("name", WITHOUT_MASTERS)
