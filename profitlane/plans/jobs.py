@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from profitlane.plans import checks, clean, ingest, marts
 from profitlane.plans.warehouse import Warehouse
 from profitlane.operators.calendar import month_start
+from profitlane.session import work_dir
 from profitlane.sources.store import TableStore
 
 RAW_TABLES = {"sales_raw": ingest.SALES_RAW_SCHEMA, "ads_raw": ingest.ADS_RAW_SCHEMA,
@@ -162,12 +163,15 @@ def daily_finance_for_month(wh: Warehouse, month: dt.date) -> DataFrame:
     return wh.daily_finance.filter(month_start("date") == start)
 
 
-def replace_month(path: str, month_rows: DataFrame) -> None:
-    """Replace one month's partition of a stored ``daily_finance`` table in place.
+def replace_month(path: str, month_rows: DataFrame, month: dt.date) -> None:
+    """Replace one month of a stored ``daily_finance`` table, partitioned by ``month``.
 
-    The table is partitioned by ``month``; dynamic partition overwrite rewrites
-    only the partitions present in ``month_rows``, every other month stays
-    as it was.
+    Only that month's folder is rewritten, and it is emptied if the month has no rows any
+    more. The rows are stored elsewhere first, so a failed computation leaves the table as
+    it was.
     """
-    (month_rows.withColumn("month", month_start("date")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
+    spark = month_rows.sparkSession
+    staged = work_dir(spark, "restated_month")
+    month_rows.write.parquet(staged)
+    (spark.read.schema(month_rows.schema).parquet(staged).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").parquet(f"{path}/month={month.isoformat()}"))

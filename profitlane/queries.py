@@ -156,7 +156,7 @@ def daily_finance_for_month(spark: SparkSession, tables_dir: str, month: dt.date
     month = month or latest_sales_month(wh)
     path = work_dir(spark, "daily_finance_for_month") + "/daily_finance"
     wh.daily_finance.withColumn("month", month_start("date")).write.partitionBy("month").parquet(path)
-    jobs.replace_month(path, jobs.daily_finance_for_month(wh, month))
+    jobs.replace_month(path, jobs.daily_finance_for_month(wh, month), month)
     stored = spark.read.parquet(path)
     return stored.filter(F.col("month") == F.lit(month)).select(*marts.DAILY_FINANCE_COLUMNS)
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
+from profitlane.operators.calendar import month_start
 from profitlane.plans import jobs
 from profitlane.sources.exports import SALES_COLUMNS
 from profitlane.sources.store import TableStore
@@ -36,3 +38,21 @@ def test_sales_ingest_reports_skipped_exports_and_keeps_latest(spark):
                                                                 SALES_SCHEMA))
     assert again.skipped_exports == []
     assert sorted(r["order_id"] for r in spark.read.parquet(again.path).collect()) == ["PO-1", "PO-2"]
+
+
+def test_replace_month_leaves_other_months_and_clears_an_empty_one(spark):
+    path = tempfile.mkdtemp(prefix="run-") + "/daily"
+    days = spark.createDataFrame([(dt.date(2025, 1, 5), 1.0), (dt.date(2025, 1, 9), 2.0), (dt.date(2025, 2, 3), 3.0)],
+                                 "date date, revenue_pln double")
+    days.withColumn("month", month_start("date")).write.partitionBy("month").parquet(path)
+    february = sorted(os.listdir(f"{path}/month=2025-02-01"))
+
+    def stored():
+        return sorted((r["date"].isoformat(), r["revenue_pln"]) for r in spark.read.parquet(path).collect())
+
+    restated = spark.createDataFrame([(dt.date(2025, 1, 5), 7.0)], days.schema)
+    jobs.replace_month(path, restated, dt.date(2025, 1, 1))
+    assert stored() == [("2025-01-05", 7.0), ("2025-02-03", 3.0)]
+    jobs.replace_month(path, restated.where("false"), dt.date(2025, 1, 1))
+    assert stored() == [("2025-02-03", 3.0)]
+    assert sorted(os.listdir(f"{path}/month=2025-02-01")) == february
