@@ -35,20 +35,28 @@ def as_doubles(df: DataFrame, cols: list[str]) -> DataFrame:
 def typed_sales_lines(sales_raw: DataFrame, strict: bool = True) -> DataFrame:
     """Order lines typed from the raw table, money as decimals.
 
-    Cancelled and returned lines are kept (status is never filtered). Each
-    parsed value is computed once in its own projection before it is reused.
+    Cancelled and returned lines are kept (status is never filtered). An unreadable
+    price or date fails the job if ``strict``, whichever columns a reader uses.
     """
+    texts = {"item_price_eur": "item_price_eur_raw", "customer_shipping_eur": "customer_shipping_eur_raw",
+             "order_date": "purchase_datetime_raw"}
     parsed = sales_raw.select(
         "order_id",
         F.col("sku_raw").alias("sku"),
         F.col("product_name_raw").alias("product_name"),
         F.col("order_status_raw").alias("order_status"),
         integer_or_null("quantity_raw", is_signed_integer_text).alias("quantity"),
-        parse_money("item_price_eur_raw", strict).alias("item_price_eur"),
-        parse_money("customer_shipping_eur_raw", strict).alias("customer_shipping_eur"),
-        parse_polish_date("purchase_datetime_raw", strict).alias("order_date"),
+        parse_money("item_price_eur_raw", strict=False).alias("item_price_eur"),
+        parse_money("customer_shipping_eur_raw", strict=False).alias("customer_shipping_eur"),
+        parse_polish_date("purchase_datetime_raw", strict=False).alias("order_date"),
+        *texts.values(),
     )
-    priced = parsed.withColumn("price", (z("item_price_eur") + z("customer_shipping_eur")).cast("decimal(21,6)"))
+    if strict:
+        # A filter stays in every plan, while a check inside an unused column is pruned away.
+        unread = F.coalesce(*[F.when(F.col(typed).isNull(), F.col(text)) for typed, text in texts.items()])
+        parsed = parsed.filter(F.when(unread.isNotNull(), F.raise_error(F.concat(F.lit("unreadable amount or date: "), unread)))
+                               .otherwise(F.lit(True)))
+    priced = parsed.drop(*texts.values()).withColumn("price", (z("item_price_eur") + z("customer_shipping_eur")).cast("decimal(21,6)"))
     return priced.withColumn("total_value", (F.col("price") * z("quantity")).cast(AMOUNT))
 
 

@@ -6,8 +6,10 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from profitlane.operators.calendar import month_start
-from profitlane.plans import jobs
+from profitlane.plans import ingest, jobs, marts
 from profitlane.sources.exports import SALES_COLUMNS
 from profitlane.sources.store import TableStore
 
@@ -56,3 +58,10 @@ def test_replace_month_leaves_other_months_and_clears_an_empty_one(spark):
     jobs.replace_month(path, restated.where("false"), dt.date(2025, 1, 1))
     assert stored() == [("2025-02-03", 3.0)]
     assert sorted(os.listdir(f"{path}/month=2025-02-01")) == february
+
+
+def test_unreadable_price_fails_readers_that_do_not_use_it(spark):
+    rows = [sales_row("PO-1", "Pending", "ten euros", 1, 1, 1)]
+    lines = marts.typed_sales_lines(ingest.ingest_sales(spark.createDataFrame(rows, SALES_SCHEMA)))
+    with pytest.raises(Exception, match="unreadable amount or date: ten euros"):
+        lines.count()
