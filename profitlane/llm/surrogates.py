@@ -35,10 +35,13 @@ FIRST_NAMES = [names.split() for names in (
 GENDER = {name: group for group in FIRST_NAMES for name in group}
 
 _CAPITAL = r"[A-ZÀ-ÖØ-ÞА-ЯЁΑ-ΩΆ-Ώ][a-zß-öø-ÿа-яёα-ωά-ώœšžł]+"
+#: What a secret is called, up to its value: ``token=``, ``"api_key": "``, ``PASSWORD = '``.
+_SECRET_NAME = r"(?i:[\w.-]*?(?:password|passwd|passphrase|pwd|token|secret|(?:api|access|private|secret)[_-]?key))(?:\\?[\"'])?\s*+[=:]\s*+"
 #: No entity starts inside a word, so most places of a text are passed over at once.
 ENTITY = re.compile(r"(?<![\w.+-])(?:" + "|".join((
     r"(?P<email>[\w.+-]++@[\w-]+(?:\.[\w-]+)+)",
-    r"(?P<secret>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b|(?<=password=)[^\s\"'&]+|(?<=token=)[^\s\"'&]+)",
+    r"(?P<secret>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b)",
+    rf"{_SECRET_NAME}(?:\\?[\"'])?(?P<value>(?<=\")[^\"\n]+(?=\")|(?<=')[^'\n]+(?=')|[^\s\"'&]+)",
     r"(?P<iban>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)",
     r"(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d))",
     r"(?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))",
@@ -46,6 +49,8 @@ ENTITY = re.compile(r"(?<![\w.+-])(?:" + "|".join((
     r"(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\d{3}[ .-]\d{3}[ .-]\d{4})(?![\d-])|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?![\d-]))",
     rf"(?P<name>\b{_CAPITAL}(?: {_CAPITAL}){{1,2}}\b)",
 )) + ")")
+#: Groups of ``ENTITY`` that are found by what stands before them, and their kind.
+CUED = {"value": "secret"}
 
 
 def _permute(key: bytes, tweak: str, value: int, size: int) -> int:
@@ -109,7 +114,7 @@ def surrogate(key: bytes, kind: str, text: str) -> str | None:
         host, dot, end = host.rpartition(".")
         return f"{_reshape(key, 'user', user, [LETTERS, '0123456789'])}@{_reshape(key, 'host', host, [LETTERS, '0123456789'])}{dot}{end}"
     if kind == "secret":
-        hexadecimal = re.fullmatch("[0-9a-f]+", text)
+        hexadecimal = re.fullmatch("[0-9a-f]+", text, re.I)
         return _reshape(key, kind, text, ["0123456789abcdef"] if hexadecimal else [LETTERS, "0123456789"], keep=4 if text[:4] in ("AKIA", "ASIA") else 0)
     if kind == "iban":
         plain = text.replace(" ", "")
@@ -145,13 +150,15 @@ def replace_entities(key: bytes, text: str) -> tuple[str, list[tuple[str, str, s
     found, made, end = [], [], 0
     match = ENTITY.search(text)
     while match:
-        new = known(match.lastgroup, match[0])
+        group = match.lastgroup
+        kind, entity = CUED.get(group, group), match[group]
+        new = known(kind, entity)
         if new is None:  # another entity may begin at its next word
             match = ENTITY.search(text, match.start() + len(match[0].split(" ")[0]))
             continue
-        found.append((match.lastgroup, match[0], new))
-        made += [text[end:match.start()], new]
-        end = match.end()
+        found.append((kind, entity, new))
+        made += [text[end:match.start(group)], new]
+        end = match.end(group)
         match = ENTITY.search(text, end)
     return "".join([*made, text[end:]]), found
 

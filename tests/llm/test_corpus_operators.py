@@ -175,6 +175,16 @@ def test_surrogates_are_distinct_and_consistent(spark):
     assert surrogates.surrogate_clashes(docs, "key").count() == 0
 
 
+@pytest.mark.parametrize(("before", "value", "after"), [
+    # Made-up secrets.
+    ('token = "', "0123456789abcdef0123456789abcdef01234567", '"###'), ('TOKEN = "', "9A33A8ECF7C5B09FE5949719B6B82BC439E9329B", '"!!'),
+    ("Password: '", "correct horse 7", "' is set"), ('{"api_key": "', "k3y-Value", '", "n": 1}'), ("/login?access_token=", "abc123", "&page=2"), ("db.password=", "hunter2", "")])
+def test_secrets_are_replaced_in_any_notation(before, value, after):
+    text, found = surrogates.replace_entities(b"key", f"See {before}{value}{after}")
+    assert text.startswith(f"See {before}") and text.endswith(after) and value not in text
+    assert [(kind, entity) for kind, entity, _ in found] == [("secret", value)] and len(text) == len(f"See {before}{value}{after}")
+
+
 def test_section_tokens_add_up(spark, odd, model):
     text = "One line\n\n\nTwo  lines é🙂\nlast"
     docs = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
