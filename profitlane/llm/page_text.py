@@ -24,10 +24,11 @@ from pyspark.sql import types as T
 from .labelled_pages import labelled_pages
 from .tables import map_batches
 
-#: Comments, elements without readable text (up to their end), and tags.
+#: Comments, elements without readable text (closed at once, or up to their end), and tags.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|svg|title|iframe|object|audio|video|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(?:svg|select|object|audio|video|canvas)(?=[\s/>])[^>]*/>"
+    r"|<(script|style|noscript|template|textarea|select|svg|title|iframe|object|audio|video|canvas)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?/][^>]*>", re.S | re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br img input".split())

@@ -158,6 +158,12 @@ def test_main_text_of_held_out_layouts(spark):
     assert {r["page_id"]: r["text"] for r in page_text.extract_main_text(pages, model).collect()} == {1: "A & b\n\nOne two.\n\nThree.", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("icon", ["<svg-icon name='x'></svg-icon>", "<video-player>", "<svg class='x'/>", "<svg />", "<select-menu/>", "<svg><text>no</text></svg>", "<video src='x'>no</video>"])
+def test_text_after_an_icon_stays(icon):
+    page = page_text.parse_page(f"<header>{icon}</header><article><p>One.</p></article><svg><text>no</text></svg><p>Two.</p>")
+    assert [text for text in page.text if text] == ["One.", "Two."]
+
+
 def test_surrogates_are_distinct_and_consistent(spark):
     for size in (2, 7, 100, 1000):
         moved = [surrogates._permute(b"k", "t", x, size) for x in range(size)]
