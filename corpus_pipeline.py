@@ -15,8 +15,13 @@ from profitlane.llm.tables import read_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without any letter."""
+    """Drop documents in which no language can be told: those without any letter.
+
+    Without labelled documents no language is known, and the letters alone decide.
+    """
     model = string_kernel.train_language_model(docs, F.col("doc_id"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     known = string_kernel.identify_language(docs, model).where(F.col("lang_pred") != string_kernel.UNKNOWN)
     return known.select(*docs.columns)
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from profitlane.llm import block_names, bpe, cover_tree, factorization, minhash, page_text, pivotal_mix, string_kernel, surrogates, token_spans
 from profitlane.llm.labelled_pages import labelled_pages
 from profitlane.llm.queries import byte_bpe_model
@@ -116,6 +117,12 @@ def test_language_of_held_out_texts(spark, odd):
     assert string_kernel.train_language_model(docs.limit(0), docs["doc_id"]).predict(["text"]) == (["und"], [0.0])
 
 
+@pytest.mark.parametrize("lang", [None, "en"])
+def test_documents_with_letters_stay_without_labels(spark, lang):
+    docs = spark.createDataFrame([(1, "some words", lang), (2, "слова", lang), (3, "12 !", lang), (4, "", lang), (5, None, lang)], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
+
+
 def test_toxicity_learns_pairs_of_terms(spark, odd):
     # Made-up words: only "zog" together with "group" is toxic, either alone is not.
     draw = random.Random(6)
