@@ -28,13 +28,54 @@ LETTERS = "abcdefghijklmnopqrstuvwxyz"
 SOUNDS = ["aeiouy", "bcdfghjklmnpqrstvwxz", "àáâãäåæèéêëìíîïòóôõöøùúûüœ", "çñšžł", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουωάέήίόύώ", "βγδζθκλμνξπρστφχψ"]
 #: Common first names by script and gender.
 FIRST_NAMES = [names.split() for names in (
-    "James John Robert Michael William David Richard Thomas Daniel Paul Peter Hans Karl Klaus Jürgen Wolfgang Pierre Jean Michel Philippe François Carlos José Juan Miguel Antonio Luis Pedro",
-    "Mary Maria Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Anna Emma Petra Ursula Monika Sabine Marie Sophie Claire Isabelle Nathalie María Carmen Ana Lucía Elena Laura Julia",
-    "Александр Дмитрий Сергей Андрей Алексей Иван Михаил Николай Павел Владимир", "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана Екатерина Юлия",
-    "Γιώργος Γιάννης Δημήτρης Νίκος Κώστας Παναγιώτης", "Μαρία Ελένη Αικατερίνη Βασιλική Σοφία Άννα")]
+    """James John Robert Michael William David Richard Thomas Daniel Paul Peter Joseph Charles Christopher Matthew Anthony Mark Donald Steven Stephen Andrew Kenneth Joshua Kevin Brian
+    George Timothy Ronald Jason Edward Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Larry Justin Scott Brandon Benjamin Samuel Gregory Alexander Patrick Frank Raymond Jack Dennis
+    Jerry Tyler Aaron Henry Nathan Douglas Zachary Adam Kyle Walter Ethan Jeremy Harold Keith Christian Roger Noah Gerald Terry Sean Austin Carl Arthur Lawrence Dylan Jesse Bryan Billy
+    Bruce Gabriel Joe Logan Albert Willie Alan Vincent Eugene Russell Philip Phillip Bobby Johnny Bradley Simon Martin Oliver Harry Liam Lucas Mason Owen Oscar Leo Max Felix Hugo
+    Victor Ralph Howard Stanley Leonard Frederick Alfred Ernest Theodore Edwin Francis Graham Neil Nigel Ian Colin Trevor Stuart Geoffrey Derek Craig Glenn Marcus Isaac Elijah Caleb
+    Luke Evan Connor Tom Tim Jim Bob Bill Mike Dave Steve Chris Matt Dan Ben Sam Alex Nick Tony Greg Jeff Ken Ron Don Fred Charlie Andy Hans Karl Klaus Jürgen Wolfgang Andreas Stefan
+    Matthias Markus Sebastian Tobias Florian Jan Lars Sven Uwe Bernd Dieter Günter Günther Heinz Helmut Horst Manfred Werner Gerhard Friedrich Wilhelm Heinrich Ludwig Otto Rolf Ralf
+    Rainer Jens Holger Thorsten Torsten Dirk Johannes Josef Franz Georg Anton Lukas Jonas Moritz Maximilian Fabian Dominik Philipp Johann Ernst Hermann Kurt Olaf Erik Nils Björn Anders
+    Magnus Henrik Mikael Johan Pieter Willem Kees Joost Pierre Jean Michel Philippe François Jacques Alain Bernard André Louis Nicolas Christophe Laurent Olivier Frédéric Éric Stéphane
+    Pascal Thierry Julien Antoine Guillaume Sébastien Henri Marcel René Claude Gérard Yves Gilles Emmanuel Mathieu Maxime Benoît Jérôme Étienne Luc Marc Didier Serge Carlos José Jose
+    Juan Miguel Antonio Luis Pedro Manuel Francisco Javier Jesús Rafael Fernando Jorge Alberto Ángel Alejandro Diego Pablo Sergio Ramón Enrique Andrés Ricardo Roberto Eduardo Álvaro
+    Raúl Rubén Iván Óscar Mario Santiago Joaquín Ignacio Guillermo Gustavo Héctor Arturo Emilio João Paulo Tiago Rui Nuno Marco Giovanni Giuseppe Francesco Luca Matteo Alessandro
+    Andrea Lorenzo Davide Stefano Paolo Luigi Franco Enzo Riccardo Federico Piotr Paweł Krzysztof Andrzej Tomasz Jakub Michał Marcin Grzegorz Łukasz Wojciech Mateusz Stanisław Jerzy
+    Tadeusz Zbigniew Marek Petr Pavel Tomáš Jiří Václav Milan Ivan Nikola Vladimir Dmitri Sergei Andrei Alexei Mikhail Igor Oleg Boris László István Gábor Zoltán Mehmet Mustafa Ahmet
+    Ali Ahmed Mohammed Muhammad Mohamed Omar Hassan Hussein Ibrahim Yusuf Khalid Abdullah Raj Rahul Amit Sanjay Vijay Ravi Arjun Hiroshi Takashi Kenji Wei""",
+    """Mary Maria Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Anna Emma Emily Lisa Nancy Betty Sandra Margaret Ashley Kimberly Donna Michelle Carol Amanda Melissa
+    Deborah Stephanie Rebecca Sharon Cynthia Dorothy Kathleen Amy Shirley Angela Helen Brenda Pamela Nicole Samantha Katherine Catherine Christine Debra Rachel Carolyn Janet Virginia
+    Heather Diane Julie Joyce Victoria Kelly Christina Joan Evelyn Lauren Judith Olivia Frances Martha Cheryl Megan Hannah Jacqueline Ann Anne Alice Kathryn Gloria Teresa Doris Sara
+    Janice Julia Grace Judy Theresa Beverly Denise Marilyn Amber Danielle Rose Brittany Diana Abigail Natalie Jane Lori Alexis Tiffany Kayla Sophia Isabella Mia Charlotte Amelia Ava
+    Ella Lily Lucy Chloe Zoe Ruby Eleanor Edith Florence Ruth Irene Louise Ellen Sally Wendy Tracy Gillian Fiona Hilary Hillary Claudia Caroline Audrey Vanessa Erin Molly Kate Katie
+    Liz Sue Jenny Becky Maggie Annie Petra Ursula Monika Sabine Susanne Birgit Gabriele Heike Martina Angelika Renate Ingrid Helga Gisela Christa Karin Brigitte Elke Silke Anja Katja
+    Tanja Nadine Kathrin Katrin Katharina Johanna Lena Lea Leonie Hanna Franziska Ulrike Ute Anke Kerstin Simone Greta Heidi Ilse Hildegard Gertrud Elisabeth Margarete Astrid Sigrid
+    Kirsten Freya Annika Saskia Marie Sophie Claire Isabelle Nathalie Sylvie Françoise Monique Martine Valérie Véronique Sandrine Céline Aurélie Émilie Camille Chloé Léa Manon Juliette
+    Hélène Élisabeth Agnès Anaïs Geneviève Thérèse Jeanne Madeleine Odile Colette Corinne Amélie Élodie María Carmen Ana Lucía Elena Laura Isabel Pilar Dolores Cristina Marta Mercedes
+    Rosa Raquel Beatriz Silvia Sonia Paula Alba Inés Sofía Gabriela Daniela Valentina Camila Mariana Fernanda Alejandra Verónica Mónica Patrícia Joana Catarina Rita Giulia Chiara
+    Francesca Federica Valeria Paola Giovanna Alessandra Elisa Ilaria Agnieszka Małgorzata Katarzyna Joanna Ewa Magdalena Krystyna Aleksandra Zofia Hana Jana Eva Lenka Tereza Olga
+    Natasha Svetlana Tatiana Irina Ekaterina Yulia Ludmila Ágnes Katalin Ayşe Fatma Fatima Aisha Amina Leila Layla Zeynep Priya Anjali Sunita Deepika Yuki Sakura Mei""",
+    """Александр Дмитрий Сергей Андрей Алексей Иван Михаил Николай Павел Владимир Евгений Виктор Юрий Олег Игорь Максим Антон Денис Роман Артём Артем Кирилл Илья Константин Анатолий Борис
+    Василий Вячеслав Григорий Георгий Валерий Станислав Леонид Никита Пётр Петр Фёдор Степан Егор Тимур Руслан Вадим Виталий Геннадий Лев Семён Даниил Матвей Яков Эдуард Аркадий Тарас
+    Богдан""",
+    """Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана Екатерина Юлия Анастасия Людмила Галина Марина Валентина Надежда Виктория Дарья Алина Ксения Полина Софья София Александра
+    Вера Любовь Лариса Тамара Нина Раиса Евгения Маргарита Кристина Елизавета Алёна Оксана Яна Диана Варвара Зинаида Антонина Лидия Наталия Инна Жанна Алла""",
+    """Γιώργος Γεώργιος Γιάννης Ιωάννης Δημήτρης Δημήτριος Νίκος Νικόλαος Κώστας Κωνσταντίνος Παναγιώτης Βασίλης Χρήστος Αθανάσιος Μιχάλης Ευάγγελος Σπύρος Αλέξης Αλέξανδρος Αντώνης
+    Ανδρέας Στέλιος Πέτρος Παύλος Θανάσης Σταύρος Ηλίας Κυριάκος""",
+    """Μαρία Ελένη Αικατερίνη Κατερίνα Βασιλική Σοφία Άννα Γεωργία Ευαγγελία Αναστασία Δήμητρα Ειρήνη Παναγιώτα Κωνσταντίνα Χριστίνα Ιωάννα Αγγελική Δέσποινα Φωτεινή Παρασκευή Αλεξάνδρα
+    Ζωή""")]
 GENDER = {name: group for group in FIRST_NAMES for name in group}
 
-_CAPITAL = r"[A-ZÀ-ÖØ-ÞА-ЯЁΑ-ΩΆ-Ώ][a-zß-öø-ÿа-яёα-ωά-ώœšžł]+"
+_UPPER, _LOWER = ("".join(c for c in map(chr, [*range(0x530), *range(0x1E00, 0x2000)]) if test(c)) for test in (str.isupper, str.islower))
+#: A part of a name that gets a surrogate; initials and the O of O'Neill stay.
+NAME_PART = re.compile(rf"(?<!\w)[{_UPPER}][{_UPPER}{_LOWER}]+(?!\w)")
+_NAME_WORD = rf"(?:[{_UPPER}]['’])?[{_UPPER}][{_UPPER}{_LOWER}]+(?:[-'’][{_UPPER}][{_UPPER}{_LOWER}]+)*+(?!\w)"
+_NAME_GAP = rf" (?:(?:[{_UPPER}]\.|van|von|vom|zu|zum|zur|de|der|den|del|della|di|da|dos|du|la|le|ten|ter|bin|ibn|al|el) ){{0,3}}"
+#: Forms of address before a name, unless an office follows, as in Mr President.
+_TITLE = (r"(?:(?:Mr|Mrs|Ms|Miss|Mx|Dr|Prof|Professor|Sir|Madam|Herrn?|Frau|M(?=\.)|Mme|Mlle|Monsieur|Madame|Mademoiselle|Sra?|Srta|Señora?|Señorita|Senhora?|Sig|Signora?|Pan|Pani"
+          r"|[Гг]-н|[Гг]-жа|[Гг]осподин|[Гг]оспожа|[Κκ]ύριος|[Κκ]υρία|κ(?=\.))\.? )+"
+          r"(?!(?:Vice|President|Speaker|Chair|Commissioner|Minister|Secretary|Präsident|Président|Commissaire|Ministre|Kommissar|Presidente|Comisari|Председател|Президент|Πρόεδρ))")
+
 #: What a secret is called, up to its value: ``token=``, ``"api_key": "``, ``PASSWORD = '``.
 _SECRET_NAME = r"(?i:[\w.-]*?(?:password|passwd|passphrase|pwd|token|secret|(?:api|access|private|secret)[_-]?key))(?:\\?[\"'])?\s*+[=:]\s*+"
 #: No entity starts inside a word, so most places of a text are passed over at once.
@@ -47,10 +88,11 @@ ENTITY = re.compile(r"(?<![\w.+-])(?:" + "|".join((
     r"(?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))",
     r"(?P<card>(?<![\d-])\d{4}(?:[ -]?\d{4}){3}(?:\d{1,3})?(?![\d-])|(?<![\d-])3[47]\d{2}[ -]?\d{6}[ -]?\d{5}(?![\d-]))",
     r"(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\d{3}[ .-]\d{3}[ .-]\d{4})(?![\d-])|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?![\d-]))",
-    rf"(?P<name>\b{_CAPITAL}(?: {_CAPITAL}){{1,2}}\b)",
+    rf"{_TITLE}(?P<titled>{_NAME_WORD}(?:{_NAME_GAP}{_NAME_WORD}){{0,2}})",
+    rf"(?P<name>{_NAME_WORD}(?:{_NAME_GAP}{_NAME_WORD}){{1,2}})",
 )) + ")")
 #: Groups of ``ENTITY`` that are found by what stands before them, and their kind.
-CUED = {"value": "secret"}
+CUED = {"value": "secret", "titled": "name"}
 
 
 def _permute(key: bytes, tweak: str, value: int, size: int) -> int:
@@ -106,6 +148,19 @@ def _spread(text: str, characters: str) -> str:
     return "".join(next(left) if c.isalnum() else c for c in text)
 
 
+def _rename(key: bytes, part: str) -> str:
+    """The surrogate of one part of a name, wherever it stands: a first name of the same gender or a made-up surname."""
+    first = part.capitalize()
+    if first in GENDER:
+        group = GENDER[first]
+        new = group[_permute(key, group[0], group.index(first), len(group))]
+        return new.upper() if part.isupper() else new
+    new = _reshape(key, "surname", part, SOUNDS)
+    while new.capitalize() in GENDER:  # those stand for first names
+        new = _reshape(key, "surname", new, SOUNDS)
+    return new
+
+
 def surrogate(key: bytes, kind: str, text: str) -> str | None:
     """The replacement of an entity; None if the text only looks like one."""
     digits = re.sub(r"\D", "", text)
@@ -136,31 +191,35 @@ def surrogate(key: bytes, kind: str, text: str) -> str | None:
     if kind in ("phone", "ssn"):
         local = digits[-10:]
         return _spread(text, digits[:-10] + _reshape(key, kind, local, ["0123456789"]))
-    first, *rest = text.split(" ")
-    if first not in GENDER:
-        return None
-    group = GENDER[first]
-    new = group[_permute(key, group[0], group.index(first), len(group))]
-    return " ".join([new, *[_reshape(key, "surname", name, SOUNDS) for name in rest]])
+    return NAME_PART.sub(lambda part: _rename(key, part[0]), text)
 
 
 def replace_entities(key: bytes, text: str) -> tuple[str, list[tuple[str, str, str]]]:
     """The text with surrogates, and (kind, entity, surrogate) of each place in order."""
     known = lru_cache(maxsize=None)(lambda kind, entity: surrogate(key, kind, entity))
-    found, made, end = [], [], 0
+    places, people = [], set()
     match = ENTITY.search(text)
     while match:
         group = match.lastgroup
         kind, entity = CUED.get(group, group), match[group]
-        new = known(kind, entity)
+        named = NAME_PART.findall(entity) if kind == "name" else []
+        new = None if group == "name" and not (named and named[0].capitalize() in GENDER) else known(kind, entity)
         if new is None:  # another entity may begin at its next word
             match = ENTITY.search(text, match.start() + len(match[0].split(" ")[0]))
             continue
-        found.append((kind, entity, new))
-        made += [text[end:match.start(group)], new]
-        end = match.end(group)
-        match = ENTITY.search(text, end)
-    return "".join([*made, text[end:]]), found
+        places.append((match.start(group), kind, entity, new))
+        people.update(map(str.lower, named))
+        match = ENTITY.search(text, match.end(group))
+    if people:  # who is named in full once is also meant by a part of the name
+        gaps = zip([0, *[at + len(entity) for at, _, entity, _ in places]], [*[at for at, *_ in places], len(text)])
+        places += [(part.start(), "name", part[0], known("name", part[0])) for begin, end in list(gaps)
+                   for part in NAME_PART.finditer(text, begin, end) if part[0].lower() in people]
+        places.sort()
+    made, end = [], 0
+    for at, _, entity, new in places:
+        made += [text[end:at], new]
+        end = at + len(entity)
+    return "".join([*made, text[end:]]), [place[1:] for place in places]
 
 
 def _scan(docs: DataFrame, key: str, columns: list[str], originals: bool) -> DataFrame:
@@ -187,8 +246,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, and ``replaced``: kind and surrogate of each place.
 
     Finds mail addresses, phone, card, account and social-security numbers, IP addresses,
-    access keys and passwords, and full names that begin with a common first name. All rows
-    and other columns stay; a missing text stays missing; a column already named
+    access keys and passwords, and names that begin with a common first name or follow a title,
+    with every other mention of a part of them in the same text. All rows and other columns stay; a missing text stays missing; a column already named
     ``replaced`` is replaced. The originals appear nowhere in the result.
     """
     return _scan(docs, key, [c for c in docs.columns if c not in ("text", "replaced")], originals=False)

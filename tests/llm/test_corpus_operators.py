@@ -198,6 +198,26 @@ def test_secrets_are_replaced_in_any_notation(before, value, after):
     assert [(kind, entity) for kind, entity, _ in found] == [("secret", value)] and len(text) == len(f"See {before}{value}{after}")
 
 
+@pytest.mark.parametrize(("text", "parts"), [
+    # Made-up people.
+    ("Maria Huber came. Huber said so, and HUBER's car left.", ["Maria", "Huber"]), ("Joseph Miller, Charles O'Neill and Emily van Dorn met. O'Neill left.", ["Joseph", "Miller", "Charles", "Neill", "Emily", "Dorn"]),
+    ("We asked Dr. Kowalczyk. Then Kowalczyk left.", ["Kowalczyk"]), ("Jean-Pierre Dvořák and John F. McAdam", ["Jean", "Pierre", "Dvořák", "John", "McAdam"]), ("Виктор Орлов ушёл. Орлов сказал.", ["Виктор", "Орлов"])])
+def test_every_mention_of_a_person_gets_one_surrogate(text, parts):
+    new, _ = surrogates.replace_entities(b"key", text)
+    assert not [part for part in parts if part.lower() in new.lower()]
+    want = text
+    for part in parts:
+        made = surrogates._rename(b"key", part)
+        want = want.replace(part, made).replace(part.upper(), made.upper())
+    assert new == want
+
+
+def test_first_names_have_one_gender_and_offices_stay():
+    assert len(surrogates.GENDER) == sum(map(len, surrogates.FIRST_NAMES))
+    text = "Mr President, the General Public License and New York stay."
+    assert surrogates.replace_entities(b"key", text) == (text, [])
+
+
 def test_section_tokens_add_up(spark, odd, model):
     text = "One line\n\n\nTwo  lines é🙂\nlast"
     docs = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
