@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -118,18 +119,39 @@ def _permute(key: bytes, tweak: str, value: int, size: int) -> int:
     return turn((turn(value, (0, 1, 2, 3)) + 1) % size, (3, 2, 1, 0))
 
 
+def _lower(c: str) -> str:
+    """The letter without its case; a final sigma is a sigma."""
+    return "σ" if c == "ς" else c.lower()
+
+
+def _script_kind(c: str) -> tuple[int, str, str, bool]:
+    """What characters share that can stand in for each other: range, category, script, having a capital."""
+    return ord(c) >> 8, unicodedata.category(c), unicodedata.name(c, "").split(" ")[0], c.upper() != c and c.upper().lower() == c
+
+
+@lru_cache(maxsize=10_000)
+def _alphabet(c: str, alphabets: tuple[str, ...]) -> str:
+    """The alphabet of a character: a given one, or else the rest of its own script."""
+    c, given = _lower(c), "".join(alphabets)
+    if c in given or len(c) > 1 or not c.isalnum():
+        return next((letters for letters in alphabets if c in letters), "")
+    start, kind = ord(c) & ~255, _script_kind(c)
+    return "".join(x for x in map(chr, range(start, start + 256)) if x.isalnum() and _lower(x) == x and x not in given and _script_kind(x) == kind)
+
+
 def _reshape(key: bytes, kind: str, text: str, alphabets: list[str], keep: int = 0) -> str:
-    """Permute all characters of ``text`` after the first ``keep`` that an alphabet holds.
+    """Permute all letters and digits of ``text`` after the first ``keep``.
 
-    Each becomes one of the same alphabet, in the same case; the others stay.
+    Each becomes one of the same alphabet, in the same case. Those that no alphabet holds
+    have the rest of their own script as theirs.
     """
-    places = [(at, letters) for at, c in enumerate(text) if at >= keep for letters in alphabets if c.lower() in letters]
+    places = [(at, letters) for at, c in enumerate(text) if at >= keep and (letters := _alphabet(c, tuple(alphabets)))]
     if not places:
         return text
     value, size = 0, 1
     for at, letters in places:
-        value, size = value * len(letters) + letters.index(text[at].lower()), size * len(letters)
-    shape = "".join(str(alphabets.index(letters)) for _, letters in places)
+        value, size = value * len(letters) + letters.index(_lower(text[at])), size * len(letters)
+    shape = "".join(str(alphabets.index(letters)) if letters in alphabets else letters[0] for _, letters in places)
     value, made = _permute(key, f"{kind}|{shape}|{text[:keep]}", value, size), list(text)
     for at, letters in reversed(places):
         value, digit = divmod(value, len(letters))
@@ -167,7 +189,8 @@ def surrogate(key: bytes, kind: str, text: str) -> str | None:
     if kind == "email":
         user, _, host = text.partition("@")
         host, dot, end = host.rpartition(".")
-        return f"{_reshape(key, 'user', user, [LETTERS, '0123456789'])}@{_reshape(key, 'host', host, [LETTERS, '0123456789'])}{dot}{end}"
+        alphabets = [LETTERS, "0123456789", *SOUNDS[2:]]
+        return f"{_reshape(key, 'user', user, alphabets)}@{_reshape(key, 'host', host, alphabets)}{dot}{end}"
     if kind == "secret":
         hexadecimal = re.fullmatch("[0-9a-f]+", text, re.I)
         return _reshape(key, kind, text, ["0123456789abcdef"] if hexadecimal else [LETTERS, "0123456789"], keep=4 if text[:4] in ("AKIA", "ASIA") else 0)
@@ -204,7 +227,7 @@ def replace_entities(key: bytes, text: str) -> tuple[str, list[tuple[str, str, s
         kind, entity = CUED.get(group, group), match[group]
         named = NAME_PART.findall(entity) if kind == "name" else []
         new = None if group == "name" and not (named and named[0].capitalize() in GENDER) else known(kind, entity)
-        if new is None:  # another entity may begin at its next word
+        if new is None or new == entity:  # another entity may begin at its next word
             match = ENTITY.search(text, match.start() + len(match[0].split(" ")[0]))
             continue
         places.append((match.start(group), kind, entity, new))

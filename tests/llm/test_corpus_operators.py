@@ -218,6 +218,24 @@ def test_first_names_have_one_gender_and_offices_stay():
     assert surrogates.replace_entities(b"key", text) == (text, [])
 
 
+# Made-up addresses.
+@pytest.mark.parametrize("mail", ["иван@почта.рф", "Ιωάννης@ταχυδρομείο.ελ", "用户@例子.公司", "jürgen.groß@example.de", "ъь@ъь.рф", "מיכל@דואר.קום"])
+def test_mail_addresses_of_any_script_are_replaced(mail):
+    text, [(kind, entity, made)] = surrogates.replace_entities(b"key", f"({mail})")
+    assert (kind, entity, text) == ("email", mail, f"({made})") and len(made) == len(mail)
+    (user, host), (new_user, new_host) = mail.split("@"), made.split("@")
+    assert user != new_user and host != new_host and host.split(".")[-1] == new_host.split(".")[-1]
+    assert surrogates.replace_entities(b"key", mail.upper())[0].lower() == made.upper().lower() or "ß" in mail
+    assert all(old == new for old, new in zip(mail, made, strict=True) if not old.isalnum())
+
+
+def test_letters_outside_the_alphabets_keep_entities_apart():
+    letters = "абвъьіїєґ"
+    made = {surrogates._reshape(b"key", "surname", a + b, surrogates.SOUNDS) for a in letters for b in letters}
+    assert len(made) == len(letters) ** 2
+    assert surrogates.replace_entities(b"key", "_@-.de password=***") == ("_@-.de password=***", [])
+
+
 def test_section_tokens_add_up(spark, odd, model):
     text = "One line\n\n\nTwo  lines é🙂\nlast"
     docs = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
