@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from . import (
     block_names,
     bpe,
+    common_lines,
     cover_tree,
     factorization,
     minhash,
@@ -93,3 +94,10 @@ def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every text with its personal data replaced. The key comes from SURROGATE_KEY, if set."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, os.environ.get("SURROGATE_KEY", "demo key"))
+
+
+def texts_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every text before and after those that ten documents or more share are dropped."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    kept = common_lines.drop_common_lines(docs, min_docs=10)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -37,6 +37,13 @@ def id_remainder(key: Column, modulus: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string")) % modulus, F.lit(0))
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a worker holds the Python values of few at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: StructType | str) -> DataFrame:
     """``mapInArrow``, where workers also look for this package in the caller's folder."""
