@@ -13,12 +13,13 @@ would be addressed again with another seed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .tables import stored
 
-BLOCK_CHARS = 32_768
+#: Short enough for most texts to have several blocks.
+BLOCK_CHARS = 512
 
 
 def collapse_white_space(text: Column) -> Column:
@@ -26,23 +27,30 @@ def collapse_white_space(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-def _numbered(values: DataFrame, order: list[str], keep: list[str], label: str) -> DataFrame:
-    """Sort the distinct ``values`` and give each an integer name."""
-    ranked = values.distinct().sortWithinPartitions(*order)
-    return stored(ranked.withColumn("name", F.monotonically_increasing_id()).select(*keep, "name"), label)
+def _numbered(values: DataFrame, label: str) -> DataFrame:
+    """The rows of ``values``, all different, in one order over all partitions; ``name`` is the place of each.
+
+    Equal values get equal names however they are partitioned. Only the number of rows in
+    each range of the order is brought together.
+    """
+    ranked = values.repartitionByRange(*values.columns).sortWithinPartitions(*values.columns)
+    ranked = stored(ranked.withColumn("id", F.monotonically_increasing_id()), label).withColumn("part", F.shiftright("id", 33))
+    sizes = ranked.groupBy("part").agg(F.count("*").alias("n"), F.min("id").alias("first"))
+    starts = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n") - F.col("first")).alias("shift"))
+    return ranked.join(F.broadcast(starts), "part").select(*values.columns, (F.col("id") + F.col("shift")).alias("name"))
 
 
 def _name_blocks(rows: DataFrame, block_chars: int) -> tuple[DataFrame, DataFrame]:
-    """The rows with the addresses of their blocks, and the name of every address."""
+    """The rows with the addresses (a, b) of their blocks, and the name of every address."""
     seed = 0
     while True:
         cut = F.regexp_extract_all("norm", F.lit(f"(?s).{{1,{block_chars}}}+"), F.lit(0))
         blocks = rows.withColumn("blocks", F.when(F.col("norm") == "", F.array(F.lit(""))).otherwise(cut))
         address = lambda b: F.struct(F.xxhash64(b, F.lit(seed)).alias("a"), F.xxhash64(F.lit(seed + 1), b).alias("b"))
         each = blocks.select(F.explode("blocks").alias("block")).select(address(F.col("block")).alias("at"), "block")
-        names = _numbered(each, ["block"], ["at"], "block-names")
-        if names.groupBy("at").count().where("count > 1").isEmpty():
-            return blocks.withColumn("at", F.transform("blocks", address)).drop("blocks", "norm"), names
+        found = stored(each.select("at.a", "at.b", "block").distinct().select("a", "b"), "blocks")
+        if found.groupBy("a", "b").count().where("count > 1").isEmpty():
+            return blocks.withColumn("at", F.transform("blocks", address)).drop("blocks", "norm"), _numbered(found, "block-names")
         seed += 2
 
 
@@ -57,7 +65,7 @@ def name_texts(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     addressed, names = _name_blocks(rows, block_chars)
     addressed = stored(addressed.withColumn("row", F.monotonically_increasing_id()), "block-addresses")
     level = addressed.select("row", F.size("at").alias("n_blocks"), F.posexplode("at").alias("pos", "at"))
-    level = stored(level.join(names, "at").select("row", "n_blocks", "pos", "name"), "names-0")
+    level = stored(level.select("row", "n_blocks", "pos", "at.a", "at.b").join(names, ["a", "b"]).select("row", "n_blocks", "pos", "name"), "names-0")
     done, depth = level.where("n_blocks = 1"), 0
     longest = level.agg(F.max("n_blocks")).first()[0] or 1
     while 2**depth < longest:
@@ -68,7 +76,7 @@ def name_texts(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
                  .agg(F.coalesce(at(0), F.lit(-1)).alias("left"), F.coalesce(at(1), F.lit(-1)).alias("right"))
                  .withColumnRenamed("half", "pos"))
         pairs = stored(pairs, f"pairs-{depth}")
-        names = _numbered(pairs.select("left", "right"), ["left", "right"], ["left", "right"], f"pair-names-{depth}")
+        names = _numbered(pairs.select("left", "right").distinct(), f"pair-names-{depth}")
         level = stored(pairs.join(names, ["left", "right"]).select("row", "n_blocks", "pos", "name"), f"names-{depth}")
         done = done.unionByName(level.where(F.col("n_blocks") <= 2**depth))
     return addressed.select("row", "doc_id", "text_sha256").join(done.select("row", "n_blocks", "name"), "row")

@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from .tables import map_batches
+from .tables import in_slices, map_batches
 
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: A piece starts at each space before something visible; no match of SPLIT spans such a border.
@@ -220,18 +220,18 @@ def model_of(model_json: str) -> BytePairs:
     return _models[model_json]
 
 
-def _with_column(df: DataFrame, name: str, kind: T.DataType, of: str, make, model_json: str) -> DataFrame:
-    """``df`` with one more column that ``make(model, value)`` gives for column ``of``."""
+def _with_columns(df: DataFrame, of: str, new: dict[str, T.DataType], make, model_json: str) -> DataFrame:
+    """``df`` with the ``new`` columns, whose values ``make(model, value)`` gives for column ``of``."""
     shared = df.sparkSession.sparkContext.broadcast(model_json)
-    rest = [c for c in df.columns if c != name]
-    schema = T.StructType([*[df.schema[c] for c in rest], T.StructField(name, kind)])
+    rest = [c for c in df.columns if c not in new]
+    schema = T.StructType([*[df.schema[c] for c in rest], *[T.StructField(name, kind) for name, kind in new.items()]])
+    arrow = [pa.binary() if isinstance(kind, T.BinaryType) else pa.string() for kind in new.values()]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = model_of(shared.value)
-        for batch in batches:
-            made = [make(model, x.as_py()) for x in batch.column(rest.index(of))]
-            arrow = pa.binary() if isinstance(kind, T.BinaryType) else pa.string()
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(made, arrow)], names=[*rest, name])
+        for batch in in_slices(batches, 500):
+            made = zip(*[make(model, x.as_py()) for x in batch.column(rest.index(of))], strict=True)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, made, arrow)], names=[*rest, *new])
 
     return map_batches(df.select(*rest), work, schema)
 
@@ -242,7 +242,7 @@ def encode_texts(df: DataFrame, model_json: str, text: str = "text", ids: str =
     ``model_json`` is the content of the vocabulary's JSON file. A missing or empty text
     has no ids. A column already named like ``ids`` is replaced; all rows stay.
     """
-    return _with_column(df, ids, T.BinaryType(), text, lambda m, x: b"".join(m.encode(x or "")), model_json)
+    return _with_columns(df, text, {ids: T.BinaryType()}, lambda m, x: (b"".join(m.encode(x or "")),), model_json)
 
 
 def decode_ids(df: DataFrame, model_json: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
@@ -250,4 +250,14 @@ def decode_ids(df: DataFrame, model_json: str, ids: str = "token_ids", text: str
 
     Bytes that are no UTF-8 become U+FFFD. A column already named like ``text`` is replaced.
     """
-    return _with_column(df, text, T.StringType(), ids, lambda m, x: "".join(m.decode([x or b""])), model_json)
+    return _with_columns(df, ids, {text: T.StringType()}, lambda m, x: ("".join(m.decode([x or b""])),), model_json)
+
+
+def encode_and_decode(df: DataFrame, model_json: str, text: str = "text", ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
+    """``encode_texts``, then ``decode_ids`` on the ids, in one pass that needs a single worker per task."""
+
+    def make(model: BytePairs, x: str | None) -> tuple[bytes, str]:
+        packed = b"".join(model.encode(x or ""))
+        return packed, "".join(model.decode([packed]))
+
+    return _with_columns(df, text, {ids: T.BinaryType(), decoded: T.StringType()}, make, model_json)

@@ -79,19 +79,47 @@ def _fit(present: np.ndarray, truth: np.ndarray, rank: int, steps: int = 300, de
     return float(values[0][0]), values[1], values[2]
 
 
+def _constant(margin: float, rank: int) -> ToxicityModel:
+    """A model that knows no term."""
+    return ToxicityModel({}, margin, np.zeros(0), np.zeros((0, rank)))
+
+
+def _terms_of_pairs(held: list[np.ndarray], truth: np.ndarray, names: np.ndarray, count: np.ndarray, most: int, tried: int = 2000) -> np.ndarray:
+    """Terms that tell the classes apart in pairs, whatever they say alone; at most ``most``.
+
+    Among the ``tried`` most frequent terms, all pairs are compared. One counts if its rates
+    differ more than the best of as many pairs would by chance.
+    """
+    some = np.sort(np.argsort(-count, kind="stable")[:tried])
+    some = some[count[some] >= 3]
+    present = np.zeros((len(held), len(some)), np.float32)
+    for row, found in zip(present, held, strict=True):
+        row[np.isin(names[some], found, assume_unique=True)] = 1
+    n1, n0 = truth.sum(), (1 - truth).sum()
+    both1, both0 = (present[truth == of].T @ present[truth == of] for of in (1, 0))
+    rate = (both1 + both0) / (n1 + n0)
+    distance = np.abs(both1 / n1 - both0 / n0) / np.sqrt(rate * (1 - rate) * (1 / n1 + 1 / n0) + 1e-9)
+    distance[(both1 + both0 < 5) | np.tri(len(some), dtype=bool)] = 0
+    one, two = np.nonzero(distance > 1 + np.sqrt(2 * np.log(max(2, distance.size / 2))))
+    order = np.argsort(-distance[one, two], kind="stable")
+    terms = np.stack([one[order], two[order]], 1).ravel()
+    first = np.sort(np.unique(terms, return_index=True)[1])[:most]
+    return some[terms[first]]
+
+
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, rows_per_class: int = 3000, features: int = 1000, rank: int = 8) -> ToxicityModel:
     """Fit on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0/1) marks.
 
     The fit sees a bounded sample, about ``rows_per_class`` documents of each class drawn
     by the hash of doc_id; only their term hashes reach the driver. The ``features`` terms
-    whose rates differ most between the classes take part. Rows without label or text are
-    left out; with one class only, every text gets that class's rate.
+    whose rates differ most between the classes take part, a quarter of them at most because
+    of what they say in pairs. Rows without label or text are left out; with one class only,
+    every text gets that class's rate, and without any labelled text the rate of the labels.
     """
     marked = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
     counts = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
     if len(counts) < 2:
-        rate = 0.0 if 1 not in counts else 1.0
-        return ToxicityModel({}, 10.0 * (2 * rate - 1), np.zeros(0), np.zeros((0, rank)))
+        return _constant(10.0 if 1 in counts else -10.0, rank)
     share = F.when(F.col("toxic") == 1, rows_per_class / counts[1]).otherwise(rows_per_class / counts[0])
     picked = marked.where(F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_003)) / 1_000_003 < share)
 
@@ -105,6 +133,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, rows_per_class: int
     texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(F.col("toxic").cast("int").alias("toxic"), "text")
     sample = sorted((r["toxic"], bytes(r["terms"])) for r in map_batches(texts, work, "toxic int, terms binary").collect())
     truth = np.array([toxic for toxic, _ in sample], float)
+    if len(set(truth)) < 2:
+        return _constant(float(np.log(counts[1] / counts[0])), rank)
     held = [np.frombuffer(x, np.uint32) for _, x in sample]
     every = np.concatenate(held)
     names, at = np.unique(every, return_inverse=True)
@@ -114,7 +144,9 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, rows_per_class: int
     rate = (in1 + in0) / (n1 + n0)
     distance = np.abs(in1 / n1 - in0 / n0) / np.sqrt(rate * (1 - rate) * (1 / n1 + 1 / n0) + 1e-9)
     distance[in1 + in0 < 3] = 0
-    chosen = np.sort(np.argsort(-distance, kind="stable")[:features])
+    pairs = _terms_of_pairs(held, truth, names, np.where(rate < 0.9, in1 + in0, 0), features // 4)
+    alone = np.argsort(-distance, kind="stable")
+    chosen = np.sort(np.concatenate([pairs, alone[~np.isin(alone, pairs)][:features - len(pairs)]]))
     column = np.full(len(names), -1)
     column[chosen] = np.arange(len(chosen))
     row, col = np.repeat(np.arange(len(held)), [len(x) for x in held]), column[at]

@@ -29,7 +29,8 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?:svg|select|object|audio|video|canvas)(?=[\s/>])[^>]*/>"
     r"|<(script|style|noscript|template|textarea|select|svg|title|iframe|object|audio|video|canvas)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    # A quote opens a value only after "=", and closes it only where the next attribute or the end can follow.
+    r"|<(/?)([a-z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')(?=[\s/>])|[^>])*+)>"
     r"|<[!?/][^>]*>", re.S | re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br img input".split())
 VOID = frozenset("area base col embed hr link meta param source track".split())

@@ -6,6 +6,7 @@ Each function takes (spark, tables folder) and returns one row per row of its ta
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +42,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every text, and digests of its ids and of the text they decode to."""
     model = byte_bpe_model()
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    encoded = bpe.encode_texts(docs, model).select("doc_id", "token_ids")
-    return bpe.decode_ids(encoded, model).select(
+    return bpe.encode_and_decode(docs, model).select(
         "doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -91,9 +91,13 @@ def main_page_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every text with its personal data replaced. The key comes from SURROGATE_KEY, if set."""
+    """Every text with its personal data replaced.
+
+    The key comes from SURROGATE_KEY. Without it each run draws its own, so nobody can turn
+    the surrogates back, and they differ from run to run.
+    """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return surrogates.replace_personal_data(docs, os.environ.get("SURROGATE_KEY", "demo key"))
+    return surrogates.replace_personal_data(docs, os.environ.get("SURROGATE_KEY") or secrets.token_hex(32))
 
 
 def texts_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:

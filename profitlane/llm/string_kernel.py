@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import map_batches
+from .tables import in_slices, map_batches
 
 BLOCK_CHARS = 2048
 #: Hashed n-gram features of a block.
@@ -150,7 +150,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, 500):
             names, scores = shared.value.predict(batch.column(rest.index("text")).to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                              names=[*rest, "lang_pred", "score"])

@@ -77,6 +77,16 @@ _TITLE = (r"(?:(?:Mr|Mrs|Ms|Miss|Mx|Dr|Prof|Professor|Sir|Madam|Herrn?|Frau|M(?=
           r"|[Гг]-н|[Гг]-жа|[Гг]осподин|[Гг]оспожа|[Κκ]ύριος|[Κκ]υρία|κ(?=\.))\.? )+"
           r"(?!(?:Vice|President|Speaker|Chair|Commissioner|Minister|Secretary|Präsident|Président|Commissaire|Ministre|Kommissar|Presidente|Comisari|Председател|Президент|Πρόεδρ))")
 
+_STREET = r"(?:Street|Avenue|Road|Boulevard|Lane|Drive|Court|Way|Square|St|Ave|Rd|Blvd|Ln|Dr|Ct)\b"
+#: Parts of a street address that get a surrogate; the kind of street stays.
+ADDRESS_PART = re.compile(rf"\d+|(?!{_STREET})[{_UPPER}][{_LOWER}]+?(?=straße|strasse|weg|platz|allee|gasse|\b)")
+#: Words before a number without area code.
+_CALL = r"(?i:(?:call|dial|phone|tel|telephone|telefon|fax|mobile|cell|text|ring|number)(?:\.|:| is| at| me at| us at)?:? )"
+#: Words after a first name that make it a place or a thing, as in Virginia Beach.
+NOT_SURNAMES = frozenset("""Airport Alabama Arizona Avenue Bay Beach Bridge California Canyon Castle Church City College Colorado County Creek Day Falls Florida
+    Foundation Georgia Gulf Hall Hospital House Illinois Institute Island Islands Lake Lane Massachusetts Michigan Minnesota Museum Ohio Park Period Prize River Road School
+    Square State Station Street Tennessee Texas Tower University Valley Village Virginia Washington Woods""".split())
+
 #: What a secret is called, up to its value: ``token=``, ``"api_key": "``, ``PASSWORD = '``.
 _SECRET_NAME = r"(?i:[\w.-]*?(?:password|passwd|passphrase|pwd|token|secret|(?:api|access|private|secret)[_-]?key))(?:\\?[\"'])?\s*+[=:]\s*+"
 #: No entity starts inside a word, so most places of a text are passed over at once.
@@ -84,16 +94,21 @@ ENTITY = re.compile(r"(?<![\w.+-])(?:" + "|".join((
     r"(?P<email>[\w.+-]++@[\w-]+(?:\.[\w-]+)+)",
     r"(?P<secret>\b(?:AKIA|ASIA)[A-Z0-9]{16}\b)",
     rf"{_SECRET_NAME}(?:\\?[\"'])?(?P<value>(?<=\")[^\"\n]+(?=\")|(?<=')[^'\n]+(?=')|[^\s\"'&]+)",
+    r"(?i:bearer) (?P<bearer>[\w.~+/-]{16,}=*)",
+    r"(?P<ip6>(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![\w:])|(?=[0-9A-Fa-f:]*::)(?=[A-Fa-f:]*\d)[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,6}(?![\w:]))",
+    rf"(?P<address>\d{{1,5}} (?:[{_UPPER}][{_LOWER}]+ ){{1,3}}{_STREET}|[{_UPPER}][{_LOWER}]+(?:straße|strasse|weg|platz|allee|gasse) \d{{1,4}}[a-z]?(?!\w))",
     r"(?P<iban>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)",
     r"(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d))",
     r"(?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))",
     r"(?P<card>(?<![\d-])\d{4}(?:[ -]?\d{4}){3}(?:\d{1,3})?(?![\d-])|(?<![\d-])3[47]\d{2}[ -]?\d{6}[ -]?\d{5}(?![\d-]))",
     r"(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\d{3}[ .-]\d{3}[ .-]\d{4})(?![\d-])|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?![\d-]))",
+    rf"{_CALL}(?P<local>\d{{3}}-\d{{4}})(?![\d-])",
+    r"(?P<area>0\d{2,4}[ /]\d{5,8})(?![\d-])",
     rf"{_TITLE}(?P<titled>{_NAME_WORD}(?:{_NAME_GAP}{_NAME_WORD}){{0,2}})",
     rf"(?P<name>{_NAME_WORD}(?:{_NAME_GAP}{_NAME_WORD}){{1,2}})",
 )) + ")")
 #: Groups of ``ENTITY`` that are found by what stands before them, and their kind.
-CUED = {"value": "secret", "titled": "name"}
+CUED = {"value": "secret", "bearer": "secret", "titled": "name", "local": "phone", "area": "phone"}
 
 
 def _permute(key: bytes, tweak: str, value: int, size: int) -> int:
@@ -183,6 +198,24 @@ def _rename(key: bytes, part: str) -> str:
     return new
 
 
+def _notation(secret: str) -> int:
+    """How a secret is written: in hexadecimal (small or capital letters), or otherwise."""
+    return 1 if re.fullmatch("[0-9a-f]+", secret) else 2 if re.fullmatch("[0-9A-F]+", secret) else 0
+
+
+def _new_secret(key: bytes, text: str) -> str:
+    """A secret in the same notation. Results in another one go round again, so all secrets stay apart."""
+    kept, notation, made = 4 if text[:4] in ("AKIA", "ASIA") else 0, _notation(text), text
+    while True:
+        if notation:
+            made = _reshape(key, "hexadecimal", made.lower(), ["0123456789abcdef"])
+            made = made.upper() if notation == 2 else made
+        else:
+            made = _reshape(key, "secret", made, [LETTERS, "0123456789"], keep=kept)
+        if _notation(made) == notation:
+            return made
+
+
 def surrogate(key: bytes, kind: str, text: str) -> str | None:
     """The replacement of an entity; None if the text only looks like one."""
     digits = re.sub(r"\D", "", text)
@@ -192,8 +225,11 @@ def surrogate(key: bytes, kind: str, text: str) -> str | None:
         alphabets = [LETTERS, "0123456789", *SOUNDS[2:]]
         return f"{_reshape(key, 'user', user, alphabets)}@{_reshape(key, 'host', host, alphabets)}{dot}{end}"
     if kind == "secret":
-        hexadecimal = re.fullmatch("[0-9a-f]+", text, re.I)
-        return _reshape(key, kind, text, ["0123456789abcdef"] if hexadecimal else [LETTERS, "0123456789"], keep=4 if text[:4] in ("AKIA", "ASIA") else 0)
+        return _new_secret(key, text)
+    if kind == "ip6":
+        return _reshape(key, kind, text.lower(), ["0123456789abcdef"])
+    if kind == "address":
+        return ADDRESS_PART.sub(lambda part: _reshape(key, kind, part[0], ["0123456789", *SOUNDS]), text)
     if kind == "iban":
         plain = text.replace(" ", "")
         check = lambda country, rest: 98 - int("".join(str(int(c, 36)) for c in f"{rest}{country}00")) % 97
@@ -226,7 +262,8 @@ def replace_entities(key: bytes, text: str) -> tuple[str, list[tuple[str, str, s
         group = match.lastgroup
         kind, entity = CUED.get(group, group), match[group]
         named = NAME_PART.findall(entity) if kind == "name" else []
-        new = None if group == "name" and not (named and named[0].capitalize() in GENDER) else known(kind, entity)
+        unlikely = group == "name" and (len(named) < 2 or named[0].capitalize() not in GENDER or named[-1].capitalize() in NOT_SURNAMES)
+        new = None if unlikely else known(kind, entity)
         if new is None or new == entity:  # another entity may begin at its next word
             match = ENTITY.search(text, match.start() + len(match[0].split(" ")[0]))
             continue
@@ -268,8 +305,8 @@ def _scan(docs: DataFrame, key: str, columns: list[str], originals: bool) -> Dat
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, and ``replaced``: kind and surrogate of each place.
 
-    Finds mail addresses, phone, card, account and social-security numbers, IP addresses,
-    access keys and passwords, and names that begin with a common first name or follow a title,
+    Finds mail and street addresses, phone, card, account and social-security numbers, IP
+    addresses, access keys, tokens and passwords, and names that begin with a common first name or follow a title,
     with every other mention of a part of them in the same text. All rows and other columns stay; a missing text stays missing; a column already named
     ``replaced`` is replaced. The originals appear nowhere in the result.
     """

@@ -68,6 +68,8 @@ def test_bpe_equals_the_tokenizers_library(spark, odd, model):
         assert "".join(coder.decode(packed[k:k + 4] for k in range(0, min(len(packed), 400), 4))) == "".join(coder.decode([packed[:400]]))
     rows = bpe.decode_ids(bpe.encode_texts(odd, model), model).collect()
     assert len(rows) == len(ODD) and all(r["decoded"] == (r["text"] or "") for r in rows)
+    assert sorted(rows, key=str) == sorted(bpe.encode_and_decode(odd, model).collect(), key=str)
+    assert bpe.encode_and_decode(odd.limit(0), model).count() == 0
 
 
 def test_near_duplicates(spark, odd):
@@ -245,3 +247,53 @@ def test_section_tokens_add_up(spark, odd, model):
         assert sum(r["n_tokens"] for r in rows) == total and sum(r["n_chars"] for r in rows) == len(text)
     assert [r["n_tokens"] for r in first] != [r["n_tokens"] for r in last]
     assert token_spans.count_section_tokens(odd, model).select("doc_id").distinct().count() == 7
+
+
+@pytest.mark.parametrize("html", ["<p title=it's>One.</p><p>Don't go.</p>", "<p class=\"x>One.</p><p>Don't go.</p>", "<p class='x>One.</p><p id=\"y\">Don't go.</p>",
+                                  "<p class='x' title=\"a > b\">One.</p><p data-x='<b>'>Don't go.</p>", "<p class=\"x\"id='y'>One.</p><p =>Don't go."])
+def test_quotes_in_tags_hide_no_text(html):
+    assert [text for text in page_text.parse_page(html).text if text] == ["One.", "Don't go."]
+
+
+def test_secrets_stay_apart():
+    # Made-up secrets: all of up to two letters and digits, small and capital.
+    signs = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    short = [*signs, *(a + b for a in signs for b in signs)]
+    made = [surrogates.surrogate(b"key", "secret", text) for text in short]
+    assert len(set(made)) == len(short) and sum(a == b for a, b in zip(made, short)) <= 2
+
+
+@pytest.mark.parametrize(("text", "kind", "entity"), [
+    # Made-up data of people.
+    ("Please call 555-8962 now.", "phone", "555-8962"), ("Tel: 030 1234567.", "phone", "030 1234567"), ("From 2001:db8:0:1::42 on.", "ip6", "2001:db8:0:1::42"),
+    ("Authorization: Bearer abcDEF123.456-789_x", "secret", "abcDEF123.456-789_x"), ("She lives at 221 Old Mill Road, upstairs.", "address", "221 Old Mill Road"),
+    ("Er wohnt Lindenstraße 12a in Ulm.", "address", "Lindenstraße 12a")])
+def test_more_kinds_of_personal_data_are_replaced(text, kind, entity):
+    new, found = surrogates.replace_entities(b"key", text)
+    assert [(k, e) for k, e, _ in found] == [(kind, entity)] and entity not in new and len(new) == len(text)
+
+
+@pytest.mark.parametrize("text", ["Virginia Beach and Austin Texas have a Grace Period.", "Pages 100-2000 at 12:30:45 in std::vector, 10 Small Rooms."])
+def test_places_and_plain_numbers_stay(text):
+    assert surrogates.replace_entities(b"key", text) == (text, [])
+
+
+def test_toxicity_learns_words_that_say_nothing_alone(spark):
+    # Made-up words: a text is toxic if it has one of "zog" and "group" without the other.
+    draw = random.Random(8)
+    filler = [a + b + c for a in "klmnprst" for b in ("abo", "eri", "ulu", "ima") for c in ("", *"bcdfghjklmnp")] + [f"{a}{b}ox" for a in "bcdfghj" for b in ("aba", "ere", "ili", "omo")]
+    rows, labels = [], []
+    for i in range(3000):
+        has = draw.random() < 0.5, draw.random() < 0.5
+        words = draw.choices(filler, k=25) + ["zog"] * has[0] + ["group"] * has[1]
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(has[0] != has[1])))
+    docs, marks = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    model = factorization.train_toxicity_model(docs, marks.where("doc_id < 2400"), features=100)
+    scored = factorization.score_toxicity(docs, model).collect()
+    assert np.mean([r["predicted"] == labels[r["doc_id"]][1] for r in scored if r["doc_id"] >= 2400]) > 0.9
+    # The score is the plain sum over single terms and over all pairs of them.
+    found = sorted({model.slots[t] for w in rows[0][1].split() for t in factorization.terms(w) if t in model.slots})
+    margin = model.bias + sum(model.weights[a] for a in found) + sum(model.factors[a] @ model.factors[b] for a, b in itertools.combinations(found, 2))
+    assert next(r["score"] for r in scored if r["doc_id"] == 0) == pytest.approx(1 / (1 + np.exp(-margin)))
+    assert factorization.score_toxicity(docs.limit(0), factorization.train_toxicity_model(docs.limit(0), marks)).count() == 0
