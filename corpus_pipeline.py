@@ -43,8 +43,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add the tokens of every text, their number, and whether they decode to the text."""
-    model = byte_bpe_model()
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, model), model)
+    decoded = bpe.encode_and_decode(docs, byte_bpe_model())
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decoded.withColumn("n_tokens", (F.length("token_ids") / 4).cast("long")).withColumn("decodes", same).drop("decoded")
 
