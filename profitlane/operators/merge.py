@@ -26,18 +26,19 @@ def _union(target: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def upsert_latest(target: DataFrame, batch: DataFrame, keys: Sequence[str],
-                  version: str = "ingested_at") -> DataFrame:
+                  version: Sequence[str] = ("ingested_at",)) -> DataFrame:
     """Replace stored rows by batch rows of the same key, in full; insert new keys.
 
     ``batch`` must already hold one row per key. A batch row wins over the
     stored row unless the stored ``version`` is newer, so applying an older
-    export late cannot roll a line back; a stored row with a NULL version
+    export late cannot roll a line back (if the version tells all exports
+    apart); a stored row with a NULL version
     (written before the audit column existed) always loses.
     """
     both = _union(target, batch)
     values = [c for c in target.columns if c not in keys]
     w = F.max_by(F.struct(*[F.col(c) for c in values]),
-                 F.struct(F.col(version), F.col(_SIDE))).alias("_w")
+                 F.struct(*version, _SIDE)).alias("_w")
     return both.groupBy(*keys).agg(w).select(*keys, *[F.col("_w." + c).alias(c) for c in values])
 
 

@@ -37,6 +37,8 @@ SALES_RAW_SCHEMA = StructType(
     [StructField(c, StringType(), True) for c in SALES_RAW_COLUMNS]
     + [StructField("ingested_at", TimestampType(), True)]
 )
+#: The table as it is stored: with the export each line comes from, so that an older one can't replace it.
+SALES_STORED_SCHEMA = StructType([*SALES_RAW_SCHEMA.fields, StructField("export_id", LongType(), True)])
 ADS_RAW_SCHEMA = StructType(
     [StructField(c, StringType(), True) for c in ADS_COLUMNS]
     + [StructField("ingested_at", TimestampType(), True)]
@@ -87,22 +89,29 @@ def sales_export_winners(rows: DataFrame) -> DataFrame:
                           values=list(SALES_PAYLOAD) + ["row_no"])
 
 
-def ingest_sales(exports: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    """Upsert sales exports into the raw order-line table.
+def merge_sales(exports: DataFrame, target: DataFrame | None = None, batch: DataFrame | None = None) -> DataFrame:
+    """Upsert sales exports into the stored order-line table.
 
     Per key, the latest export holding it (its highest ``row_no`` there)
     supplies every value, NULLs included, and ``ingested_at`` is that
     export's ``exported_at``. With ``target`` the result also keeps every
-    stored key, replaced only where an export at least as new holds it.
+    stored key, replaced only where the export isn't older: applying old
+    exports again changes nothing. ``batch`` stands for exports already
+    merged among themselves.
     """
-    rows = sales_batch_rows(exports)
-    latest = latest_per_key(rows, list(SALES_KEY), [*ARRIVAL, "row_no"],
-                            values=list(SALES_PAYLOAD) + ["exported_at"])
-    batch = latest.withColumnRenamed("exported_at", "ingested_at").select(*SALES_RAW_SCHEMA.fieldNames())
+    if batch is None:
+        latest = latest_per_key(sales_batch_rows(exports), list(SALES_KEY), [*ARRIVAL, "row_no"],
+                                values=[*SALES_PAYLOAD, *ARRIVAL])
+        batch = latest.withColumnRenamed("exported_at", "ingested_at").select(*SALES_STORED_SCHEMA.fieldNames())
     if target is None:
         return batch
-    merged = upsert_latest(add_missing_columns(target, SALES_RAW_SCHEMA), batch, list(SALES_KEY))
-    return merged.select(*SALES_RAW_SCHEMA.fieldNames())
+    merged = upsert_latest(add_missing_columns(target, SALES_STORED_SCHEMA), batch, list(SALES_KEY), ["ingested_at", "export_id"])
+    return merged.select(*SALES_STORED_SCHEMA.fieldNames())
+
+
+def ingest_sales(exports: DataFrame) -> DataFrame:
+    """The raw order-line table of all ``exports``: one row per line, as the latest export holding it has it."""
+    return merge_sales(exports).select(*SALES_RAW_SCHEMA.fieldNames())
 
 
 def add_missing_columns(df: DataFrame, schema: StructType) -> DataFrame:
@@ -150,20 +159,22 @@ def ads_rejected_exports(rows: DataFrame) -> DataFrame:
             .select("export_id").distinct())
 
 
-def ingest_ads(exports: DataFrame, target: DataFrame | None = None) -> DataFrame:
+def ingest_ads(exports: DataFrame, target: DataFrame | None = None, batch: DataFrame | None = None) -> DataFrame:
     """Insert unseen ad days; a known day only gets a fresh ``ingested_at``.
 
     Values come from the earliest accepted export holding the day (first
     values win, later restatements are ignored); ``ingested_at`` is the
-    ``exported_at`` of the latest accepted export holding it.
+    ``exported_at`` of the latest accepted export holding it. ``batch``
+    stands for exports already merged among themselves.
     """
-    rows = ads_batch_rows(exports)
-    accepted = rows.join(ads_rejected_exports(rows), "export_id", "left_anti")
-    values = [c for c in ADS_COLUMNS if c != "data"]
-    batch = (accepted.groupBy("data")
-             .agg(F.min_by(F.struct(*values), F.struct(*ARRIVAL, "row_no")).alias("_v"),
-                  F.max("exported_at").alias("ingested_at"))
-             .select("data", *[F.col("_v." + c).alias(c) for c in values], "ingested_at"))
+    if batch is None:
+        rows = ads_batch_rows(exports)
+        accepted = rows.join(ads_rejected_exports(rows), "export_id", "left_anti")
+        values = [c for c in ADS_COLUMNS if c != "data"]
+        batch = (accepted.groupBy("data")
+                 .agg(F.min_by(F.struct(*values), F.struct(*ARRIVAL, "row_no")).alias("_v"),
+                      F.max("exported_at").alias("ingested_at"))
+                 .select("data", *[F.col("_v." + c).alias(c) for c in values], "ingested_at"))
     if target is None:
         return batch
     return insert_or_touch(target.select(*ADS_RAW_SCHEMA.fieldNames()), batch, ["data"])
@@ -202,21 +213,26 @@ def type_ledger(df: DataFrame) -> DataFrame:
     return df.withColumns(typed)
 
 
-def ingest_shipping(exports: DataFrame, target: DataFrame | None = None) -> DataFrame:
+def _ledger_batch(exports: DataFrame) -> DataFrame:
+    rows = ledger_rows(exports).filter(~F.col("_blank"))
+    # Cells that hold the fingerprint's separator can give two different rows one
+    # fingerprint; all fields then come from the row that arrived first. Each field is
+    # picked on its own, so a reader's unused columns never reach the shuffle.
+    arrival = F.struct(*ARRIVAL, "row_no")
+    return (type_ledger(rows).withColumn("_arrival", arrival).groupBy("row_hash")
+            .agg(*[F.min_by(c, "_arrival").alias(c) for c in LEDGER_COLUMNS], F.max("exported_at").alias("ingested_at"))
+            .select(*LEDGER_COLUMNS, "ingested_at", "row_hash"))
+
+
+def ingest_shipping(exports: DataFrame, target: DataFrame | None = None, batch: DataFrame | None = None) -> DataFrame:
     """Add unseen ledger rows, keyed by fingerprint, into the typed raw ledger.
 
     One row per distinct ``row_hash``: identical rows count once and an
     edited row stands beside its earlier version. ``ingested_at`` is the
-    ``exported_at`` of the latest export holding the hash.
+    ``exported_at`` of the latest export holding the hash. ``batch`` stands
+    for exports already merged among themselves.
     """
-    rows = ledger_rows(exports).filter(~F.col("_blank"))
-    # Cells that hold the fingerprint's separator can give two different rows one
-    # fingerprint; all fields then come from the row that arrived first. Each field is
-    # picked on its own, so a reader's unused columns never reach the shuffle.
-    arrival = F.shiftleft(F.col("export_id"), 31) + F.col("row_no")
-    batch = (type_ledger(rows).withColumn("_arrival", arrival).groupBy("row_hash")
-             .agg(*[F.min_by(c, "_arrival").alias(c) for c in LEDGER_COLUMNS], F.max("exported_at").alias("ingested_at"))
-             .select(*LEDGER_COLUMNS, "ingested_at", "row_hash"))
+    batch = batch if batch is not None else _ledger_batch(exports)
     if target is None:
         return batch
     return insert_or_touch(target.select(*LEDGER_RAW_SCHEMA.fieldNames()), batch, ["row_hash"],

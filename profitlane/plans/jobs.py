@@ -8,7 +8,9 @@ unchanged inputs writes identical contents.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +19,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from profitlane.plans import checks, clean, ingest, marts
 from profitlane.plans.warehouse import Warehouse
 from profitlane.operators.calendar import month_start
+from profitlane.operators.versions import merge_snapshot
 from profitlane.session import work_dir
 from profitlane.sources.store import TableStore
 
-RAW_TABLES = {"sales_raw": ingest.SALES_RAW_SCHEMA, "ads_raw": ingest.ADS_RAW_SCHEMA,
+RAW_TABLES = {"sales_raw": ingest.SALES_STORED_SCHEMA, "ads_raw": ingest.ADS_RAW_SCHEMA,
               "shipping_raw": ingest.LEDGER_RAW_SCHEMA}
 CLEAN_TABLES = ("fx_monthly", "fx_daily", "shipping_by_order", "products_clean", "ads_clean")
 PUBLISHED_MARTS = ("sales_lines", "line_profit", "shipping_daily", "daily_finance", "product_profit",
@@ -52,9 +55,9 @@ def run_ingest_sales(store: TableStore, exports: DataFrame, table: str = "sales_
     gains it (NULL on old rows). Exports with no row left after cleaning are
     skipped and reported.
     """
-    store.ensure(table, ingest.SALES_RAW_SCHEMA)
+    store.ensure(table, ingest.SALES_STORED_SCHEMA)
     target = store.read(table)
-    merged = ingest.ingest_sales(exports, target)
+    merged = ingest.merge_sales(exports, target)
     skipped = sorted(_skipped_exports(ingest.sales_rows(exports), ~F.col("_dropped")))
     return IngestResult(table, store.write(table, merged), skipped)
 
@@ -123,6 +126,44 @@ def publish_reporting_views(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return _counts_frame(spark, "view_name", counts)
 
 
+COST_HISTORY_SCHEMA = "sku_internal string, valid_from date, valid_to date, cogs_pln decimal(18,4)"
+
+
+def merge_costs(store: TableStore, products: DataFrame, day: dt.date, table: str = "product_cost_history") -> str:
+    """Merge the clean product master of ``day`` into the stored history of unit costs."""
+    history = store.read(table) if store.exists(table) else store.spark.createDataFrame([], COST_HISTORY_SCHEMA)
+    return store.write(table, merge_snapshot(history, products, day, "sku_internal", "cogs_pln"))
+
+
+def publish_marts(store: TableStore, wh: Warehouse) -> None:
+    """Store the typed lines and marts, and publish them under their names for all sessions.
+
+    Each mart is built from the stored ones it rests on, so lines and ledger are read once.
+    """
+    def put(name: str, df: DataFrame) -> DataFrame:
+        store.write(name, df)
+        store.publish_for_all(name)
+        return store.read(name)
+
+    store.write("sales_raw", wh.sales_raw)
+    store.write("shipping_raw", wh.shipping_raw)
+    wh = wh.with_stored({name: store.read(name) for name in ("sales_raw", "shipping_raw")})
+    for name in PUBLISHED_MARTS[:-1]:
+        put(name, getattr(wh, name))
+    put("product_profit_daily", marts.product_profit_daily(store.read("product_profit")))
+
+
+def control_totals(spark: SparkSession, names: Sequence[str] = PUBLISHED_MARTS) -> DataFrame:
+    """Rows, first and last day and revenue of each published table, read by name."""
+    def totals(name: str) -> DataFrame:
+        table = spark.table(name)
+        day = "date" if "date" in table.columns else "order_date"
+        revenue = F.sum("revenue_pln") if "revenue_pln" in table.columns else F.lit(None).cast("double")
+        return table.agg(F.count("*").alias("row_count"), F.min(day).alias("first_date"), F.max(day).alias("last_date"),
+                         revenue.alias("revenue_pln")).select(F.lit(name).alias("view_name"), "*")
+    return reduce(DataFrame.unionByName, map(totals, names))
+
+
 def full_refresh(spark: SparkSession, store: TableStore, sales_export: DataFrame, ads_export: DataFrame,
                  shipping_export: DataFrame, product_sheet: DataFrame, fx_sheet: DataFrame) -> DataFrame:
     """The whole warehouse in one job, from exports to published marts and checks.

@@ -7,12 +7,15 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from profitlane.functions.parsing import safe_ratio, z
+from profitlane.functions.cells import integer_or_null, is_signed_integer_text
+from profitlane.functions.parsing import parse_money, parse_polish_date, safe_ratio, z
 from profitlane.operators.calendar import attach_monthly_rate, month_start
-from profitlane.operators.ranking import top_k, top_k_per_group
+from profitlane.operators.ranking import running_totals, top_k, top_k_per_group
+from profitlane.operators.versions import attach_as_of
 from profitlane.plans.clean import LOST_DECIMAL_HIGH, LOST_DECIMAL_LOW, RATE, repair_lost_decimals
-from profitlane.plans import marts
+from profitlane.plans import ingest, marts
 from profitlane.plans.marts import AMOUNT
+from profitlane.sources.exports import SALES_KEY
 
 RETURN_LABEL_TYPE = "Shipping label for return purchase"
 ORDER_PAYMENT_TYPE = "Order Payment"
@@ -152,28 +155,76 @@ def loss_making_products(lifetime: DataFrame) -> DataFrame:
 
 
 def abc_product_classes(profit_lines: DataFrame) -> DataFrame:
-    """SKUs ranked by revenue and classed A, B or C by cumulative revenue share.
-
-    The ranking is a global order over one row per SKU (a catalog-sized
-    table, not the order lines); the running share is a window over it.
-    """
-    per_sku = profit_lines.filter(F.col("sku").isNotNull()).groupBy("sku").agg(
-        F.sum("revenue_pln").alias("_rev"))
-    ranked_w = Window.orderBy(F.desc("_rev"), F.asc("sku"))
-    running = ranked_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    j = per_sku.withColumn("_total", F.sum("_rev").over(Window.partitionBy()))
-    out = j.select(
-        "sku",
-        F.row_number().over(ranked_w).cast("bigint").alias("rank"),
-        F.col("_rev").cast("double").alias("revenue_pln"),
-        safe_ratio("_rev", "_total").alias("share"),
-        safe_ratio(F.sum("_rev").over(running), F.col("_total")).alias("cumulative_share"),
-    )
+    """SKUs ranked by revenue and classed A, B or C by cumulative revenue share."""
+    per_sku = profit_lines.filter(F.col("sku").isNotNull()).groupBy("sku").agg(F.sum("revenue_pln").alias("_rev"))
+    ranked = running_totals(per_sku, [F.desc("_rev"), F.asc("sku")], "_rev")
+    total = F.broadcast(ranked.agg(F.sum("_rev").alias("_total")).withColumn("_one", F.lit(1)))
+    out = ranked.withColumn("_one", F.lit(1)).join(total, "_one").select(
+        "sku", F.col("rank").cast("bigint").alias("rank"), F.col("_rev").cast("double").alias("revenue_pln"),
+        safe_ratio("_rev", "_total").alias("share"), safe_ratio("running", "_total").alias("cumulative_share"))
     before = F.col("cumulative_share") - F.col("share")
     return out.withColumn("class", F.when(before < ABC_A_LIMIT, "A").when(before < ABC_B_LIMIT, "B")
                           .otherwise("C"))
 
 
+def products_bought_together(sales_raw: DataFrame) -> DataFrame:
+    """Pairs of SKUs with common orders, and how much more often than by chance they meet.
+
+    An order's lines of one SKU count once. All pairs stay, however rare. Orders meet by a join on
+    their id, which Spark splits where one order is very large, and pairs are counted before they
+    are shuffled, so a bestselling SKU costs a row per partner and task.
+    """
+    held = sales_raw.select("order_id", F.col("sku_raw").alias("sku")).where("order_id is not null").distinct()
+    with_sku = held.where("sku is not null")
+    one, two = with_sku.withColumnRenamed("sku", "sku_a"), with_sku.withColumnRenamed("sku", "sku_b")
+    pairs = one.join(two, "order_id").where("sku_a < sku_b").groupBy("sku_a", "sku_b").agg(F.count("*").alias("orders_together"))
+    per_sku = with_sku.groupBy("sku").agg(F.count("*").alias("orders"))
+    of = lambda side: per_sku.select(F.col("sku").alias(f"sku_{side}"), F.col("orders").alias(f"orders_{side}"))
+    total = F.broadcast(held.agg(F.count_distinct("order_id").alias("n")).withColumn("_one", F.lit(1)))
+    found = pairs.join(of("a"), "sku_a").join(of("b"), "sku_b").withColumn("_one", F.lit(1)).join(total, "_one")
+    lift = F.col("orders_together") * F.col("n").cast("double") / (F.col("orders_a") * F.col("orders_b").cast("double"))
+    return found.select("sku_a", "sku_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def cost_restatement_monthly(profit_lines: DataFrame, cost_history: DataFrame) -> DataFrame:
+    """Per month, the cost of goods at today's unit costs and at those valid on the sale date.
+
+    ``cost_history`` holds versions (sku_internal, valid_from, valid_to, cogs_pln). A line without
+    a date keeps today's cost, an unknown cost counts as 0, and each line counts once.
+    """
+    lines = attach_as_of(profit_lines, cost_history, "sku", "order_date", "sku_internal", "cogs_pln", "_cost")
+    at_sale = F.when(F.col("order_date").isNull(), F.col("total_cost_pln")).otherwise((z("_cost") * F.col("quantity")).cast(AMOUNT))
+    exact = lambda c: F.sum(c).cast("decimal(38,4)")
+    sums = lines.withColumn("_then", at_sale).groupBy(month_start("order_date").alias("month")).agg(
+        F.sum("revenue_pln").cast("double").alias("revenue_pln"), exact("total_cost_pln").alias("cogs_current_pln"), exact("_then").alias("cogs_at_sale_pln"))
+    return sums.withColumn("profit_at_sale_cost_pln", F.col("revenue_pln") - F.col("cogs_at_sale_pln").cast("double")).withColumn(
+        "restated_pln", (F.col("cogs_current_pln") - F.col("cogs_at_sale_pln")).cast("decimal(38,4)"))
+
+
+def month_close_changes(sales_exports: DataFrame, close_day: int = 4) -> DataFrame:
+    """Why a month's revenue changed after it was closed: late lines, and corrected ones.
+
+    A month closes at midnight (UTC) on day ``close_day`` of the next one. Both states of a line, at
+    the closing of its own month and now, come out of one pass over its exports. Lines without a
+    purchase date have no closing and are left out.
+    """
+    worth = ((z(parse_money("item_price_eur_raw")) + z(parse_money("customer_shipping_eur_raw"))).cast("decimal(21,6)")
+             * z(integer_or_null("quantity_raw", is_signed_integer_text))).cast(AMOUNT)
+    rows = ingest.sales_batch_rows(sales_exports).withColumn("month", month_start(parse_polish_date("purchase_datetime_raw")))
+    closing = F.to_timestamp(F.date_add(F.add_months("month", 1), close_day - 1))
+    arrival = F.struct(*ingest.ARRIVAL, "row_no")
+    text = F.struct("item_price_eur_raw", "customer_shipping_eur_raw", "quantity_raw")
+    lines = rows.where("month is not null").groupBy("month", *SALES_KEY).agg(
+        F.max_by(text, arrival).alias("now"), F.max_by(text, F.when(F.col("exported_at") < closing, arrival)).alias("then"))
+    now = lines.select("month", "then", "now.*").withColumn("current", worth).select("month", "then", "current")
+    both = now.select("month", "current", F.col("then").isNotNull().alias("known"), "then.*").withColumn("reported", F.when(F.col("known"), worth))
+    exact = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,4)")
+    changed = F.col("known") & (F.col("reported") != F.col("current"))
+    return both.groupBy("month").agg(
+        exact("reported").alias("reported_eur"), F.count_if(~F.col("known")).alias("late_lines"), exact(F.when(~F.col("known"), F.col("current"))).alias("late_eur"),
+        F.count_if(changed).alias("corrected_lines"), exact(F.when(changed, F.col("current") - F.col("reported"))).alias("corrected_eur"), exact("current").alias("current_eur"))
+
+
 def revenue_fx_basis_gap(profit_lines: DataFrame, fx_month: DataFrame) -> DataFrame:
     """Per month, revenue at the fixed rate against revenue at the month's average rate."""
     monthly = profit_lines.groupBy(month_start("order_date").alias("month")).agg(

@@ -11,16 +11,18 @@ publishing) run their writes under a fresh folder below the session's
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitlane.operators.calendar import month_start
-from profitlane.plans import approx, audit, checks, clean, ingest, jobs, marts, reports
+from profitlane.plans import approx, audit, channels, checks, clean, ingest, jobs, marts, refresh, reports
 from profitlane.plans.warehouse import Warehouse
 from profitlane.session import configure, work_dir
 from profitlane.sources.exports import read_table
+from profitlane.sources.monthly import MonthTable
 from profitlane.sources.store import TableStore
 
 
@@ -51,7 +53,41 @@ def ingest_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every sales export merged, in arrival order, into the raw order-line table."""
     store = _store(spark, "ingest_sales")
     res = jobs.run_ingest_sales(store, _table(spark, tables_dir, "sales_export"))
-    return spark.read.parquet(res.path)
+    return spark.read.parquet(res.path).select(*ingest.SALES_RAW_SCHEMA.fieldNames())
+
+
+def _periods(unit: str, *exports: DataFrame) -> list[dt.date]:
+    """First days of the calendar periods in which the exports were made, in order."""
+    found = {r[0] for rows in exports for r in rows.select(F.trunc("exported_at", unit)).distinct().collect()}
+    return sorted(found)
+
+
+def ingest_sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw order-line table stored by purchase month, taking in a month of exports at a time.
+
+    Returns, per stored month, its lines, how many runs wrote it, and its latest stamp.
+    """
+    exports = _table(spark, tables_dir, "sales_export")
+    table = MonthTable(spark, work_dir(spark, "sales_by_month"), ingest.SALES_STORED_SCHEMA)
+    written: Counter = Counter()
+    for month in _periods("month", exports):
+        written.update(refresh.merge_by_month(table, refresh.SHEETS["sales"], exports.where(F.trunc("exported_at", "month") == F.lit(month))))
+    runs = spark.createDataFrame(list(written.items()), "run_month date, writes long")
+    stored = table.read().groupBy("month").agg(F.count("*").alias("lines"), F.max("ingested_at").alias("last_ingested"))
+    return (stored.join(F.broadcast(runs), F.col("month").eqNullSafe(F.col("run_month")))
+            .select("month", "lines", "writes", "last_ingested"))
+
+
+def scheduled_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored daily profit and loss after each quarter's exports: its days, revenue and profit."""
+    sheets = {name: _table(spark, tables_dir, f"{name}_export") for name in refresh.SHEETS}
+    masters = [_table(spark, tables_dir, name) for name in ("product_sheet", "fx_sheet")]
+    job, report = refresh.FinanceRefresh(spark, work_dir(spark, "scheduled_refresh")), []
+    for quarter in _periods("quarter", *sheets.values()):
+        of_quarter = {name: rows.where(F.trunc("exported_at", "quarter") == F.lit(quarter)) for name, rows in sheets.items()}
+        exports = job.run(of_quarter, *masters)
+        report.append((quarter, exports, *job.daily_finance().agg(F.count("*"), F.sum("revenue_pln"), F.sum("profit_pln_final")).first()))
+    return spark.createDataFrame(report, "quarter date, exports long, days long, revenue_pln double, profit_pln_final double")
 
 
 def ingest_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,8 +223,49 @@ def publish_reporting_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.publish_reporting_views(spark, warehouse(spark, tables_dir))
 
 
+def dashboard_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the marts for all sessions, and return control totals that another session read by name."""
+    jobs.publish_marts(_store(spark, "dashboard"), warehouse(spark, tables_dir))
+    totals = jobs.control_totals(configure(spark.newSession()))
+    return spark.createDataFrame(totals.collect(), totals.schema)
+
+
+# -------------------------------------------------------------- channels
+
+def dated_costs_and_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit costs and daily exchange rates with the days they are valid, as a stored table."""
+    versions = channels.dated_costs_and_rates(_table(spark, tables_dir, "cost_sheet"), _table(spark, tables_dir, "fx_daily_sheet"))
+    return _written(spark, "dated_costs_and_rates", versions)
+
+
+def _common_lines(spark: SparkSession, tables_dir: str, versions: DataFrame) -> DataFrame:
+    return channels.common_order_lines(warehouse(spark, tables_dir).lines_typed, _table(spark, tables_dir, "shop_orders"), versions)
+
+
+def common_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines of the marketplace and the web shop in one schema, in PLN as of the sale date."""
+    return channels.as_published(_common_lines(spark, tables_dir, dated_costs_and_rates(spark, tables_dir)))
+
+
+def all_channels_finance_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily profit and loss of both channels at the costs and rates of each day, as a stored table."""
+    wh, versions = warehouse(spark, tables_dir), dated_costs_and_rates(spark, tables_dir)
+    lines = _common_lines(spark, tables_dir, versions)
+    return _written(spark, "all_channels_finance_daily", channels.all_channels_finance_daily(lines, wh.ads_clean, wh.shipping_daily_typed, versions))
+
+
 # --------------------------------------------------------------- reports
 
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products with common orders, to plan bundles and ads."""
+    return reports.products_bought_together(warehouse(spark, tables_dir).sales_raw)
+
+
+def month_close_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, what late and corrected lines changed after the month was closed."""
+    return reports.month_close_changes(_table(spark, tables_dir, "sales_export"))
+
+
 def order_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse(spark, tables_dir)
     return reports.order_profit(wh.line_profit_typed, wh.shipping_by_order, wh.fx_monthly)

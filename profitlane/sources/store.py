@@ -113,3 +113,15 @@ class TableStore:
             raise ValueError(f"table {name!r} has no committed version")
         self.spark.read.parquet(path).createOrReplaceTempView(view or name)
         return path
+
+    def publish_for_all(self, name: str) -> None:
+        """Let every session that shares the catalog read the current version under ``name``.
+
+        The name is a view in the catalog over the version's folder. Publishing a later version
+        replaces it in one step; readers of the earlier one finish on its files. With a shared
+        metastore the name also outlasts the application.
+        """
+        path = self.current(name)
+        if path is None:
+            raise ValueError(f"table {name!r} has no committed version")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
