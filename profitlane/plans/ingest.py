@@ -145,8 +145,15 @@ def ads_rows(exports: DataFrame) -> DataFrame:
         *[F.col(f"`{c}`").alias("data" if canon[c] == key else canon[c]) for c in sheet_cols
           if not (canon[c] == "data" and key != "data")],
         *[F.col(m) for m in EXPORT_META if m in exports.columns])
-    df = clean_cells(bind_cells(named, ADS_COLUMNS, by_position=False), ADS_COLUMNS)
-    return df.withColumn("_blank", all_null(ADS_COLUMNS))
+    cells = (*ADS_COLUMNS, *new_ads_columns(named))
+    df = clean_cells(bind_cells(named, cells, by_position=False), cells)
+    return df.withColumn("_blank", all_null(cells))
+
+
+def new_ads_columns(rows: DataFrame) -> list[str]:
+    """Names of the columns that the ads sheet has gained, in sheet order."""
+    known = {*ADS_COLUMNS, *EXPORT_META, "ingested_at", "month", "_blank"}
+    return [name for name in canonical_names([c for c in rows.columns if c not in known]) if name not in known]
 
 
 def ads_batch_rows(exports: DataFrame) -> DataFrame:
@@ -164,20 +171,23 @@ def ingest_ads(exports: DataFrame, target: DataFrame | None = None, batch: DataF
 
     Values come from the earliest accepted export holding the day (first
     values win, later restatements are ignored); ``ingested_at`` is the
-    ``exported_at`` of the latest accepted export holding it. ``batch``
-    stands for exports already merged among themselves.
+    ``exported_at`` of the latest accepted export holding it. Columns that
+    the sheet has gained join the table, and stay NULL on days inserted
+    without them. ``batch`` stands for exports already merged among themselves.
     """
     if batch is None:
         rows = ads_batch_rows(exports)
         accepted = rows.join(ads_rejected_exports(rows), "export_id", "left_anti")
-        values = [c for c in ADS_COLUMNS if c != "data"]
+        values = [c for c in (*ADS_COLUMNS, *new_ads_columns(rows)) if c != "data"]
         batch = (accepted.groupBy("data")
                  .agg(F.min_by(F.struct(*values), F.struct(*ARRIVAL, "row_no")).alias("_v"),
                       F.max("exported_at").alias("ingested_at"))
                  .select("data", *[F.col("_v." + c).alias(c) for c in values], "ingested_at"))
     if target is None:
         return batch
-    return insert_or_touch(target.select(*ADS_RAW_SCHEMA.fieldNames()), batch, ["data"])
+    gained = dict.fromkeys([*new_ads_columns(target), *new_ads_columns(batch)])
+    schema = StructType([*ADS_RAW_SCHEMA.fields[:-1], *[StructField(c, StringType(), True) for c in gained], ADS_RAW_SCHEMA.fields[-1]])
+    return insert_or_touch(add_missing_columns(target, schema), add_missing_columns(batch, schema), ["data"])
 
 
 # ------------------------------------------------------------------ shipping

@@ -26,6 +26,7 @@ from profitlane.plans import clean, ingest, marts
 from profitlane.session import work_dir
 from profitlane.sources.exports import SALES_RAW_COLUMNS
 from profitlane.sources.monthly import MonthTable, months_of
+from profitlane.sources.sheet_files import read_named_sheets, read_sales_sheets
 
 DAILY_FINANCE_SCHEMA = StructType([StructField(c, DateType() if c == "date" else LongType() if c in ("shipments", "orders", "products_sold") else DoubleType())
                                    for c in marts.DAILY_FINANCE_COLUMNS])
@@ -141,3 +142,14 @@ class FinanceRefresh:
 
     def daily_finance(self) -> DataFrame:
         return self.daily.read().select(*marts.DAILY_FINANCE_COLUMNS)
+
+
+def refresh_from_files(refresh: FinanceRefresh, folder: str) -> int:
+    """Take in the sheet files below ``folder`` that no earlier run has taken; returns how many exports.
+
+    Exports lie in the subfolders sales, ads and shipping, the master sheets in products and rates.
+    """
+    spark = refresh.spark
+    exports = {"sales": read_sales_sheets(spark, f"{folder}/sales"), "ads": read_named_sheets(spark, f"{folder}/ads"),
+               "shipping": read_named_sheets(spark, f"{folder}/shipping")}
+    return refresh.run(exports, *[read_named_sheets(spark, f"{folder}/{name}", exports=False) for name in ("products", "rates")])

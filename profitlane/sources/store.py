@@ -67,7 +67,8 @@ class TableStore:
     def previous(self, name: str, path: str) -> str | None:
         """The committed version that was current before the one at ``path``."""
         committed = [p for _, p, ok in self.versions(name) if ok]
-        at = committed.index(path)
+        folder = lambda p: p.rstrip("/").rsplit("/", 1)[-1]  # the same path can be written with or without its scheme
+        at = list(map(folder, committed)).index(folder(path))
         return committed[at - 1] if at else None
 
     def read(self, name: str, schema: StructType | None = None, path: str | None = None) -> DataFrame | None:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from decimal import Decimal
 
 from profitlane.plans import checks, ingest, jobs
-from profitlane.sources.exports import LEDGER_COLUMNS, SALES_EXPORT_SCHEMA
+from profitlane.sources.exports import LEDGER_COLUMNS, LEDGER_EXPORT_SCHEMA, SALES_EXPORT_SCHEMA
 from profitlane.sources.store import TableStore
-from profitlane.streaming.ingest_stream import ingest_stream
+from profitlane.streaming.ingest_stream import ingest_stream, shipping_daily_stream
 from tests.test_jobs import SALES_SCHEMA, sales_row
 
 
@@ -31,6 +32,23 @@ def test_streams_keep_what_batch_jobs_and_earlier_streams_wrote(spark):
     assert sorted(r["order_id"] for r in store.read("sales_raw").collect()) == [f"PO-{n}" for n in range(1, 6)]
 
 
+def test_shipping_stream_takes_over_the_ledger_of_a_batch_job(spark):
+    store, inbox = TableStore(spark, tempfile.mkdtemp(prefix="run-")), tempfile.mkdtemp(prefix="run-")
+
+    def export(n, *entries):
+        rows = [tuple({"date_time": f"2025-01-0{day} 08:00:00", "shipping": str(cents), "shipping_tax": "0", "currency": "EUR"}.get(c) for c in LEDGER_COLUMNS)
+                + (n, dt.datetime(2025, 1, 9, n), k) for k, (day, cents) in enumerate(entries)]
+        return spark.createDataFrame(rows, LEDGER_EXPORT_SCHEMA)
+
+    jobs.run_ingest_shipping(store, export(1, (1, -500), (2, -300)))
+    fx = spark.createDataFrame([(dt.date(2025, 1, 1), Decimal(4))], "month_start_date date, eur_pln_avg decimal(18,9)")
+    for n, entries in ((2, [(2, -300), (3, -100)]), (3, [(2, 50), (3, -100)])):
+        export(n, *entries).coalesce(1).write.mode("append").parquet(inbox)
+        shipping_daily_stream(spark, inbox, store, fx, f"{store.root}/stream").awaitTermination()
+    got = {r["date"].day: (r["shipping_cost_eur"], r["shipping_cost_pln"]) for r in store.read("shipping_daily").collect()}
+    assert got == {1: (5.0, 20.0), 2: (2.5, 10.0), 3: (1.0, 4.0)}
+
+
 def test_ledger_rows_with_equal_fingerprints_count_once(spark):
     # The two rows differ, but joined by the separator their cells read the same.
     row = lambda city, state, n: tuple({"ship_city": city, "ship_state": state, "total": "-100", "order_id": "PO-1"}.get(c) for c in LEDGER_COLUMNS) + (n, dt.datetime(2025, 1, n), 1)
