@@ -106,11 +106,6 @@ def canonical_names(headers: Sequence[str | None]) -> list[str]:
     return names
 
 
-def canonicalize_columns(df: DataFrame) -> DataFrame:
-    """Rename every column to its canonical name (metadata only)."""
-    return df.toDF(*canonical_names(df.columns))
-
-
 def column_letter_index(letters: str) -> int:
     """0-based index of a spreadsheet column letter such as ``A`` or ``AH``."""
     n = 0

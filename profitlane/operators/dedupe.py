@@ -1,6 +1,6 @@
 """One row per key, chosen by an ordering, as a hash aggregation.
 
-``max_by``/``min_by`` over a struct keep the whole winning row while letting
+``max_by`` over a struct keeps the whole winning row while letting
 Spark aggregate partially before the shuffle, so a hot key costs one row per
 map partition instead of a sort of all its rows in one task.
 """
@@ -13,15 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-          values: Sequence[str] | None, newest: bool) -> DataFrame:
-    values = [c for c in (values if values is not None else df.columns) if c not in keys]
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    pick = F.max_by if newest else F.min_by
-    winner = pick(F.struct(*[F.col(c) for c in values]), F.struct(*order_cols)).alias("_w")
-    return df.groupBy(*keys).agg(winner).select(*keys, *[F.col("_w." + c).alias(c) for c in values])
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                    values: Sequence[str] | None = None) -> DataFrame:
     """Keep, per key, the row whose ``order`` struct is greatest.
@@ -29,18 +20,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     NULL keys group together (NULL equals NULL). Ties on ``order`` are
     broken arbitrarily, so callers pass a unique ordering.
     """
-    return _pick(df, keys, order, values, newest=True)
-
-
-def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                     values: Sequence[str] | None = None) -> DataFrame:
-    """Keep, per key, the row whose ``order`` struct is smallest."""
-    return _pick(df, keys, order, values, newest=False)
-
-
-def dedupe_by_fingerprint(df: DataFrame, hash_col: str = "row_hash",
-                          order: Sequence[str | Column] | None = None) -> DataFrame:
-    """One row per fingerprint; the first row by ``order`` when given."""
-    if order is None:
-        return df.dropDuplicates([hash_col])
-    return earliest_per_key(df, [hash_col], order)
+    values = [c for c in (values if values is not None else df.columns) if c not in keys]
+    winner = F.max_by(F.struct(*values), F.struct(*order)).alias("_w")
+    return df.groupBy(*keys).agg(winner).select(*keys, *[F.col("_w." + c).alias(c) for c in values])
