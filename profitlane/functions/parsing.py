@@ -52,7 +52,7 @@ def parse_decimal_comma(c: str | Column, dtype: str = MONEY) -> Column:
 
 
 def parse_polish_date(c: str | Column, strict: bool = True) -> Column:
-    """Date from ``13 gru. 2025, 07:32 CET(UTC+1)``.
+    """Date from ``31 gru. 2025, 23:48 CET(UTC+1)``.
 
     Only the text before the first comma counts (time and zone are ignored);
     it is read as day, Polish month token and year.

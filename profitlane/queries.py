@@ -176,8 +176,8 @@ def product_profit_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written(spark, "product_profit_daily", warehouse(spark, tables_dir).product_profit_daily)
 
 
-def latest_sales_month(wh: Warehouse) -> dt.date:
-    """First day of the month of the newest order date (one aggregate row)."""
+def latest_sales_month(wh: Warehouse) -> dt.date | None:
+    """First day of the month of the newest order date (one aggregate row); None without dated lines."""
     return wh.lines_typed.agg(F.max(month_start("order_date"))).collect()[0][0]
 
 
@@ -190,6 +190,8 @@ def daily_finance_for_month(spark: SparkSession, tables_dir: str, month: dt.date
     """
     wh = warehouse(spark, tables_dir)
     month = month or latest_sales_month(wh)
+    if month is None:
+        return wh.daily_finance.limit(0)
     path = work_dir(spark, "daily_finance_for_month") + "/daily_finance"
     wh.daily_finance.withColumn("month", month_start("date")).write.partitionBy("month").parquet(path)
     jobs.replace_month(path, jobs.daily_finance_for_month(wh, month), month)

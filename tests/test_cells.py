@@ -53,15 +53,15 @@ def test_parse_decimal_comma(spark):
 
 
 def test_parse_polish_date(spark):
-    vals = ["13 gru. 2025, 07:32 CET(UTC+1)", "1 maj 2025, 23:59 CEST(UTC+2)",
+    vals = ["31 gru. 2025, 23:48 CET(UTC+1)", "1 maj 2025, 23:59 CEST(UTC+2)",
             "5 paź. 2025, 00:01 CEST(UTC+2)", "31 sty. 2025, 12:00 CET(UTC+1)", None]
     got = one_col(spark, vals, lambda c: parse_polish_date(c))
-    assert got == [dt.date(2025, 12, 13), dt.date(2025, 5, 1), dt.date(2025, 10, 5),
+    assert got == [dt.date(2025, 12, 31), dt.date(2025, 5, 1), dt.date(2025, 10, 5),
                    dt.date(2025, 1, 31), None]
 
 
 def test_parse_polish_date_rejects_unknown_month(spark):
-    assert one_col(spark, ["13 dec. 2025, 07:32"], lambda c: parse_polish_date(c, strict=False)) == [None]
+    assert one_col(spark, ["31 dec. 2025, 23:48"], lambda c: parse_polish_date(c, strict=False)) == [None]
 
 
 def test_canonical_names():

@@ -18,7 +18,7 @@ SALES_SCHEMA = ", ".join(f"{c} string" for c in SALES_COLUMNS) + ", export_id bi
 
 def sales_row(order_id, status, price, export_id, hour, row_no):
     cells = {"order_id": order_id, "quantity_raw": "1", "product_name_raw": "Lampe", "sku_raw": "KT-1",
-             "purchase_datetime_raw": "13 gru. 2025, 07:32 CET(UTC+1)", "order_status_raw": status,
+             "purchase_datetime_raw": "31 gru. 2025, 23:48 CET(UTC+1)", "order_status_raw": status,
              "item_price_eur_raw": price, "customer_shipping_eur_raw": "0"}
     return (*[cells[c] for c in SALES_COLUMNS], export_id, dt.datetime(2025, 12, 14, hour), row_no)
 

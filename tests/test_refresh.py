@@ -28,7 +28,7 @@ def line(order_id, bought, status, export_id, hour):
 def test_a_merge_rewrites_only_its_months(spark):
     table = MonthTable(spark, tempfile.mkdtemp(prefix="run-") + "/sales", ingest.SALES_STORED_SCHEMA)
     merge = lambda *rows: refresh.merge_by_month(table, refresh.SHEETS["sales"], spark.createDataFrame(list(rows), SALES_SCHEMA))
-    december, january, last_day = "13 gru. 2025, 07:32 CET(UTC+1)", "2 sty. 2026, 07:32 CET(UTC+1)", "31 sty. 2026, 23:59 CET(UTC+1)"
+    december, january, last_day = "31 gru. 2025, 23:48 CET(UTC+1)", "1 sty. 2026, 00:05 CET(UTC+1)", "31 sty. 2026, 23:59 CET(UTC+1)"
     first = [line("PO-1", december, "Pending", 1, 1), line("PO-2", january, "Pending", 1, 1), line("PO-3", None, "Pending", 1, 1)]
     assert len(merge(*first)) == 3
     before = files(table.path)

@@ -38,7 +38,7 @@ def test_abc_classes_over_many_ranges(spark):
 
 
 def test_month_close_tells_late_from_corrected_lines(spark):
-    def line(order_id, price, export_id, when, bought="13 gru. 2025, 07:32 CET(UTC+1)"):
+    def line(order_id, price, export_id, when, bought="31 gru. 2025, 23:48 CET(UTC+1)"):
         row = list(sales_row(order_id, "Pending", price, export_id, 1, 1))
         row[4], row[-2] = bought, dt.datetime.fromisoformat(when)
         return tuple(row)
