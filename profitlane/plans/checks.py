@@ -88,15 +88,11 @@ def qa_unparsed_ledger_values(shipping_export: DataFrame) -> DataFrame:
     """Ledger cells that hold text but lose their value when typed."""
     checked = ["date_time", *LEDGER_BIGINT_COLUMNS]
     text = distinct_ledger_rows(shipping_export)
-    typed = type_ledger(text.select("row_hash", *checked))
-    pairs = text.select("row_hash", *[F.col(c).alias("t_" + c) for c in checked]).join(
-        typed.select("row_hash", *[F.col(c).alias("v_" + c) for c in checked]), "row_hash")
-    cells = pairs.select("row_hash", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col("t_" + c).alias("raw_value"),
-                 F.col("v_" + c).isNull().alias("_lost")) for c in checked])).alias("_c"))
-    return (cells.select("row_hash", "_c.*")
-            .filter(F.col("raw_value").isNotNull() & F.col("_lost"))
-            .select("row_hash", "column_name", "raw_value"))
+    typed = type_ledger(text.withColumns({"text_" + c: F.col(c) for c in checked}))
+    lost = [F.when(F.col(c).isNull() & F.col("text_" + c).isNotNull(),
+                   F.struct(F.lit(c).alias("column_name"), F.col("text_" + c).alias("raw_value"))) for c in checked]
+    return (typed.select("row_hash", F.explode(F.array_compact(F.array(*lost))).alias("_cell"))
+            .select("row_hash", "_cell.*"))
 
 
 def qa_label_amount_bands(ledger: DataFrame) -> DataFrame:

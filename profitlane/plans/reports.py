@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -332,18 +333,26 @@ def ads_spend_by_month(ads: DataFrame, lines: DataFrame, fx_month: DataFrame,
     return marts.as_doubles(out, money).select("month", *money, "ad_share")
 
 
-def payout_statement_monthly(ledger: DataFrame) -> DataFrame:
-    """What the platform charged and paid out per month, currency and transaction type.
+def ledger_entries(ledger: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ledger's entries in their latest version, with ``columns`` and their type, order and order item.
 
     Ledger rows that share type, reference, order and order item are versions of one
     entry, of which the latest counts; a row without a reference is an entry of its own.
-    Amounts keep their sign and currency, and a missing amount adds nothing.
     """
-    amounts = ["subtotal", "service_fee_tax_incl", "shipping", "product_tax", "shipping_tax", "total"]
     own = F.when(F.col("related_id").isNull(), F.col("row_hash")).alias("_own")
-    latest = F.max_by(F.struct("date_time", "currency", *amounts), F.struct("ingested_at", "row_hash")).alias("_latest")
-    entries = (ledger.groupBy("transaction_type", "related_id", "order_id", "order_item_id", own).agg(latest)
-               .select("transaction_type", "_latest.*"))
+    latest = F.max_by(F.struct(*columns), F.struct("ingested_at", "row_hash")).alias("_latest")
+    return (ledger.groupBy("transaction_type", "related_id", "order_id", "order_item_id", own).agg(latest)
+            .select("transaction_type", "order_id", "order_item_id", "_latest.*"))
+
+
+def payout_statement_monthly(ledger: DataFrame) -> DataFrame:
+    """What the platform charged and paid out per month, currency and transaction type.
+
+    Counts each entry once, in its latest version. Amounts keep their sign and currency,
+    and a missing amount adds nothing.
+    """
+    amounts = ["subtotal", "service_fee_tax_incl", "shipping", "product_tax", "shipping_tax", "total"]
+    entries = ledger_entries(ledger, ["date_time", "currency", *amounts])
 
     def total(*cols: str) -> Column:
         cents = sum((F.sum(z(c).cast("decimal(20,0)")) for c in cols[1:]), F.sum(z(cols[0]).cast("decimal(20,0)")))
@@ -360,6 +369,49 @@ def payout_statement_monthly(ledger: DataFrame) -> DataFrame:
     )
 
 
+def product_settled_profit(ledger: DataFrame, fx_month: DataFrame, products: DataFrame) -> DataFrame:
+    """What each product earned by the ledger: payments, its share of all other entries, less the cost of goods.
+
+    Fees, refunds and labels of an order are shared among its payments by subtotal, or equally
+    if no subtotal is positive. What belongs to no payment stands in the row without SKU, so that
+    all rows together total the ledger. Units of orders with a refund carry no cost. An amount
+    without a total, rate or known currency adds nothing; such payments are counted.
+
+    Entries are summed per order and SKU before they meet, so neither a long order nor the
+    entries without an order fill a task.
+    """
+    entries = attach_monthly_rate(ledger_entries(ledger, ["date_time", "currency", "sku", "quantity", "subtotal", "total"])
+                                  .withColumn("_day", F.to_date("date_time")), fx_month, "_day")
+    amount = F.when(F.col("currency") == "EUR", _cents_to_eur("total") * F.col("_rate")).when(F.col("currency") == "PLN", _cents_to_eur("total"))
+    is_payment = F.col("transaction_type").eqNullSafe(ORDER_PAYMENT_TYPE)
+    parts = (entries.select("order_id", is_payment.alias("is_payment"), F.when(is_payment, F.col("sku")).alias("sku"), "quantity",
+                            "transaction_type", F.greatest(z("subtotal"), F.lit(0)).alias("weight"), amount.cast(AMOUNT).alias("amount"))
+             .groupBy("order_id", "is_payment", "sku")
+             .agg(F.sum("amount").alias("amount"), F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("entries"),
+                  F.sum(F.when(F.col("amount").isNotNull(), F.col("quantity"))).alias("units"),
+                  F.count(F.when(F.col("amount").isNull(), 1)).alias("without_amount"),
+                  F.max(F.col("transaction_type").eqNullSafe(REFUND_TYPE)).alias("refund")))
+    order, known = Window.partitionBy("order_id"), F.col("order_id").isNotNull()
+    payment = F.col("is_payment")
+    of_order = parts.withColumns({
+        "_payments": F.sum(F.when(payment & known, F.col("entries"))).over(order),
+        "_weight": F.sum(F.when(payment, F.col("weight"))).over(order),
+        "_others": F.when(known, F.sum(F.when(~payment, F.col("amount"))).over(order)),
+        "_refunded": known & F.max("refund").over(order),
+    }).filter(payment | F.col("_payments").isNull())
+    part = F.when(F.col("_weight") > 0, F.col("weight") / F.col("_weight")).otherwise(F.col("entries") / F.col("_payments"))
+    by_sku = of_order.groupBy("sku").agg(
+        z(F.sum(F.when(payment & ~F.col("_refunded"), F.col("units")))).alias("units"),
+        z(F.sum(F.when(payment, F.col("amount")))).cast("double").alias("paid_pln"),
+        z(F.sum(F.when(payment, F.col("_others").cast("double") * part).otherwise(F.col("amount").cast("double")))).alias("shared_pln"),
+        z(F.sum(F.when(payment, F.col("without_amount")))).alias("payments_without_amount"))
+    costs = products.select(F.col("sku_internal").alias("sku"), F.col("cogs_pln").alias("_cost"))
+    return (by_sku.join(costs, "sku", "left")
+            .withColumn("cogs_pln", (F.col("units") * z("_cost")).cast("double"))
+            .select("sku", "units", "paid_pln", "shared_pln", "cogs_pln",
+                    (F.col("paid_pln") + F.col("shared_pln") - F.col("cogs_pln")).alias("profit_pln"), "payments_without_amount"))
+
+
 def product_margin_trend(pp: DataFrame) -> DataFrame:
     """Per SKU and month: totals, margin and the margin's change against the SKU's previous month.
 
@@ -469,3 +521,30 @@ SELECT CAST(date_trunc('month', date_time) AS DATE) AS month, currency, transact
        sum(coalesce(product_tax, 0) + coalesce(shipping_tax, 0)) / 100 AS taxes,
        sum(coalesce(total, 0)) / 100 AS payout, count(*) FILTER (WHERE total IS NULL) AS entries_without_total
 FROM versions WHERE related_id IS NULL OR version = 1 GROUP BY 1, 2, 3"""
+
+PRODUCT_SETTLED_PROFIT_SQL = f"""WITH {marts.mart_ctes()},
+entries AS (
+  SELECT v.*, v.transaction_type IS NOT DISTINCT FROM 'Order Payment' AS payment, greatest(coalesce(v.subtotal, 0), 0) AS weight,
+         CAST(v.total AS DOUBLE) / 100 * CASE v.currency WHEN 'EUR' THEN CAST(f.eur_pln_avg AS DOUBLE) WHEN 'PLN' THEN 1 END AS amount
+  FROM (SELECT *, row_number() OVER (PARTITION BY transaction_type, related_id, order_id, order_item_id
+                                     ORDER BY ingested_at DESC, row_hash DESC) AS version FROM shipping_raw) v
+  LEFT JOIN fx_monthly f ON f.month_start_date = date_trunc('month', v.date_time)
+  WHERE v.related_id IS NULL OR v.version = 1),
+others AS (
+  SELECT order_id, sum(amount) AS amount, bool_or(transaction_type = 'Refund') AS refunded
+  FROM entries WHERE NOT payment GROUP BY order_id),
+payments AS (
+  SELECT e.*, coalesce(o.refunded, false) AS refunded, o.amount * CASE
+           WHEN sum(weight) OVER w > 0 THEN weight / sum(weight) OVER w ELSE 1 / count(*) OVER w END AS shared
+  FROM entries e LEFT JOIN others o USING (order_id) WHERE payment WINDOW w AS (PARTITION BY e.order_id)),
+parts AS (
+  SELECT sku, amount AS paid, shared, CASE WHEN amount IS NOT NULL AND NOT refunded THEN quantity END AS units,
+         CAST(amount IS NULL AS BIGINT) AS without_amount FROM payments
+  UNION ALL
+  SELECT NULL, 0, amount, 0, 0 FROM others
+  WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM payments WHERE order_id IS NOT NULL))
+SELECT sku, units, paid_pln, shared_pln, cogs_pln, paid_pln + shared_pln - cogs_pln AS profit_pln, payments_without_amount
+FROM (SELECT s.sku, units, paid_pln, shared_pln, CAST(units * coalesce(p.cogs_pln, 0) AS DOUBLE) AS cogs_pln, payments_without_amount
+      FROM (SELECT sku, CAST(coalesce(sum(units), 0) AS BIGINT) AS units, coalesce(sum(paid), 0) AS paid_pln,
+                   coalesce(sum(shared), 0) AS shared_pln, CAST(sum(without_amount) AS BIGINT) AS payments_without_amount
+            FROM parts GROUP BY sku) s LEFT JOIN products_clean p ON s.sku = p.sku_internal)"""

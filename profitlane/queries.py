@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitlane.operators.calendar import month_start
-from profitlane.plans import approx, audit, channels, checks, clean, ingest, jobs, marts, refresh, reports
+from profitlane.plans import approx, audit, channels, checks, clean, forecast, ingest, jobs, marts, refresh, reports
 from profitlane.plans.warehouse import Warehouse
 from profitlane.session import configure, work_dir
 from profitlane.sources.exports import read_table
@@ -349,6 +349,18 @@ def payout_statement_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.payout_statement_monthly(warehouse(spark, tables_dir).shipping_raw)
 
 
+def product_settled_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profit per product by what the platform settled, fees, refunds and labels included."""
+    wh = warehouse(spark, tables_dir)
+    return reports.product_settled_profit(wh.shipping_raw, wh.fx_monthly, wh.products)
+
+
+def demand_forecast_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units per product and week: forecasts for the coming four weeks, and for the last four next to what was sold."""
+    weekly = _written(spark, "weekly_units", forecast.weekly_units(warehouse(spark, tables_dir).lines_typed))
+    return forecast.demand_forecast_weekly(weekly)
+
+
 def product_margin_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly margin per SKU and its change against the SKU's previous month."""
     return reports.product_margin_trend(warehouse(spark, tables_dir).product_profit)

@@ -34,6 +34,7 @@ CASES = {
     "ads_spend_by_month": (q.ads_spend_by_month, reports.ADS_SPEND_BY_MONTH_SQL, ["month"]),
     "payout_statement_monthly": (q.payout_statement_monthly, reports.PAYOUT_STATEMENT_MONTHLY_SQL,
                                  ["month", "currency", "transaction_type"]),
+    "product_settled_profit": (q.product_settled_profit, reports.PRODUCT_SETTLED_PROFIT_SQL, ["sku"]),
 }
 
 
