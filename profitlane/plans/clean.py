@@ -27,6 +27,9 @@ LABEL_TRANSACTION_TYPES = (
     "Shipping label for return purchase",
 )
 
+# Ledger columns from which shipping costs and label spend are computed.
+LEDGER_COST_COLUMNS = ("date_time", "transaction_type", "related_id", "order_id", "currency", "shipping", "shipping_tax", "total")
+
 # Constant dimensions of this sales channel.
 DEFAULT_CHANNEL = "temu"
 DEFAULT_COUNTRY = "de"

@@ -10,6 +10,8 @@ existing raw table for hourly or streaming runs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -223,15 +225,17 @@ def type_ledger(df: DataFrame) -> DataFrame:
     return df.withColumns(typed)
 
 
-def _ledger_batch(exports: DataFrame) -> DataFrame:
-    rows = ledger_rows(exports).filter(~F.col("_blank"))
-    # Cells that hold the fingerprint's separator can give two different rows one
-    # fingerprint; all fields then come from the row that arrived first. Each field is
-    # picked on its own, so a reader's unused columns never reach the shuffle.
-    arrival = F.struct(*ARRIVAL, "row_no")
-    return (type_ledger(rows).withColumn("_arrival", arrival).groupBy("row_hash")
-            .agg(*[F.min_by(c, "_arrival").alias(c) for c in LEDGER_COLUMNS], F.max("exported_at").alias("ingested_at"))
-            .select(*LEDGER_COLUMNS, "ingested_at", "row_hash"))
+def merged_ledger(exports: DataFrame, columns: Sequence[str] = LEDGER_COLUMNS) -> DataFrame:
+    """The typed ledger of all ``exports``, one row per fingerprint, with only the named ledger columns.
+
+    Cells that hold the fingerprint's separator can give two different rows one
+    fingerprint; all fields then come from the row that arrived first. The fields travel
+    as one value, so readers that use different ones still share a single merge.
+    """
+    rows = type_ledger(ledger_rows(exports).filter(~F.col("_blank")))
+    merged = rows.groupBy("row_hash").agg(F.min_by(F.struct(*columns), F.struct(*ARRIVAL, "row_no")).alias("_row"),
+                                          F.max("exported_at").alias("ingested_at"))
+    return merged.select(*[F.col("_row." + c).alias(c) for c in columns], "ingested_at", "row_hash")
 
 
 def ingest_shipping(exports: DataFrame, target: DataFrame | None = None, batch: DataFrame | None = None) -> DataFrame:
@@ -242,7 +246,7 @@ def ingest_shipping(exports: DataFrame, target: DataFrame | None = None, batch:
     ``exported_at`` of the latest export holding the hash. ``batch`` stands
     for exports already merged among themselves.
     """
-    batch = batch if batch is not None else _ledger_batch(exports)
+    batch = batch if batch is not None else merged_ledger(exports)
     if target is None:
         return batch
     return insert_or_touch(target.select(*LEDGER_RAW_SCHEMA.fieldNames()), batch, ["row_hash"],

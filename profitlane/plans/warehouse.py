@@ -56,6 +56,11 @@ class Warehouse:
     def shipping_raw(self) -> DataFrame:
         return self._get("shipping_raw", lambda: ingest.ingest_shipping(self.shipping_export))
 
+    @cached_property
+    def ledger_costs(self) -> DataFrame:
+        """The raw ledger with the columns of shipping costs only; settlements and labels share this one merge."""
+        return self._get("shipping_raw", lambda: ingest.merged_ledger(self.shipping_export, clean.LEDGER_COST_COLUMNS))
+
     # clean tables
     @cached_property
     def fx_monthly(self) -> DataFrame:
@@ -75,7 +80,7 @@ class Warehouse:
 
     @cached_property
     def shipping_by_order(self) -> DataFrame:
-        return self._get("shipping_by_order", lambda: clean.shipping_by_order(self.shipping_raw))
+        return self._get("shipping_by_order", lambda: clean.shipping_by_order(self.ledger_costs))
 
     # marts (typed = decimal money, used between marts)
     @cached_property
@@ -96,11 +101,11 @@ class Warehouse:
 
     @cached_property
     def shipping_daily_typed(self) -> DataFrame:
-        return marts.typed_shipping_daily(self.shipping_raw, self.fx_monthly)
+        return marts.typed_shipping_daily(self.ledger_costs, self.fx_monthly)
 
     @cached_property
     def shipping_daily(self) -> DataFrame:
-        return marts.shipping_daily(self.shipping_raw, self.fx_monthly)
+        return marts.shipping_daily(self.ledger_costs, self.fx_monthly)
 
     @cached_property
     def labels_daily(self) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 import profitlane.queries as q
 from profitlane.plans import ingest
+from profitlane.plans.warehouse import Warehouse
 from tests.conftest import duck, duck_rows, rows_of
 
 CASES = [
@@ -33,3 +34,12 @@ def test_sales_keys_unique(spark, tables_dir):
 def test_shipping_fingerprints_unique(spark, tables_dir):
     got = q.ingest_shipping(spark, tables_dir)
     assert got.count() == got.select("row_hash").distinct().count()
+
+
+def test_daily_finance_merges_the_ledger_once(spark, small_dir):
+    """Settlements and labels read the same shuffled merge of the ledger exports."""
+    finance = Warehouse.from_tables(spark, small_dir).daily_finance
+    finance.collect()
+    plan = finance._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    ledger_scans = [line for line in plan.splitlines() if "FileScan" in line and "transaction_type" in line]
+    assert len(ledger_scans) == 1
