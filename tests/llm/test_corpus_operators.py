@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -155,6 +156,24 @@ def test_near_vectors(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == {i: (sum(i in pair for pair in linked), want[i]) for i in want}
 
 
+def test_vectors_of_divided_balls(spark, monkeypatch):
+    """Balls of at most 20 vectors, so that the tables hold several levels; among them scaled copies, which no centre tells apart."""
+    monkeypatch.setattr(cover_tree, "CHUNK", 20)
+    monkeypatch.setattr(cover_tree, "FAN", 4)
+    draw = np.random.default_rng(11)
+    centres = draw.normal(size=(9, 8))
+    made = [(i, (centres[i % 9] + draw.normal(size=8) * draw.choice([0.05, 0.4])).tolist(), "a" if i % 5 else "a.1") for i in range(500)]
+    made += [(500 + i, [float(i + 1)] * 8, "a") for i in range(70)] + [(570, [1e200] * 8, "a"), (571, [1e-200] * 8, "a"), (571, [-1e200] * 8, "a")]
+    unit = np.array([np.array(v) / np.abs(v).max() for _, v, _ in made])
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    near = (unit @ unit.T >= 0.93) & (np.array([m[2] for m in made])[:, None] == np.array([m[2] for m in made]))
+    root = groups(list(range(len(made))), np.argwhere(near).tolist())
+    want = sorted((made[i][0], int(near[i].sum()) - 1, made[root[i]][0]) for i in range(len(made)))
+    got = cover_tree.near_vectors(spark.createDataFrame(made, "vec_id long, embedding array<double>, label string"))
+    assert sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in got.collect()) == want
+    assert cover_tree.near_vectors(got.select("vec_id", F.array(F.lit(1.0)).alias("embedding"), F.lit(1).alias("label")).limit(0)).count() == 0
+
+
 def test_main_text_of_held_out_layouts(spark):
     model = page_text.train_page_model(labelled_pages(80))
     right = []
