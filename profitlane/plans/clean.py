@@ -86,9 +86,10 @@ def products_clean(product_sheet: DataFrame) -> DataFrame:
     return unique.withColumn("cogs_pln", parse_decimal_comma("cogs_pln", MONEY))
 
 
-def ads_clean(ads_raw: DataFrame) -> DataFrame:
+def ads_clean(ads_raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Typed daily ads metrics; rows whose day is not ``YYYY-MM-DD`` are dropped."""
     return ads_raw.select(
+        *by,
         parse_iso_date("data").alias("data"),
         parse_decimal_comma("wydatek_eur", MONEY).alias("wydatek_eur"),
         parse_decimal_comma("sprzedaz_bazowa_eur", MONEY).alias("base_sales_eur"),
@@ -114,15 +115,19 @@ def label_rows(ledger: DataFrame, types: Sequence[str] = LABEL_TRANSACTION_TYPES
 
 
 def shipping_by_order(ledger: DataFrame, channel: str = DEFAULT_CHANNEL, country: str = DEFAULT_COUNTRY,
-                      currency: str = DEFAULT_CURRENCY) -> DataFrame:
-    """Label spend per order as a positive expense (a net credit stays negative)."""
+                      currency: str = DEFAULT_CURRENCY, by: Sequence[str] = ()) -> DataFrame:
+    """Label spend per order as a positive expense (a net credit stays negative).
+
+    Columns of ``by`` belong to the order's key and keep their own values.
+    """
+    constants = {"channel": F.lit(channel), "country": F.lit(country), "currency": F.lit(currency)}
     labels = label_rows(ledger).withColumn("total_eur", repair_lost_decimals("total"))
-    return (labels.groupBy("order_id").agg(
+    return (labels.groupBy(*by, "order_id").agg(
         F.min(F.to_date("date_time")).alias("transaction_date"),
         F.sum(-F.col("total_eur")).cast(RATE).alias("shipping_cost_eur"),
         F.sort_array(F.collect_set("transaction_type")).alias("transaction_types"),
         F.sort_array(F.collect_set("related_id")).alias("related_ids"),
-    ).withColumns({"channel": F.lit(channel), "country": F.lit(country), "currency": F.lit(currency)}))
+    ).withColumns({name: value for name, value in constants.items() if name not in by}))
 
 
 # ------------------------------------------------------ SQL statements for the tests

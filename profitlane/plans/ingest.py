@@ -6,6 +6,9 @@ export_id)``. Each ingest expresses "apply every export in arrival order"
 as one aggregation per key instead of a loop over exports, so the whole
 history merges in a single shuffle; the same functions merge a batch into an
 existing raw table for hourly or streaming runs.
+
+``by`` names columns beside the sheet's own that belong to every key, such as the
+sales channel. They must be filled; exports of different channels never touch.
 """
 
 from __future__ import annotations
@@ -47,15 +50,15 @@ ADS_RAW_SCHEMA = StructType(
 )
 
 
-def bind_cells(exports: DataFrame, cells: tuple[str, ...], by_position: bool) -> DataFrame:
+def bind_cells(exports: DataFrame, cells: tuple[str, ...], by_position: bool, by: Sequence[str] = ()) -> DataFrame:
     """Name an export's sheet cells and keep its metadata columns.
 
     With ``by_position`` the first ``len(cells)`` non-metadata columns are
     taken in order whatever their header says (the fixed sales layout);
     otherwise headers are canonicalised and matched by name.
     """
-    sheet_cols = [c for c in exports.columns if c not in EXPORT_META]
-    meta = [F.col(m) for m in EXPORT_META if m in exports.columns]
+    sheet_cols = [c for c in exports.columns if c not in (*EXPORT_META, *by)]
+    meta = [F.col(m) for m in (*by, *EXPORT_META) if m in exports.columns]
     if by_position:
         if len(sheet_cols) < len(cells):
             raise ValueError(f"export has {len(sheet_cols)} sheet columns, expected {len(cells)}")
@@ -71,18 +74,18 @@ def bind_cells(exports: DataFrame, cells: tuple[str, ...], by_position: bool) ->
 
 # --------------------------------------------------------------------- sales
 
-def sales_rows(exports: DataFrame) -> DataFrame:
+def sales_rows(exports: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Cleaned sales export rows: cells trimmed, empty text NULL, metadata kept.
 
     Rows without an order id are kept here with ``_dropped`` set so that
     audits can count them; :func:`sales_batch_rows` removes them.
     """
-    df = clean_cells(bind_cells(exports, SALES_COLUMNS, by_position=True), SALES_COLUMNS)
+    df = clean_cells(bind_cells(exports, SALES_COLUMNS, True, by), SALES_COLUMNS)
     return df.withColumn("_dropped", F.col("order_id").isNull())
 
 
-def sales_batch_rows(exports: DataFrame) -> DataFrame:
-    return sales_rows(exports).filter(~F.col("_dropped")).drop("_dropped")
+def sales_batch_rows(exports: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return sales_rows(exports, by).filter(~F.col("_dropped")).drop("_dropped")
 
 
 def sales_export_winners(rows: DataFrame) -> DataFrame:
@@ -91,7 +94,8 @@ def sales_export_winners(rows: DataFrame) -> DataFrame:
                           values=list(SALES_PAYLOAD) + ["row_no"])
 
 
-def merge_sales(exports: DataFrame, target: DataFrame | None = None, batch: DataFrame | None = None) -> DataFrame:
+def merge_sales(exports: DataFrame, target: DataFrame | None = None, batch: DataFrame | None = None,
+                by: Sequence[str] = ()) -> DataFrame:
     """Upsert sales exports into the stored order-line table.
 
     Per key, the latest export holding it (its highest ``row_no`` there)
@@ -101,19 +105,20 @@ def merge_sales(exports: DataFrame, target: DataFrame | None = None, batch: Data
     exports again changes nothing. ``batch`` stands for exports already
     merged among themselves.
     """
+    schema = StructType([*[StructField(c, StringType(), True) for c in by], *SALES_STORED_SCHEMA.fields])
     if batch is None:
-        latest = latest_per_key(sales_batch_rows(exports), list(SALES_KEY), [*ARRIVAL, "row_no"],
+        latest = latest_per_key(sales_batch_rows(exports, by), [*by, *SALES_KEY], [*ARRIVAL, "row_no"],
                                 values=[*SALES_PAYLOAD, *ARRIVAL])
-        batch = latest.withColumnRenamed("exported_at", "ingested_at").select(*SALES_STORED_SCHEMA.fieldNames())
+        batch = latest.withColumnRenamed("exported_at", "ingested_at").select(*schema.fieldNames())
     if target is None:
         return batch
-    merged = upsert_latest(add_missing_columns(target, SALES_STORED_SCHEMA), batch, list(SALES_KEY), ["ingested_at", "export_id"])
-    return merged.select(*SALES_STORED_SCHEMA.fieldNames())
+    merged = upsert_latest(add_missing_columns(target, schema), batch, [*by, *SALES_KEY], ["ingested_at", "export_id"])
+    return merged.select(*schema.fieldNames())
 
 
-def ingest_sales(exports: DataFrame) -> DataFrame:
+def ingest_sales(exports: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The raw order-line table of all ``exports``: one row per line, as the latest export holding it has it."""
-    return merge_sales(exports).select(*SALES_RAW_SCHEMA.fieldNames())
+    return merge_sales(exports, by=by).select(*by, *SALES_RAW_SCHEMA.fieldNames())
 
 
 def add_missing_columns(df: DataFrame, schema: StructType) -> DataFrame:
@@ -135,40 +140,41 @@ def ads_key_column(columns: list[str]) -> str:
     raise ValueError("ads export has no key column (data or date)")
 
 
-def ads_rows(exports: DataFrame) -> DataFrame:
+def ads_rows(exports: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Cleaned ads rows with ``_blank`` (wholly blank) flagged.
 
     Headers are canonicalised; the detected key column is named ``data``.
     """
-    key = ads_key_column(exports.columns)
-    sheet_cols = [c for c in exports.columns if c not in EXPORT_META]
+    sheet_cols = [c for c in exports.columns if c not in (*EXPORT_META, *by)]
+    key = ads_key_column(sheet_cols)
     canon = dict(zip(sheet_cols, canonical_names(sheet_cols)))
     named = exports.select(
         *[F.col(f"`{c}`").alias("data" if canon[c] == key else canon[c]) for c in sheet_cols
           if not (canon[c] == "data" and key != "data")],
-        *[F.col(m) for m in EXPORT_META if m in exports.columns])
-    cells = (*ADS_COLUMNS, *new_ads_columns(named))
-    df = clean_cells(bind_cells(named, cells, by_position=False), cells)
+        *[F.col(m) for m in (*by, *EXPORT_META) if m in exports.columns])
+    cells = (*ADS_COLUMNS, *new_ads_columns(named, by))
+    df = clean_cells(bind_cells(named, cells, False, by), cells)
     return df.withColumn("_blank", all_null(cells))
 
 
-def new_ads_columns(rows: DataFrame) -> list[str]:
+def new_ads_columns(rows: DataFrame, by: Sequence[str] = ()) -> list[str]:
     """Names of the columns that the ads sheet has gained, in sheet order."""
-    known = {*ADS_COLUMNS, *EXPORT_META, "ingested_at", "month", "_blank"}
+    known = {*ADS_COLUMNS, *EXPORT_META, *by, "ingested_at", "month", "_blank"}
     return [name for name in canonical_names([c for c in rows.columns if c not in known]) if name not in known]
 
 
-def ads_batch_rows(exports: DataFrame) -> DataFrame:
-    return ads_rows(exports).filter(~F.col("_blank") & F.col("data").isNotNull()).drop("_blank")
+def ads_batch_rows(exports: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return ads_rows(exports, by).filter(~F.col("_blank") & F.col("data").isNotNull()).drop("_blank")
 
 
-def ads_rejected_exports(rows: DataFrame) -> DataFrame:
+def ads_rejected_exports(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Exports holding one day more than once; they are rejected whole."""
-    return (rows.groupBy("export_id", "data").count().filter(F.col("count") > 1)
-            .select("export_id").distinct())
+    return (rows.groupBy(*by, "export_id", "data").count().filter(F.col("count") > 1)
+            .select(*by, "export_id").distinct())
 
 
-def ingest_ads(exports: DataFrame, target: DataFrame | None = None, batch: DataFrame | None = None) -> DataFrame:
+def ingest_ads(exports: DataFrame, target: DataFrame | None = None, batch: DataFrame | None = None,
+               by: Sequence[str] = ()) -> DataFrame:
     """Insert unseen ad days; a known day only gets a fresh ``ingested_at``.
 
     Values come from the earliest accepted export holding the day (first
@@ -178,18 +184,19 @@ def ingest_ads(exports: DataFrame, target: DataFrame | None = None, batch: DataF
     without them. ``batch`` stands for exports already merged among themselves.
     """
     if batch is None:
-        rows = ads_batch_rows(exports)
-        accepted = rows.join(ads_rejected_exports(rows), "export_id", "left_anti")
-        values = [c for c in (*ADS_COLUMNS, *new_ads_columns(rows)) if c != "data"]
-        batch = (accepted.groupBy("data")
+        rows = ads_batch_rows(exports, by)
+        accepted = rows.join(ads_rejected_exports(rows, by), [*by, "export_id"], "left_anti")
+        values = [c for c in (*ADS_COLUMNS, *new_ads_columns(rows, by)) if c != "data"]
+        batch = (accepted.groupBy(*by, "data")
                  .agg(F.min_by(F.struct(*values), F.struct(*ARRIVAL, "row_no")).alias("_v"),
                       F.max("exported_at").alias("ingested_at"))
-                 .select("data", *[F.col("_v." + c).alias(c) for c in values], "ingested_at"))
+                 .select(*by, "data", *[F.col("_v." + c).alias(c) for c in values], "ingested_at"))
     if target is None:
         return batch
-    gained = dict.fromkeys([*new_ads_columns(target), *new_ads_columns(batch)])
-    schema = StructType([*ADS_RAW_SCHEMA.fields[:-1], *[StructField(c, StringType(), True) for c in gained], ADS_RAW_SCHEMA.fields[-1]])
-    return insert_or_touch(add_missing_columns(target, schema), add_missing_columns(batch, schema), ["data"])
+    gained = dict.fromkeys([*new_ads_columns(target, by), *new_ads_columns(batch, by)])
+    texts = lambda names: [StructField(c, StringType(), True) for c in names]
+    schema = StructType([*texts(by), *ADS_RAW_SCHEMA.fields[:-1], *texts(gained), ADS_RAW_SCHEMA.fields[-1]])
+    return insert_or_touch(add_missing_columns(target, schema), add_missing_columns(batch, schema), [*by, "data"])
 
 
 # ------------------------------------------------------------------ shipping
@@ -208,12 +215,12 @@ LEDGER_RAW_SCHEMA = StructType(
 )
 
 
-def ledger_rows(exports: DataFrame) -> DataFrame:
+def ledger_rows(exports: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Cleaned ledger rows with their ``row_hash`` and ``_blank`` flag.
 
     The fingerprint is taken over the cleaned text, before any typing.
     """
-    df = clean_cells(bind_cells(exports, LEDGER_COLUMNS, by_position=False), LEDGER_COLUMNS)
+    df = clean_cells(bind_cells(exports, LEDGER_COLUMNS, False, by), LEDGER_COLUMNS)
     return df.withColumns({"row_hash": row_fingerprint(LEDGER_COLUMNS),
                            "_blank": all_null(LEDGER_COLUMNS)})
 
@@ -225,20 +232,21 @@ def type_ledger(df: DataFrame) -> DataFrame:
     return df.withColumns(typed)
 
 
-def merged_ledger(exports: DataFrame, columns: Sequence[str] = LEDGER_COLUMNS) -> DataFrame:
+def merged_ledger(exports: DataFrame, columns: Sequence[str] = LEDGER_COLUMNS, by: Sequence[str] = ()) -> DataFrame:
     """The typed ledger of all ``exports``, one row per fingerprint, with only the named ledger columns.
 
     Cells that hold the fingerprint's separator can give two different rows one
     fingerprint; all fields then come from the row that arrived first. The fields travel
     as one value, so readers that use different ones still share a single merge.
     """
-    rows = type_ledger(ledger_rows(exports).filter(~F.col("_blank")))
-    merged = rows.groupBy("row_hash").agg(F.min_by(F.struct(*columns), F.struct(*ARRIVAL, "row_no")).alias("_row"),
-                                          F.max("exported_at").alias("ingested_at"))
-    return merged.select(*[F.col("_row." + c).alias(c) for c in columns], "ingested_at", "row_hash")
+    rows = type_ledger(ledger_rows(exports, by).filter(~F.col("_blank")))
+    merged = rows.groupBy(*by, "row_hash").agg(F.min_by(F.struct(*columns), F.struct(*ARRIVAL, "row_no")).alias("_row"),
+                                               F.max("exported_at").alias("ingested_at"))
+    return merged.select(*by, *[F.col("_row." + c).alias(c) for c in columns], "ingested_at", "row_hash")
 
 
-def ingest_shipping(exports: DataFrame, target: DataFrame | None = None, batch: DataFrame | None = None) -> DataFrame:
+def ingest_shipping(exports: DataFrame, target: DataFrame | None = None, batch: DataFrame | None = None,
+                    by: Sequence[str] = ()) -> DataFrame:
     """Add unseen ledger rows, keyed by fingerprint, into the typed raw ledger.
 
     One row per distinct ``row_hash``: identical rows count once and an
@@ -246,10 +254,10 @@ def ingest_shipping(exports: DataFrame, target: DataFrame | None = None, batch:
     ``exported_at`` of the latest export holding the hash. ``batch`` stands
     for exports already merged among themselves.
     """
-    batch = batch if batch is not None else merged_ledger(exports)
+    batch = batch if batch is not None else merged_ledger(exports, by=by)
     if target is None:
         return batch
-    return insert_or_touch(target.select(*LEDGER_RAW_SCHEMA.fieldNames()), batch, ["row_hash"],
+    return insert_or_touch(target.select(*by, *LEDGER_RAW_SCHEMA.fieldNames()), batch, [*by, "row_hash"],
                            stamp="ingested_at")
 
 

@@ -5,10 +5,14 @@ order or partitioning); published columns are doubles. Every fact table is
 partially aggregated before its exchange, and the day- or month-sized sides
 (rates, daily costs) are broadcast because their size is bounded by the
 calendar rather than by the data volume.
+
+``by`` names columns that every row carries and every key includes, such as the
+sales channel: the results are those of each channel on its own, in one pass.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -32,7 +36,7 @@ def as_doubles(df: DataFrame, cols: list[str]) -> DataFrame:
 
 # ------------------------------------------------------------- order lines
 
-def typed_sales_lines(sales_raw: DataFrame, strict: bool = True) -> DataFrame:
+def typed_sales_lines(sales_raw: DataFrame, strict: bool = True, by: Sequence[str] = ()) -> DataFrame:
     """Order lines typed from the raw table, money as decimals.
 
     Cancelled and returned lines are kept (status is never filtered). An unreadable
@@ -41,6 +45,7 @@ def typed_sales_lines(sales_raw: DataFrame, strict: bool = True) -> DataFrame:
     texts = {"item_price_eur": "item_price_eur_raw", "customer_shipping_eur": "customer_shipping_eur_raw",
              "order_date": "purchase_datetime_raw"}
     parsed = sales_raw.select(
+        *by,
         "order_id",
         F.col("sku_raw").alias("sku"),
         F.col("product_name_raw").alias("product_name"),
@@ -71,7 +76,7 @@ def sales_lines(sales_raw: DataFrame, strict: bool = True) -> DataFrame:
 
 
 def typed_line_profit(lines: DataFrame, products: DataFrame,
-                      rate: Decimal = DEFAULT_REVENUE_RATE) -> DataFrame:
+                      rate: Decimal = DEFAULT_REVENUE_RATE, by: Sequence[str] = ()) -> DataFrame:
     """Revenue, cost of goods, profit and margin per order line (decimals).
 
     The product join is left and exact (case-sensitive): an unknown SKU costs
@@ -82,7 +87,7 @@ def typed_line_profit(lines: DataFrame, products: DataFrame,
     costs = products.select(F.col("sku_internal").alias("sku"), "cogs_pln")
     joined = lines.join(costs, "sku", "left")
     amounts = joined.select(
-        "order_date", "order_id", "sku", "product_name", "quantity", "cogs_pln",
+        *by, "order_date", "order_id", "sku", "product_name", "quantity", "cogs_pln",
         F.col("total_value").alias("revenue_eur"),
         (F.col("total_value") * F.lit(rate)).cast(AMOUNT).alias("revenue_pln"),
         (z("cogs_pln") * F.col("quantity")).cast(AMOUNT).alias("total_cost_pln"),
@@ -103,7 +108,7 @@ def line_profit(lines: DataFrame, products: DataFrame, rate: Decimal = DEFAULT_R
 
 # ---------------------------------------------------------------- shipping
 
-def typed_shipping_daily(ledger: DataFrame, fx_month: DataFrame, currency: str = "EUR") -> DataFrame:
+def typed_shipping_daily(ledger: DataFrame, fx_month: DataFrame, currency: str = "EUR", by: Sequence[str] = ()) -> DataFrame:
     """Net daily shipping settlement of one ledger currency, EUR and PLN.
 
     ``|sum(shipping - shipping_tax)| / 100`` per UTC date; the absolute value
@@ -111,11 +116,11 @@ def typed_shipping_daily(ledger: DataFrame, fx_month: DataFrame, currency: str =
     amount adds nothing.
     """
     daily = (ledger.filter(F.col("currency") == currency)
-             .groupBy(F.to_date("date_time").alias("date"))
+             .groupBy(*by, F.to_date("date_time").alias("date"))
              .agg(F.sum(F.col("shipping") - F.col("shipping_tax")).alias("_net")))
     eur = (F.abs(F.col("_net")).cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast("decimal(22,2)")
     out = attach_monthly_rate(daily.withColumn("shipping_cost_eur", eur), fx_month, "date")
-    return out.select("date", "shipping_cost_eur",
+    return out.select(*by, "date", "shipping_cost_eur",
                       (F.col("shipping_cost_eur") * F.col("_rate")).cast(AMOUNT).alias("shipping_cost_pln"))
 
 
@@ -123,21 +128,21 @@ def shipping_daily(ledger: DataFrame, fx_month: DataFrame) -> DataFrame:
     return as_doubles(typed_shipping_daily(ledger, fx_month), ["shipping_cost_eur", "shipping_cost_pln"])
 
 
-def labels_daily(by_order: DataFrame, fx_month: DataFrame) -> DataFrame:
+def labels_daily(by_order: DataFrame, fx_month: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Label-paying orders per day and their label spend in PLN at the month's rate."""
     daily = (by_order.filter(F.col("transaction_date").isNotNull())
-             .groupBy(F.col("transaction_date").alias("date"))
+             .groupBy(*by, F.col("transaction_date").alias("date"))
              .agg(F.count(F.lit(1)).alias("shipments"), F.sum("shipping_cost_eur").alias("_eur")))
     out = attach_monthly_rate(daily, fx_month, "date")
-    return out.select("date", "shipments",
+    return out.select(*by, "date", "shipments",
                       (F.col("_eur").cast("decimal(28,9)") * F.col("_rate")).cast("double").alias("label_cost_pln"))
 
 
 # ------------------------------------------------------------ daily P&L
 
-def sales_by_day(profit_lines: DataFrame) -> DataFrame:
+def sales_by_day(profit_lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Revenue, cost, profit, distinct orders and units per order date."""
-    return profit_lines.groupBy(F.col("order_date").alias("date")).agg(
+    return profit_lines.groupBy(*by, F.col("order_date").alias("date")).agg(
         F.sum("revenue_pln").alias("revenue_pln"),
         F.sum("total_cost_pln").alias("cogs_pln"),
         F.sum("profit_pln").alias("_profit"),
@@ -153,7 +158,8 @@ DAILY_FINANCE_COLUMNS = ["date", "revenue_pln", "cogs_pln", "ads_cost_eur", "ads
 
 
 def daily_finance(profit_lines: DataFrame, ads: DataFrame, fx_month: DataFrame,
-                  ship_daily: DataFrame, labels: DataFrame, with_revenue_eur: bool = False) -> DataFrame:
+                  ship_daily: DataFrame, labels: DataFrame, with_revenue_eur: bool = False,
+                  by: Sequence[str] = ()) -> DataFrame:
     """Daily profit and loss, one row per sales day.
 
     Costs on days without sales are dropped. Ad spend converts at the
@@ -162,17 +168,18 @@ def daily_finance(profit_lines: DataFrame, ads: DataFrame, fx_month: DataFrame,
     cost side is collapsed to one row per day before its join. With
     ``with_revenue_eur`` the day's EUR revenue is kept as an extra column.
     """
-    sales = sales_by_day(profit_lines)
-    ads_day = ads.groupBy(F.col("data").alias("date")).agg(F.sum("wydatek_eur").alias("_ads"))
-    ship_day = ship_daily.groupBy("date").agg(F.max("shipping_cost_pln").alias("_ship"))
-    label_day = labels.groupBy("date").agg(F.max("shipments").alias("_shipments"),
-                                           F.max("label_cost_pln").alias("_labels"))
-    joined = (sales.join(F.broadcast(ads_day), "date", "left")
-              .join(F.broadcast(ship_day), "date", "left")
-              .join(F.broadcast(label_day), "date", "left"))
+    day = [*by, "date"]
+    sales = sales_by_day(profit_lines, by)
+    ads_day = ads.groupBy(*by, F.col("data").alias("date")).agg(F.sum("wydatek_eur").alias("_ads"))
+    ship_day = ship_daily.groupBy(*day).agg(F.max("shipping_cost_pln").alias("_ship"))
+    label_day = labels.groupBy(*day).agg(F.max("shipments").alias("_shipments"),
+                                         F.max("label_cost_pln").alias("_labels"))
+    # Only a day's row is sure to be small; with more keys Spark picks the join by size.
+    small = (lambda side: side) if by else F.broadcast
+    joined = sales.join(small(ads_day), day, "left").join(small(ship_day), day, "left").join(small(label_day), day, "left")
     joined = attach_monthly_rate(joined, fx_month, "date")
     costs = joined.select(
-        "date", "revenue_pln", "cogs_pln", "_profit", "orders", "products_sold", "revenue_eur",
+        *day, "revenue_pln", "cogs_pln", "_profit", "orders", "products_sold", "revenue_eur",
         z("_ads").cast("decimal(28,4)").alias("ads_cost_eur"),
         (z("_ads").cast("decimal(28,4)") * F.col("_rate")).cast(AMOUNT).alias("ads_cost_pln"),
         z("_ship").cast(AMOUNT).alias("shipping_cost_pln"),
@@ -184,7 +191,7 @@ def daily_finance(profit_lines: DataFrame, ads: DataFrame, fx_month: DataFrame,
     out = final.withColumn("margin_final", safe_ratio("profit_pln_final", "revenue_pln"))
     return as_doubles(out.withColumn("products_sold", F.col("products_sold").cast("bigint")),
                       ["revenue_pln", "cogs_pln", "ads_cost_eur", "ads_cost_pln", "shipping_cost_pln",
-                       "profit_pln_final"]).select(*DAILY_FINANCE_COLUMNS,
+                       "profit_pln_final"]).select(*by, *DAILY_FINANCE_COLUMNS,
                                                    *(["revenue_eur"] if with_revenue_eur else []))
 
 
@@ -207,23 +214,23 @@ PRODUCT_PROFIT_COLUMNS = ["date", "sku", "product_name", "products_sold", "reven
                           "shipping_cost_allocated_pln", "profit_pln_final", "margin_final"]
 
 
-def product_profit(profit_lines: DataFrame, ship_daily: DataFrame) -> DataFrame:
+def product_profit(profit_lines: DataFrame, ship_daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Product-day profit after cost of goods and the day's shipping by revenue share.
 
     Ad spend is not subtracted here. Lines are aggregated to product-days
     first; the allocation then works on that small table.
     """
-    grouped = profit_lines.groupBy(F.col("order_date").alias("date"), "sku", "product_name").agg(
+    grouped = profit_lines.groupBy(*by, F.col("order_date").alias("date"), "sku", "product_name").agg(
         F.sum("quantity").alias("products_sold"),
         F.sum("revenue_pln").alias("revenue_pln"),
         F.sum("total_cost_pln").alias("cogs_pln"),
     )
-    alloc = allocate_pro_rata(grouped, ship_daily.select("date", "shipping_cost_pln"), ["date"],
+    alloc = allocate_pro_rata(grouped, ship_daily.select(*by, "date", "shipping_cost_pln"), [*by, "date"],
                               "revenue_pln", "shipping_cost_pln", "shipping_cost_allocated_pln")
     rev = F.col("revenue_pln").cast("double")
     profit = rev - F.col("cogs_pln").cast("double") - F.col("shipping_cost_allocated_pln")
     return alloc.select(
-        "date", "sku", "product_name",
+        *by, "date", "sku", "product_name",
         F.col("products_sold").cast("bigint").alias("products_sold"),
         rev.alias("revenue_pln"),
         F.col("cogs_pln").cast("double").alias("cogs_pln"),

@@ -6,6 +6,9 @@ so one query plan covers whatever a caller asks for and Catalyst prunes the
 rest. ``materialize`` writes raw and clean tables to a :class:`TableStore`
 and returns a warehouse that reads them back, which cuts the lineage before
 the marts when several of them are produced in one job.
+
+With ``by`` the exports carry further key columns, such as the sales channel, and
+``daily_finance`` and ``product_profit`` hold the rows of every channel.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ class Warehouse:
     fx_sheet: DataFrame | None = None
     revenue_rate: Decimal = marts.DEFAULT_REVENUE_RATE
     stored: dict[str, DataFrame] = field(default_factory=dict)
+    by: tuple[str, ...] = ()
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str, **kw) -> Warehouse:
@@ -46,20 +50,20 @@ class Warehouse:
     # raw tables
     @cached_property
     def sales_raw(self) -> DataFrame:
-        return self._get("sales_raw", lambda: ingest.ingest_sales(self.sales_export))
+        return self._get("sales_raw", lambda: ingest.ingest_sales(self.sales_export, self.by))
 
     @cached_property
     def ads_raw(self) -> DataFrame:
-        return self._get("ads_raw", lambda: ingest.ingest_ads(self.ads_export))
+        return self._get("ads_raw", lambda: ingest.ingest_ads(self.ads_export, by=self.by))
 
     @cached_property
     def shipping_raw(self) -> DataFrame:
-        return self._get("shipping_raw", lambda: ingest.ingest_shipping(self.shipping_export))
+        return self._get("shipping_raw", lambda: ingest.ingest_shipping(self.shipping_export, by=self.by))
 
     @cached_property
     def ledger_costs(self) -> DataFrame:
         """The raw ledger with the columns of shipping costs only; settlements and labels share this one merge."""
-        return self._get("shipping_raw", lambda: ingest.merged_ledger(self.shipping_export, clean.LEDGER_COST_COLUMNS))
+        return self._get("shipping_raw", lambda: ingest.merged_ledger(self.shipping_export, clean.LEDGER_COST_COLUMNS, self.by))
 
     # clean tables
     @cached_property
@@ -76,16 +80,16 @@ class Warehouse:
 
     @cached_property
     def ads_clean(self) -> DataFrame:
-        return self._get("ads_clean", lambda: clean.ads_clean(self.ads_raw))
+        return self._get("ads_clean", lambda: clean.ads_clean(self.ads_raw, self.by))
 
     @cached_property
     def shipping_by_order(self) -> DataFrame:
-        return self._get("shipping_by_order", lambda: clean.shipping_by_order(self.ledger_costs))
+        return self._get("shipping_by_order", lambda: clean.shipping_by_order(self.ledger_costs, by=self.by))
 
     # marts (typed = decimal money, used between marts)
     @cached_property
     def lines_typed(self) -> DataFrame:
-        return marts.typed_sales_lines(self.sales_raw)
+        return marts.typed_sales_lines(self.sales_raw, by=self.by)
 
     @cached_property
     def sales_lines(self) -> DataFrame:
@@ -93,7 +97,7 @@ class Warehouse:
 
     @cached_property
     def line_profit_typed(self) -> DataFrame:
-        return marts.typed_line_profit(self.lines_typed, self.products, self.revenue_rate)
+        return marts.typed_line_profit(self.lines_typed, self.products, self.revenue_rate, self.by)
 
     @cached_property
     def line_profit(self) -> DataFrame:
@@ -101,7 +105,7 @@ class Warehouse:
 
     @cached_property
     def shipping_daily_typed(self) -> DataFrame:
-        return marts.typed_shipping_daily(self.ledger_costs, self.fx_monthly)
+        return marts.typed_shipping_daily(self.ledger_costs, self.fx_monthly, by=self.by)
 
     @cached_property
     def shipping_daily(self) -> DataFrame:
@@ -109,16 +113,16 @@ class Warehouse:
 
     @cached_property
     def labels_daily(self) -> DataFrame:
-        return marts.labels_daily(self.shipping_by_order, self.fx_monthly)
+        return marts.labels_daily(self.shipping_by_order, self.fx_monthly, self.by)
 
     @cached_property
     def daily_finance(self) -> DataFrame:
         return marts.daily_finance(self.line_profit_typed, self.ads_clean, self.fx_monthly,
-                                   self.shipping_daily_typed, self.labels_daily)
+                                   self.shipping_daily_typed, self.labels_daily, by=self.by)
 
     @cached_property
     def product_profit(self) -> DataFrame:
-        return marts.product_profit(self.line_profit_typed, self.shipping_daily_typed)
+        return marts.product_profit(self.line_profit_typed, self.shipping_daily_typed, self.by)
 
     @cached_property
     def product_profit_daily(self) -> DataFrame:
@@ -127,4 +131,4 @@ class Warehouse:
     def with_stored(self, tables: dict[str, DataFrame]) -> Warehouse:
         """A copy whose named tables are replaced by the given (stored) frames."""
         return Warehouse(self.spark, self.sales_export, self.ads_export, self.shipping_export,
-                         self.product_sheet, self.fx_sheet, self.revenue_rate, {**self.stored, **tables})
+                         self.product_sheet, self.fx_sheet, self.revenue_rate, {**self.stored, **tables}, self.by)
