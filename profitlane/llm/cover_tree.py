@@ -8,8 +8,10 @@ The upper levels are tables. A ball with many vectors is divided around some of
 every vector going to the nearest of them, until each ball fits into one task. The balls
 are then traversed in pairs, level by level, from their centres and radii alone. The
 vectors are only sent for pairs of smallest balls that stay, each with the lower levels of
-its tree, which is grown once. Such a pair returns a link count and one link towards the
-smallest partner per vector, never the pairs themselves. Equal vectors are one node.
+its tree, which is grown once. The balls of a label are dealt to a few sets, and one task
+compares those of two sets, so that a ball is sent once per set and not once per pair.
+A pair returns a link count and one link towards the smallest partner per vector, never
+the pairs themselves. Equal vectors are one node.
 """
 
 from __future__ import annotations
@@ -23,12 +25,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .tables import map_batches, stored
+from .tables import map_batches, map_groups, stored
 
 #: Vectors that a ball may hold without being divided in the tables.
 CHUNK = 1024
 #: Balls that one ball is divided into, at most.
 FAN = 64
+#: Sets that the balls of one label are dealt to, at least: how often a vector is sent at most.
+SETS = 8
+#: Numbers that the vectors of one set hold, about; larger labels get more sets.
+SET_NUMBERS = 8_000_000
 #: A ball with so few vectors is not divided further in a task.
 LEAF = 24
 #: Distances are compared with this much room for rounding.
@@ -220,6 +226,21 @@ def _close_balls(roots: DataFrame, levels: list[DataFrame], distance: float) ->
     return pairs
 
 
+def _deal(pairs: DataFrame, outer: DataFrame) -> DataFrame:
+    """Where each ball is needed: the two sets (root, low, high) compared there, and its partners among them.
+
+    Of a pair, only the first ball names the other as a partner.
+    """
+    sets = outer.groupBy(F.col("ball").alias("root")).agg(F.greatest(F.lit(SETS), F.ceil(F.sum(F.size("vector")) / SET_NUMBERS)).alias("sets"))
+    own = lambda ball: F.pmod(F.xxhash64(ball), "sets")
+    dealt = pairs.withColumn("root", F.substring_index("one", ".", 1)).join(sets, "root")
+    dealt = dealt.select("root", F.least(own("one"), own("two")).alias("low"), F.greatest(own("one"), own("two")).alias("high"), "one", "two")
+    place = ["root", "low", "high"]
+    needed = dealt.select(*place, F.col("one").alias("ball"), F.col("two").alias("partner")).unionByName(
+        dealt.select(*place, F.col("two").alias("ball"), F.lit(None).cast("string").alias("partner")))
+    return needed.groupBy(*place, "ball").agg(F.collect_list("partner").alias("partners"))
+
+
 def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     """One row per row of ``vectors`` (vec_id, embedding, label): vec_id, n_links, component_id, kept.
 
@@ -245,22 +266,23 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     pairs = _close_balls(outer.select("ball").distinct(), levels, _distance(threshold))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees, close = {}, []
         for batch in batches:
             for at in range(batch.num_rows):
-                one = GrownTree(batch["first"][at])
-                if not batch["second"][at].is_valid:
-                    left, right = one.links(one, threshold)
-                    yield _summary(one.nodes, one.copies, left[left != right], right[left != right])
-                else:
-                    two = GrownTree(batch["second"][at])
-                    left, right = one.links(two, threshold)
-                    right = right + len(one.nodes)
-                    yield _summary(np.r_[one.nodes, two.nodes], np.r_[one.copies, two.copies], np.r_[left, right], np.r_[right, left])
-
-    side = lambda ball, name: trees.select(F.col("ball").alias(ball), F.struct(*[c for c in trees.columns if c != "ball"]).alias(name))
-    sent = pairs.join(side("one", "first"), "one").join(side("two", "second"), "two").repartition(F.xxhash64("one", "two"))
-    sent = sent.select("first", F.when(F.col("one") != F.col("two"), F.col("second")).alias("second"))
-    found = stored(map_batches(sent, work, "node long, links long, root long"), "vector-links")
+                ball = batch["ball"][at].as_py()
+                trees[ball] = GrownTree(batch["tree"][at])
+                close += [(ball, other) for other in batch["partners"][at].as_py()]
+        for ball, other in close:
+            one, two = trees[ball], trees[other]
+            left, right = one.links(two, threshold)
+            if ball == other:
+                yield _summary(one.nodes, one.copies, left[left != right], right[left != right])
+            elif len(left):
+                right = right + len(one.nodes)
+                yield _summary(np.r_[one.nodes, two.nodes], np.r_[one.copies, two.copies], np.r_[left, right], np.r_[right, left])
+
+    sent = _deal(pairs, outer).join(trees.select("ball", F.struct(*[c for c in trees.columns if c != "ball"]).alias("tree")), "ball")
+    found = stored(map_groups(sent, ["root", "low", "high"], work, "node long, links long, root long"), "vector-links")
     components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     known = nodes.join(links, "node", "left").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))

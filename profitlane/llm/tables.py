@@ -44,11 +44,23 @@ def in_slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
             yield batch.slice(at, rows)
 
 
-def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-                schema: StructType | str) -> DataFrame:
-    """``mapInArrow``, where workers also look for this package in the caller's folder."""
-    settings = df.sparkSession.sparkContext.environment
+def _show_package(spark: SparkSession) -> None:
+    """Let workers also look for this package in the caller's folder."""
+    settings = spark.sparkContext.environment
     paths = [p for p in settings.get("PYTHONPATH", "").split(os.pathsep) if p]
     if PACKAGE_HOME not in paths:
         settings["PYTHONPATH"] = os.pathsep.join([*paths, PACKAGE_HOME])
+
+
+def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: StructType | str) -> DataFrame:
+    """``mapInArrow``, where workers find this package."""
+    _show_package(df.sparkSession)
     return df.mapInArrow(work, schema)
+
+
+def map_groups(df: DataFrame, keys: list[str], work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+               schema: StructType | str) -> DataFrame:
+    """``applyInArrow`` on the groups of ``keys``, where workers find this package."""
+    _show_package(df.sparkSession)
+    return df.groupBy(*keys).applyInArrow(work, schema)

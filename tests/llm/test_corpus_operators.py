@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -174,6 +175,18 @@ def test_vectors_of_divided_balls(spark, monkeypatch):
     assert cover_tree.near_vectors(got.select("vec_id", F.array(F.lit(1.0)).alias("embedding"), F.lit(1).alias("label")).limit(0)).count() == 0
 
 
+def test_balls_are_sent_once_per_set(spark):
+    """60 balls that are all close to each other: each pair is compared once, and no ball is sent more often than there are sets."""
+    balls = [f"2/AA.{i}" for i in range(60)]
+    pairs = [(a, b) for a, b in itertools.combinations_with_replacement(balls, 2)]
+    outer = spark.createDataFrame([("2/AA", [1.0, 2.0])], "ball string, vector array<double>")
+    sent = cover_tree._deal(spark.createDataFrame(pairs, "one string, two string"), outer).collect()
+    assert sorted((r["ball"], other) for r in sent for other in r["partners"]) == sorted(pairs)
+    here = {(r["low"], r["high"], r["ball"]) for r in sent}
+    assert all((r["low"], r["high"], other) in here for r in sent for other in r["partners"])
+    assert len(here) == len(sent) and max(Counter(r["ball"] for r in sent).values()) <= cover_tree.SETS
+
+
 def test_main_text_of_held_out_layouts(spark):
     model = page_text.train_page_model(labelled_pages(80))
     right = []
