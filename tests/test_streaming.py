@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import tempfile
 from decimal import Decimal
 
+import pytest
+
 from profitlane.plans import checks, ingest, jobs
 from profitlane.sources.exports import LEDGER_COLUMNS, LEDGER_EXPORT_SCHEMA, SALES_EXPORT_SCHEMA
 from profitlane.sources.store import TableStore
-from profitlane.streaming.ingest_stream import ingest_stream, shipping_daily_stream
+from profitlane.streaming.ingest_stream import MERGES, RAW_SCHEMAS, SCHEMAS, ingest_stream, shipping_daily_stream
 from tests.test_jobs import SALES_SCHEMA, sales_row
 
 
@@ -32,6 +35,30 @@ def test_streams_keep_what_batch_jobs_and_earlier_streams_wrote(spark):
     assert sorted(r["order_id"] for r in store.read("sales_raw").collect()) == [f"PO-{n}" for n in range(1, 6)]
 
 
+@pytest.mark.parametrize("kind", ["sales"])
+def test_stream_batch_writes_only_its_own_rows(spark, kind):
+    """Three exports of made-up rows; the last one restates a row of the first."""
+    names = {"sales": ("order_id", "item_price_eur_raw"), "ads": ("data", "wydatek_eur"), "shipping": ("order_id", "total")}[kind]
+    schema = SCHEMAS[kind]
+
+    def export(n, *rows):
+        cells = [dict(zip(names, row)) | {"export_id": n, "exported_at": dt.datetime(2025, 2, n), "row_no": k} for k, row in enumerate(rows)]
+        return spark.createDataFrame([tuple(c.get(f.name) for f in schema) for c in cells], schema)
+
+    store, inbox = TableStore(spark, tempfile.mkdtemp(prefix="run-")), tempfile.mkdtemp(prefix="run-")
+    exports = [export(1, ("2025-01-01", "1"), ("2025-01-02", "2")), export(2, ("2025-01-03", "3")), export(3, ("2025-01-01", "9"))]
+    store.write("raw", MERGES[kind][0](exports[0]))
+    for rows in exports[1:]:
+        rows.coalesce(1).write.mode("append").parquet(inbox)
+        ingest_stream(spark, inbox, kind, store, "raw", f"{store.root}/checkpoint").awaitTermination()
+    written = sorted(glob.glob(f"{store.root}/raw/[vc]_*"))
+    assert [spark.read.parquet(path).count() for path in written] == [1, 1, 2]
+    want = MERGES[kind][0](exports[0].union(exports[1]).union(exports[2]))
+    got = store.read("raw", RAW_SCHEMAS[kind])
+    assert got.columns == want.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
 def test_shipping_stream_takes_over_the_ledger_of_a_batch_job(spark):
     store, inbox = TableStore(spark, tempfile.mkdtemp(prefix="run-")), tempfile.mkdtemp(prefix="run-")
 
