@@ -12,7 +12,7 @@ import pytest
 from profitlane.plans import checks, ingest, jobs
 from profitlane.sources.exports import LEDGER_COLUMNS, LEDGER_EXPORT_SCHEMA, SALES_EXPORT_SCHEMA
 from profitlane.sources.store import TableStore
-from profitlane.streaming.ingest_stream import MERGES, RAW_SCHEMAS, SCHEMAS, ingest_stream, shipping_daily_stream
+from profitlane.streaming.ingest_stream import MERGES, RAW_SCHEMAS, SCHEMAS, STATE_PARTITIONS, ingest_stream, late_lines_stream, shipping_daily_stream
 from tests.test_jobs import SALES_SCHEMA, sales_row
 
 
@@ -59,6 +59,19 @@ def test_stream_batch_writes_only_its_own_rows(spark, kind):
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
 
 
+def test_late_lines_are_remembered_in_few_partitions(spark):
+    inbox, root = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    row = sales_row("PO-1", "Pending", "1,00 €", 1, 1, 1)
+    spark.createDataFrame(spark.createDataFrame([row], SALES_SCHEMA).rdd, SALES_EXPORT_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        late_lines_stream(spark, inbox, f"{root}/late", f"{root}/checkpoint").awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(glob.glob(f"{root}/checkpoint/state/0/[0-9]*")) == STATE_PARTITIONS
+
+
 def test_shipping_stream_takes_over_the_ledger_of_a_batch_job(spark):
     store, inbox = TableStore(spark, tempfile.mkdtemp(prefix="run-")), tempfile.mkdtemp(prefix="run-")
 
