@@ -35,7 +35,7 @@ def test_streams_keep_what_batch_jobs_and_earlier_streams_wrote(spark):
     assert sorted(r["order_id"] for r in store.read("sales_raw").collect()) == [f"PO-{n}" for n in range(1, 6)]
 
 
-@pytest.mark.parametrize("kind", ["sales", "ads"])
+@pytest.mark.parametrize("kind", ["sales", "ads", "shipping"])
 def test_stream_batch_writes_only_its_own_rows(spark, kind):
     """Three exports of made-up rows; the last one restates a row of the first."""
     names = {"sales": ("order_id", "item_price_eur_raw"), "ads": ("data", "wydatek_eur"), "shipping": ("order_id", "total")}[kind]
