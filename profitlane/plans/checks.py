@@ -12,7 +12,7 @@ from profitlane.plans import marts
 from profitlane.plans.clean import LABEL_TRANSACTION_TYPES, LOST_DECIMAL_HIGH, LOST_DECIMAL_LOW, label_rows
 from profitlane.plans.ingest import ARRIVAL, ads_batch_rows, ledger_rows, type_ledger
 from profitlane.functions.parsing import MONEY, parse_decimal_comma
-from profitlane.sources.exports import LEDGER_BIGINT_COLUMNS, LEDGER_COLUMNS, SALES_KEY
+from profitlane.sources.exports import LEDGER_BIGINT_COLUMNS, SALES_KEY
 
 
 def qa_cogs_completeness(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -76,23 +76,19 @@ def qa_invalid_quantities(sales_raw: DataFrame) -> DataFrame:
     return sales_raw.filter(q.isNull() | ~is_signed_integer_text(q)).select(*SALES_KEY, "quantity_raw")
 
 
-def distinct_ledger_rows(shipping_export: DataFrame) -> DataFrame:
-    """Cleaned, non-blank ledger text, one row per fingerprint (first occurrence)."""
-    rows = ledger_rows(shipping_export).filter(~F.col("_blank"))
-    return (rows.groupBy("row_hash")
-            .agg(F.min_by(F.struct(*LEDGER_COLUMNS), F.struct(*ARRIVAL, "row_no")).alias("_v"))
-            .select("row_hash", *[F.col("_v." + c).alias(c) for c in LEDGER_COLUMNS]))
-
-
 def qa_unparsed_ledger_values(shipping_export: DataFrame) -> DataFrame:
-    """Ledger cells that hold text but lose their value when typed."""
+    """Ledger cells that hold text but lose their value when typed, once per fingerprint.
+
+    Cells are checked before rows are merged, so the merge carries only the lost ones, of which most rows have none.
+    """
     checked = ["date_time", *LEDGER_BIGINT_COLUMNS]
-    text = distinct_ledger_rows(shipping_export)
+    text = ledger_rows(shipping_export).filter(~F.col("_blank"))
     typed = type_ledger(text.withColumns({"text_" + c: F.col(c) for c in checked}))
     lost = [F.when(F.col(c).isNull() & F.col("text_" + c).isNotNull(),
                    F.struct(F.lit(c).alias("column_name"), F.col("text_" + c).alias("raw_value"))) for c in checked]
-    return (typed.select("row_hash", F.explode(F.array_compact(F.array(*lost))).alias("_cell"))
-            .select("row_hash", "_cell.*"))
+    rows = typed.select("row_hash", *ARRIVAL, "row_no", F.array_compact(F.array(*lost)).alias("_lost"))
+    first = rows.groupBy("row_hash").agg(F.min_by("_lost", F.struct(*ARRIVAL, "row_no")).alias("_lost"))
+    return first.select("row_hash", F.explode("_lost").alias("_cell")).select("row_hash", "_cell.*")
 
 
 def qa_label_amount_bands(ledger: DataFrame) -> DataFrame:

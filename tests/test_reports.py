@@ -10,8 +10,9 @@ from decimal import Decimal
 
 import pytest
 
-from profitlane.plans import jobs, reports
+from profitlane.plans import checks, jobs, reports
 from profitlane.plans.warehouse import Warehouse
+from profitlane.sources.exports import LEDGER_COLUMNS, LEDGER_EXPORT_SCHEMA
 from profitlane.sources.store import TableStore
 from tests.test_jobs import SALES_SCHEMA, sales_row
 
@@ -59,3 +60,15 @@ def test_published_marts_are_read_by_other_sessions(spark, small_dir):
     assert got["sales_lines"]["revenue_pln"] is None and got["daily_finance"]["revenue_pln"] == pytest.approx(got["product_profit"]["revenue_pln"])
     for name in got:
         spark.sql(f"DROP VIEW {name}")
+
+
+def test_unparsed_ledger_cells_are_merged_without_the_rest_of_their_row(spark):
+    """Made-up ledger rows; the first two are one row exported twice."""
+    rows = [({"order_id": "PO-1", "total": "-8,16", "quantity": "1"}, 1), ({"order_id": " PO-1", "total": "-8,16", "quantity": "1"}, 2),
+            ({"order_id": "PO-2", "total": "13,49 EUR", "date_time": "04.01.2025 06:12"}, 2), ({"order_id": "PO-3", "total": "5"}, 2), ({}, 2)]
+    cells = [tuple(row.get(c) for c in LEDGER_COLUMNS) + (n, dt.datetime(2025, 1, n), k) for k, (row, n) in enumerate(rows)]
+    found = checks.qa_unparsed_ledger_values(spark.createDataFrame(cells, LEDGER_EXPORT_SCHEMA))
+    assert sorted((r["column_name"], r["raw_value"]) for r in found.collect()) == [
+        ("date_time", "04.01.2025 06:12"), ("total", "-8,16"), ("total", "13,49 EUR")]
+    merges = [step for step in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in step]
+    assert merges and not any("transaction_type" in step for step in merges)
