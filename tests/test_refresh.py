@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from profitlane.plans import ingest, refresh
 from profitlane.plans.warehouse import Warehouse
+from profitlane.queries import of_period
 from profitlane.sources.monthly import MonthTable
 from tests.conftest import rows_of
 from tests.test_jobs import SALES_SCHEMA, sales_row
@@ -60,3 +62,15 @@ def test_refresh_equals_a_full_run(spark, small_dir):
     assert taken == sum(rows.select("export_id").distinct().count() for rows in exports.values())
     before = files(job.root)
     assert job.run(exports, full.product_sheet, full.fx_sheet) == 0 and files(job.root) == before
+
+
+def test_exports_of_a_period_are_found_by_a_range_of_times(spark):
+    times = [dt.datetime(2025, 3, 31, 23, 59, 59, 999999), dt.datetime(2025, 4, 1), dt.datetime(2025, 4, 30, 23, 59, 59, 999999), dt.datetime(2025, 5, 1),
+             dt.datetime(2025, 6, 30, 12), dt.datetime(2025, 7, 1)]
+    path = tempfile.mkdtemp(prefix="run-") + "/exports"
+    spark.createDataFrame(list(enumerate(times)), "export_id long, exported_at timestamp").write.parquet(path)
+    for unit, want in (("month", [1, 2]), ("quarter", [1, 2, 3, 4])):
+        found = of_period(spark.read.parquet(path), unit, dt.date(2025, 4, 1))
+        assert sorted(r["export_id"] for r in found.collect()) == want
+        pushed = found._jdf.queryExecution().executedPlan().toString()
+        assert "GreaterThanOrEqual(exported_at" in pushed and "LessThan(exported_at" in pushed
