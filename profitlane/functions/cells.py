@@ -29,9 +29,14 @@ def col_of(c: str | Column) -> Column:
 
 
 def clean_text(c: str | Column) -> Column:
-    """Trim Unicode white space at both ends; empty text becomes NULL."""
-    trimmed = F.btrim(col_of(c).cast("string"), F.lit(EDGE_SPACE_CHARS))
-    return F.nullif(trimmed, F.lit(""))
+    """Trim Unicode white space at both ends; empty text becomes NULL.
+
+    Most cells start and end with a visible ASCII character, which is cheaper to see than to trim.
+    """
+    text = col_of(c).cast("string")
+    last = F.substring(text, -1, 1)
+    visible = (text >= "!") & (text < "\x7f") & (last >= "!") & (last < "\x7f")
+    return F.when(visible, text).otherwise(F.nullif(F.btrim(text, F.lit(EDGE_SPACE_CHARS)), F.lit("")))
 
 
 def clean_cells(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -25,6 +25,9 @@ RECOMMENDED_CONF = {
     # constraint sets grow combinatorially, while the inferred IS NOT NULL
     # filters would buy nothing here.
     "spark.sql.constraintPropagation.enabled": "false",
+    # Java only interprets methods of more than 8000 bytes. Cleaning and typing a wide
+    # sheet makes longer ones, unless Spark is told to split the work into small methods.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -10,6 +10,7 @@ import pytest
 
 from profitlane.operators.calendar import month_start
 from profitlane.plans import ingest, jobs, marts
+from profitlane.session import configure
 from profitlane.sources.exports import SALES_COLUMNS
 from profitlane.sources.store import TableStore
 
@@ -65,3 +66,7 @@ def test_unreadable_price_fails_readers_that_do_not_use_it(spark):
     lines = marts.typed_sales_lines(ingest.ingest_sales(spark.createDataFrame(rows, SALES_SCHEMA)))
     with pytest.raises(Exception, match="unreadable amount or date: ten euros"):
         lines.count()
+
+
+def test_wide_sheets_are_cleaned_in_methods_that_java_compiles(spark):
+    assert int(configure(spark).conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
