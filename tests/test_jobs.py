@@ -11,7 +11,9 @@ import pytest
 from profitlane.operators.calendar import month_start
 from profitlane.plans import ingest, jobs, marts
 from profitlane.session import configure
+from profitlane.sources.csv import write_sheet_csv
 from profitlane.sources.exports import SALES_COLUMNS
+from profitlane.sources.sheet_files import read_named_sheets
 from profitlane.sources.store import TableStore
 
 SALES_SCHEMA = ", ".join(f"{c} string" for c in SALES_COLUMNS) + ", export_id bigint, exported_at timestamp, row_no int"
@@ -70,3 +72,13 @@ def test_unreadable_price_fails_readers_that_do_not_use_it(spark):
 
 def test_wide_sheets_are_cleaned_in_methods_that_java_compiles(spark):
     assert int(configure(spark).conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_sheet_files_are_read_without_a_shuffle(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    lines = [("1", "b", 1, "20260105T061200000000-17"), ("2", "a\nb", 2, "20260105T061200000000-17"), ("3", "c", 1, "20260106T061200000000-18")]
+    write_sheet_csv(spark.createDataFrame(lines, "Data string, ROAS string, row_no int, file string"), f"{folder}/x", ["Data", "ROAS"], file_key="file")
+    rows = read_named_sheets(spark, folder)
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    got = [(r["data"], r["roas"], r["export_id"]) for r in rows.orderBy("export_id", "row_no").collect()]
+    assert got == [("1", "b", 17), ("2", "a\nb", 17), ("3", "c", 18)]
