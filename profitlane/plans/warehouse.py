@@ -63,7 +63,8 @@ class Warehouse:
     @cached_property
     def ledger_costs(self) -> DataFrame:
         """The raw ledger with the columns of shipping costs only; settlements and labels share this one merge."""
-        return self._get("shipping_raw", lambda: ingest.merged_ledger(self.shipping_export, clean.LEDGER_COST_COLUMNS, self.by))
+        merge = lambda: ingest.merged_ledger(self.shipping_export, clean.LEDGER_COST_COLUMNS, self.by)
+        return self._get("ledger_costs", lambda: self._get("shipping_raw", merge))
 
     # clean tables
     @cached_property

@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 
+import profitlane.queries as q
 from profitlane.operators.calendar import month_start
 from profitlane.plans import ingest, jobs, marts
 from profitlane.session import configure
@@ -82,3 +83,9 @@ def test_sheet_files_are_read_without_a_shuffle(spark):
     assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
     got = [(r["data"], r["roas"], r["export_id"]) for r in rows.orderBy("export_id", "row_no").collect()]
     assert got == [("1", "b", 17), ("2", "a\nb", 17), ("3", "c", 18)]
+
+
+def test_marts_of_one_run_share_the_merged_inputs(spark, small_dir):
+    q.publish_reporting_views(spark, small_dir)
+    for mart in (spark.table("line_profit"), spark.table("product_profit")):
+        assert not [path for path in mart.inputFiles() if "sales_export" in path or "shipping_export" in path]
