@@ -85,7 +85,10 @@ def test_sheet_files_are_read_without_a_shuffle(spark):
     assert got == [("1", "b", 17), ("2", "a\nb", 17), ("3", "c", 18)]
 
 
-def test_marts_of_one_run_share_the_merged_inputs(spark, small_dir):
+def test_marts_of_one_run_share_the_merged_inputs(spark, small_dir, monkeypatch):
     q.publish_reporting_views(spark, small_dir)
-    for mart in (spark.table("line_profit"), spark.table("product_profit")):
+    seen, of_month = [], jobs.daily_finance_for_month
+    monkeypatch.setattr(jobs, "daily_finance_for_month", lambda wh, month: seen.append(wh.daily_finance) or of_month(wh, month))
+    q.daily_finance_for_month(spark, small_dir)
+    for mart in (spark.table("line_profit"), spark.table("product_profit"), *seen):
         assert not [path for path in mart.inputFiles() if "sales_export" in path or "shipping_export" in path]
