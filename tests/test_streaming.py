@@ -100,3 +100,17 @@ def test_ledger_rows_with_equal_fingerprints_count_once(spark):
 def test_most_frequent_listing_title_ignores_lines_without_one(spark):
     lines = spark.createDataFrame([("S", "Lamp"), ("S", "Lamp"), ("S", "Light"), ("S", None), ("S", None), ("S", None), ("T", "Mug")], "sku string, product_name string")
     assert [tuple(r) for r in checks.qa_sku_name_variants(lines).collect()] == [("S", 2, 6, "Lamp")]
+
+
+@pytest.mark.parametrize("kind", ["sales", "ads", "shipping"])
+def test_stream_builds_the_cleaning_of_its_rows_once(spark, kind, monkeypatch):
+    calls, bind_cells = [], ingest.bind_cells
+    monkeypatch.setattr(ingest, "bind_cells", lambda *args: calls.append(1) or bind_cells(*args))
+    store, inbox = TableStore(spark, tempfile.mkdtemp(prefix="run-")), tempfile.mkdtemp(prefix="run-")
+    names = [f.name for f in SCHEMAS[kind]]
+    for n in (1, 2, 3):  # made-up exports of one row
+        cells = dict.fromkeys(names, f"2025-01-0{n}") | {"export_id": n, "exported_at": dt.datetime(2025, 2, n), "row_no": 1}
+        spark.createDataFrame([tuple(cells[name] for name in names)], SCHEMAS[kind]).coalesce(1).write.mode("append").parquet(inbox)
+    ingest_stream(spark, inbox, kind, store, "raw", f"{store.root}/checkpoint").awaitTermination()
+    assert store.read("raw").count() == 3
+    assert len(calls) == 1
