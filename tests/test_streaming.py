@@ -114,3 +114,15 @@ def test_stream_builds_the_cleaning_of_its_rows_once(spark, kind, monkeypatch):
     ingest_stream(spark, inbox, kind, store, "raw", f"{store.root}/checkpoint").awaitTermination()
     assert store.read("raw").count() == 3
     assert len(calls) == 1
+
+
+def test_only_the_wanted_keys_of_a_table_are_merged(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-"))
+    rows = lambda *values: spark.createDataFrame(list(values), "k string, v string, ingested_at long")
+    store.write("t", rows(("a", "old", 1), ("b", "old", 1)))
+    for n, row in enumerate([("a", "new", 2), ("b", "new", 2), ("a", "newest", 3)]):
+        store.add_changes("t", rows(row), f"{n:016x}", {"keys": ["k"], "version": ["ingested_at"]})
+    for most in (9, 0):  # from the changes, and from a new version
+        got = store.merged("t", most, lambda part: part.where("k = 'a'")).collect()
+        assert [tuple(r) for r in got] == [("a", "newest", 3)]
+    assert sorted(r["v"] for r in store.read("t").collect()) == ["new", "newest"]
