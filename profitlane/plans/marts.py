@@ -69,10 +69,9 @@ SALES_LINES_COLUMNS = ["order_id", "sku", "product_name", "order_status", "quant
                        "total_value", "order_date"]
 
 
-def sales_lines(sales_raw: DataFrame, strict: bool = True) -> DataFrame:
+def sales_lines(lines: DataFrame) -> DataFrame:
     """Published typed order lines (EUR amounts as doubles)."""
-    return as_doubles(typed_sales_lines(sales_raw, strict).select(*SALES_LINES_COLUMNS),
-                      ["price", "total_value"])
+    return as_doubles(lines.select(*SALES_LINES_COLUMNS), ["price", "total_value"])
 
 
 def typed_line_profit(lines: DataFrame, products: DataFrame,
@@ -100,10 +99,9 @@ LINE_PROFIT_COLUMNS = ["order_date", "order_id", "sku", "product_name", "quantit
                        "revenue_pln", "total_cost_pln", "profit_pln", "margin_percent"]
 
 
-def line_profit(lines: DataFrame, products: DataFrame, rate: Decimal = DEFAULT_REVENUE_RATE) -> DataFrame:
+def line_profit(profit_lines: DataFrame) -> DataFrame:
     """Published line profit in PLN."""
-    return as_doubles(typed_line_profit(lines, products, rate).select(*LINE_PROFIT_COLUMNS),
-                      ["revenue_eur", "revenue_pln", "total_cost_pln", "profit_pln"])
+    return as_doubles(profit_lines.select(*LINE_PROFIT_COLUMNS), ["revenue_eur", "revenue_pln", "total_cost_pln", "profit_pln"])
 
 
 # ---------------------------------------------------------------- shipping

@@ -90,19 +90,19 @@ class Warehouse:
     # marts (typed = decimal money, used between marts)
     @cached_property
     def lines_typed(self) -> DataFrame:
-        return marts.typed_sales_lines(self.sales_raw, by=self.by)
+        return self._get("lines_typed", lambda: marts.typed_sales_lines(self.sales_raw, by=self.by))
 
     @cached_property
     def sales_lines(self) -> DataFrame:
-        return marts.sales_lines(self.sales_raw)
+        return marts.sales_lines(self.lines_typed)
 
     @cached_property
     def line_profit_typed(self) -> DataFrame:
-        return marts.typed_line_profit(self.lines_typed, self.products, self.revenue_rate, self.by)
+        return self._get("line_profit_typed", lambda: marts.typed_line_profit(self.lines_typed, self.products, self.revenue_rate, self.by))
 
     @cached_property
     def line_profit(self) -> DataFrame:
-        return marts.line_profit(self.lines_typed, self.products, self.revenue_rate)
+        return marts.line_profit(self.line_profit_typed)
 
     @cached_property
     def shipping_daily_typed(self) -> DataFrame:

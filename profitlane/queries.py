@@ -197,7 +197,7 @@ def daily_finance_for_month(spark: SparkSession, tables_dir: str, month: dt.date
     run leaves it); the month is then recomputed from the same inputs and
     only its partition is rewritten. Returns the stored rows of that month.
     """
-    wh = jobs.with_merged_inputs(_store(spark, "merged_inputs"), warehouse(spark, tables_dir))
+    wh = jobs.with_shared_steps(_store(spark, "shared_steps"), warehouse(spark, tables_dir))
     month = month or latest_sales_month(wh)
     if month is None:
         return wh.daily_finance.limit(0)

@@ -92,3 +92,14 @@ def test_marts_of_one_run_share_the_merged_inputs(spark, small_dir, monkeypatch)
     q.daily_finance_for_month(spark, small_dir)
     for mart in (spark.table("line_profit"), spark.table("product_profit"), *seen):
         assert not [path for path in mart.inputFiles() if "sales_export" in path or "shipping_export" in path]
+
+
+def test_order_lines_are_typed_once_for_all_marts(spark, small_dir, monkeypatch):
+    typed, of_lines = [], marts.typed_sales_lines
+    monkeypatch.setattr(marts, "typed_sales_lines", lambda *args, **named: typed.append(1) or of_lines(*args, **named))
+    q.full_refresh(spark, small_dir)
+    assert len(typed) == 1
+    profit = spark.table("line_profit")
+    q.dashboard_control_totals(spark, small_dir)
+    assert len(typed) == 2
+    assert profit.count() == spark.table("sales_lines").count() > 0
