@@ -12,8 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-_SIDE = "_merge_side"  # 0 = stored row, 1 = batch row; several batches at once bring their own numbers
+#: Stored rows come first, then batch rows. Several batches at once bring their own order, a number from 1 or a struct.
+_SIDE = "_merge_side"
 
 
 def _union(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -21,15 +23,22 @@ def _union(target: DataFrame, batch: DataFrame) -> DataFrame:
     missing = [c for c in cols if c not in batch.columns]
     if missing:
         raise ValueError(f"batch lacks target columns {missing}")
-    return (target.withColumn(_SIDE, F.lit(0))
-            .unionByName(batch.select(*cols, F.col(_SIDE) if _SIDE in batch.columns else F.lit(1).alias(_SIDE))))
+    order = batch.schema[_SIDE].dataType if _SIDE in batch.columns else None
+    # A struct of NULLs sorts before all others.
+    stored = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in order]) if isinstance(order, StructType) else F.lit(0)
+    return target.withColumn(_SIDE, stored).unionByName(batch.select(*cols, F.col(_SIDE) if order is not None else F.lit(1).alias(_SIDE)))
+
+
+def in_order(rows: DataFrame, *order: str) -> DataFrame:
+    """A batch that may hold several rows per key, to be merged as if row by row in this order."""
+    return rows.withColumn(_SIDE, F.struct(*order))
 
 
 def upsert_latest(target: DataFrame, batch: DataFrame, keys: Sequence[str],
                   version: Sequence[str] = ("ingested_at",)) -> DataFrame:
     """Replace stored rows by batch rows of the same key, in full; insert new keys.
 
-    ``batch`` must already hold one row per key. A batch row wins over the
+    ``batch`` must hold one row per key, or its rows :func:`in_order`. A batch row wins over the
     stored row unless the stored ``version`` is newer, so applying an older
     export late cannot roll a line back (if the version tells all exports
     apart); a stored row with a NULL version
@@ -48,7 +57,7 @@ def insert_or_touch(target: DataFrame, batch: DataFrame, keys: Sequence[str],
 
     The first values seen win: later restatements of a stored key change
     nothing but its stamp, which becomes the newest of the two, so replaying
-    an old batch changes nothing. ``batch`` must hold one row per key.
+    an old batch changes nothing. ``batch`` must hold one row per key, or its rows :func:`in_order`.
     """
     both = _union(target, batch)
     values = [c for c in target.columns if c not in keys and c != stamp]

@@ -26,7 +26,7 @@ from profitlane.functions.cells import all_null, canonical_names, clean_cells, i
 from profitlane.functions.fingerprint import row_fingerprint
 from profitlane.functions.parsing import parse_iso_timestamp
 from profitlane.operators.dedupe import latest_per_key
-from profitlane.operators.merge import insert_or_touch, upsert_latest
+from profitlane.operators.merge import in_order, insert_or_touch, upsert_latest
 from profitlane.sources.exports import (
     ADS_COLUMNS,
     ADS_KEY_CANDIDATES,
@@ -110,9 +110,11 @@ def merge_sales(exports: DataFrame, target: DataFrame | None = None, batch: Data
     """
     schema = StructType([*[StructField(c, StringType(), True) for c in by], *SALES_STORED_SCHEMA.fields])
     if batch is None:
-        latest = latest_per_key(exports if cleaned else sales_batch_rows(exports, by), [*by, *SALES_KEY], [*ARRIVAL, "row_no"],
-                                values=[*SALES_PAYLOAD, *ARRIVAL])
-        batch = latest.withColumnRenamed("exported_at", "ingested_at").select(*schema.fieldNames())
+        rows = exports if cleaned else sales_batch_rows(exports, by)
+        if target is None:
+            latest = latest_per_key(rows, [*by, *SALES_KEY], [*ARRIVAL, "row_no"], values=[*SALES_PAYLOAD, *ARRIVAL])
+            return latest.withColumnRenamed("exported_at", "ingested_at").select(*schema.fieldNames())
+        batch = in_order(rows.withColumnRenamed("exported_at", "ingested_at"), "row_no")
     if target is None:
         return batch
     merged = upsert_latest(add_missing_columns(target, schema), batch, [*by, *SALES_KEY], ["ingested_at", "export_id"])
@@ -262,9 +264,11 @@ def ingest_shipping(exports: DataFrame, target: DataFrame | None = None, batch:
     ``exported_at`` of the latest export holding the hash. ``batch`` stands
     for exports already merged among themselves.
     """
-    batch = batch if batch is not None else merged_ledger(exports, by=by, cleaned=cleaned)
     if target is None:
-        return batch
+        return batch if batch is not None else merged_ledger(exports, by=by, cleaned=cleaned)
+    if batch is None:
+        rows = in_order(exports if cleaned else ledger_batch_rows(exports, by), *ARRIVAL, "row_no")
+        batch = rows.withColumnRenamed("exported_at", "ingested_at")
     return insert_or_touch(target.select(*by, *LEDGER_RAW_SCHEMA.fieldNames()), batch, [*by, "row_hash"],
                            stamp="ingested_at")
 

@@ -103,3 +103,16 @@ def test_order_lines_are_typed_once_for_all_marts(spark, small_dir, monkeypatch)
     q.dashboard_control_totals(spark, small_dir)
     assert len(typed) == 2
     assert profit.count() == spark.table("sales_lines").count() > 0
+
+
+@pytest.mark.parametrize("kind", ["sales", "shipping"])
+def test_exports_are_merged_into_a_stored_table_with_one_shuffle(spark, small_dir, kind):
+    merge = {"sales": ingest.merge_sales, "shipping": ingest.ingest_shipping}[kind]
+    exports = spark.read.parquet(f"{small_dir}/{kind}_export.parquet")
+    path = tempfile.mkdtemp(prefix="run-") + "/stored"
+    merge(exports.where("export_id % 2 = 0")).write.parquet(path)
+    both = merge(exports.where("export_id % 2 = 1"), spark.read.parquet(path))
+    assert both._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    at_once = merge(exports).select(*both.columns)
+    columns = [c for c in both.columns if kind == "sales" or c in ("row_hash", "ingested_at", "total")]
+    assert sorted(map(str, both.select(*columns).collect())) == sorted(map(str, at_once.select(*columns).collect()))
