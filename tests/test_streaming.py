@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 
 from profitlane.plans import checks, ingest, jobs
-from profitlane.sources.exports import LEDGER_COLUMNS, LEDGER_EXPORT_SCHEMA, SALES_EXPORT_SCHEMA
+from profitlane.sources.exports import ADS_COLUMNS, LEDGER_COLUMNS, LEDGER_EXPORT_SCHEMA, SALES_EXPORT_SCHEMA
 from profitlane.sources.store import TableStore
 from profitlane.streaming.ingest_stream import MERGES, RAW_SCHEMAS, SCHEMAS, STATE_PARTITIONS, ingest_stream, late_lines_stream, shipping_daily_stream
 from tests.test_jobs import SALES_SCHEMA, sales_row
@@ -126,3 +126,12 @@ def test_only_the_wanted_keys_of_a_table_are_merged(spark):
         got = store.merged("t", most, lambda part: part.where("k = 'a'")).collect()
         assert [tuple(r) for r in got] == [("a", "newest", 3)]
     assert sorted(r["v"] for r in store.read("t").collect()) == ["new", "newest"]
+
+
+def test_an_ads_export_is_merged_in_one_task(spark):
+    cells = ", ".join(f"'1' AS {c}" for c in ADS_COLUMNS if c != "data")
+    days = "VALUES ('2026-01-01', 1, 1), ('2026-01-02', 1, 2), ('2026-01-03', 2, 1), ('2026-01-03', 2, 2), ('2026-01-01', 3, 1) AS t(data, export_id, row_no)"
+    rows = spark.sql(f"SELECT data, {cells}, CAST(export_id AS long), TIMESTAMP'2026-02-01' AS exported_at, row_no FROM {days}")
+    merged = ingest.ingest_ads(rows.coalesce(1), cleaned=True)
+    assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["data"] for r in merged.collect()) == ["2026-01-01", "2026-01-02"]
