@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from profitlane.plans import ingest, refresh
 from profitlane.plans.warehouse import Warehouse
 from profitlane.queries import of_period
+from profitlane.sources import monthly
 from profitlane.sources.monthly import MonthTable
 from tests.conftest import rows_of
 from tests.test_jobs import SALES_SCHEMA, sales_row
@@ -74,3 +75,12 @@ def test_exports_of_a_period_are_found_by_a_range_of_times(spark):
         assert sorted(r["export_id"] for r in found.collect()) == want
         pushed = found._jdf.queryExecution().executedPlan().toString()
         assert "GreaterThanOrEqual(exported_at" in pushed and "LessThan(exported_at" in pushed
+
+
+def test_months_are_replaced_without_writing_them_twice(spark, monkeypatch):
+    rows = spark.sql("SELECT id, DATE'2026-01-01' AS month FROM range(3)")
+    table = monthly.MonthTable(spark, tempfile.mkdtemp(prefix="run-") + "/t", rows.schema)
+    monkeypatch.setattr(monthly, "work_dir", lambda *args: pytest.fail("rows were stored elsewhere first"))
+    table.replace(rows)
+    table.replace(table.read().where("id > 0"))
+    assert sorted(r["id"] for r in table.read().collect()) == [1, 2]
